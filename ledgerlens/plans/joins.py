@@ -1,0 +1,22 @@
+"""Join helpers that broadcast a side only after checking its size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Dimension sides up to this many rows are shipped to every executor; the area
+# catalogue and a budget of a few thousand areas stay far below it.
+BROADCAST_ROW_LIMIT = 200_000
+
+
+def bounded_broadcast(side: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``side`` marked for broadcast when it provably has at most ``max_rows`` rows.
+
+    The check reads at most ``max_rows + 1`` rows, so it stays cheap whatever
+    the table's size. Beyond the bound the side is returned unmarked and Spark
+    plans a shuffle join, which AQE can still convert at run time.
+    """
+    if side.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(side)
+    return side
