@@ -32,22 +32,26 @@ def to_cents(amount: Column) -> Column:
     return amount.try_cast(MONEY)
 
 
-def percent_of(part: Column, whole: Column) -> Column:
-    """``part / whole * 100`` rounded half up to 2 decimals, as a double.
+def divide_half_up(num: Column, den: Column) -> Column:
+    """``num / den`` rounded half up to 2 decimals, exactly, as decimal(38,2).
 
-    Both inputs are cents decimals. The quotient is rounded once, exactly, in
-    integer arithmetic on unscaled cents, so no intermediate rounding of the
-    division can move a result across a half-cent boundary. NULL when ``whole``
-    is 0 or NULL, or ``part`` is NULL.
+    Both inputs are exact numbers with at most two decimals (cents or counts).
+    The quotient is rounded once in integer arithmetic on unscaled cents, so no
+    intermediate rounding of a decimal division can move a result across a
+    half-cent boundary. NULL when ``den`` is 0 or NULL, or ``num`` is NULL.
     """
     big = "decimal(38,0)"
-    num = (part * 100).cast(big)
-    den = (whole * 100).cast(big)
-    abs_num = F.abs(num)
-    abs_den = F.abs(den)
-    # round_half_up(|num| * 10000 / |den|) == floor((2 * |num| * 10000 + |den|) / (2 * |den|))
-    top = (abs_num * F.lit(20000).cast(big) + abs_den).cast(big)
-    bottom = (abs_den * F.lit(2).cast(big)).cast(big)
+    n = (num * 100).cast(big)
+    d = (den * 100).cast(big)
+    abs_n, abs_d = F.abs(n), F.abs(d)
+    # round_half_up(|n| * 100 / |d|) == floor((2 * |n| * 100 + |d|) / (2 * |d|))
+    top = (abs_n * F.lit(200).cast(big) + abs_d).cast(big)
+    bottom = (abs_d * F.lit(2).cast(big)).cast(big)
     hundredths = ((top - top % bottom) / bottom).cast(big)
-    signed = F.when((num < 0) != (den < 0), -hundredths).otherwise(hundredths)
-    return F.when(den != 0, (signed / F.lit(100)).cast("double"))
+    signed = F.when((n < 0) != (d < 0), -hundredths).otherwise(hundredths)
+    return F.when(d != 0, (signed / F.lit(100)).cast("decimal(38,2)"))
+
+
+def percent_of(part: Column, whole: Column) -> Column:
+    """``part / whole * 100`` rounded half up to 2 decimals, as a double."""
+    return divide_half_up(part * 100, whole).cast("double")

@@ -9,9 +9,15 @@ published view) write under the shared folder named by ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ledgerlens.operators import checks as K
+from ledgerlens.operators import cleaning as C
+from ledgerlens.operators import profiling as P
 from ledgerlens.operators import variance as V
 from ledgerlens.operators.cleaning import with_parsed_values
+from ledgerlens.session import new_run_dir
+from ledgerlens.sources import sinks as S
 from ledgerlens.tables import read_table
 
 
@@ -116,3 +122,184 @@ def approval_backlog(spark: SparkSession, root: str) -> DataFrame:
 
 def vendor_spend_ranking(spark: SparkSession, root: str) -> DataFrame:
     return V.vendor_spend_ranking(_spend(spark, root))
+
+
+# --- checks ------------------------------------------------------------------------------
+
+
+def failed_amount_conversions(spark: SparkSession, root: str) -> DataFrame:
+    return K.failed_conversions(_spend(spark, root))
+
+
+def missing_value_counts(spark: SparkSession, root: str) -> DataFrame:
+    return K.missing_value_counts(_expenses(spark, root))
+
+
+def unparsed_dates(spark: SparkSession, root: str) -> DataFrame:
+    return K.unparsed_dates(_spend(spark, root))
+
+
+def negative_amounts(spark: SparkSession, root: str) -> DataFrame:
+    return K.negative_amounts(_spend(spark, root))
+
+
+def duplicate_expense_rows(spark: SparkSession, root: str) -> DataFrame:
+    return K.duplicate_expense_rows(_expenses(spark, root))
+
+
+def duplicate_expense_ids(spark: SparkSession, root: str) -> DataFrame:
+    return K.duplicate_keys(_expenses(spark, root), "expense_id")
+
+
+def missing_budget_cells(spark: SparkSession, root: str) -> DataFrame:
+    return K.missing_budget_cells(_budget(spark, root), _areas(spark, root))
+
+
+def budget_cell_lookup(spark: SparkSession, root: str, area_id: str = "A04", month_num: int = 8) -> DataFrame:
+    return K.budget_cell_lookup(
+        _budget(spark, root), read_table(spark, root, "budget_backfill"), area_id, month_num
+    )
+
+
+def orphan_area_keys(spark: SparkSession, root: str) -> DataFrame:
+    return K.orphan_area_keys(_expenses(spark, root), _budget(spark, root), _areas(spark, root))
+
+
+def data_quality_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    return K.data_quality_scorecard(_spend(spark, root), _areas(spark, root))
+
+
+# --- profiling ---------------------------------------------------------------------------
+
+
+def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
+    return P.row_counts(
+        {"expenses_raw": _expenses(spark, root), "budget": _budget(spark, root), "areas": _areas(spark, root)}
+    )
+
+
+def expense_null_profile(spark: SparkSession, root: str) -> DataFrame:
+    return P.null_profile(_expenses(spark, root))
+
+
+def amount_stats(spark: SparkSession, root: str) -> DataFrame:
+    return P.amount_stats(C.clean_amounts(_expenses(spark, root)))
+
+
+def quarter_histogram(spark: SparkSession, root: str) -> DataFrame:
+    return P.quarter_histogram(_expenses(spark, root))
+
+
+def date_coverage(spark: SparkSession, root: str) -> DataFrame:
+    return P.date_coverage(_expenses(spark, root))
+
+
+def expense_distinct_counts(spark: SparkSession, root: str) -> DataFrame:
+    return P.distinct_counts(
+        _expenses(spark, root),
+        {"areas": "area_id", "expense_types": "expense_type", "vendors": "vendor", "approvers": "approver"},
+    )
+
+
+def budget_distinct_counts(spark: SparkSession, root: str) -> DataFrame:
+    return P.distinct_counts(_budget(spark, root), {"areas": "area_id", "months": "month_num", "currencies": "currency"})
+
+
+def column_profile(spark: SparkSession, root: str) -> DataFrame:
+    return P.column_profile(_expenses(spark, root))
+
+
+def budget_month_coverage(spark: SparkSession, root: str) -> DataFrame:
+    return P.budget_month_coverage(_budget(spark, root))
+
+
+def null_profile_before_after(spark: SparkSession, root: str) -> DataFrame:
+    return P.null_profile_before_after(_expenses(spark, root))
+
+
+# --- cleaning ----------------------------------------------------------------------------
+
+
+def clean_amounts(spark: SparkSession, root: str) -> DataFrame:
+    return C.clean_amounts(_expenses(spark, root)).select("expense_id", "amount_text", "amount")
+
+
+def clean_dates(spark: SparkSession, root: str) -> DataFrame:
+    return C.clean_dates(_expenses(spark, root)).select("expense_id", "date_text", "expense_date")
+
+
+def fill_cost_center(spark: SparkSession, root: str) -> DataFrame:
+    return C.fill_cost_center(_expenses(spark, root)).select("expense_id", "cost_center")
+
+
+def fill_expense_type(spark: SparkSession, root: str) -> DataFrame:
+    return C.fill_expense_type(_expenses(spark, root)).select("expense_id", "expense_type")
+
+
+def standardize_approver(spark: SparkSession, root: str) -> DataFrame:
+    return C.standardize_approver(_expenses(spark, root)).select("expense_id", "approver")
+
+
+def assign_expense_keys(spark: SparkSession, root: str) -> DataFrame:
+    return C.assign_expense_keys(_expenses(spark, root))
+
+
+def rebuild_clean_expenses(raw: DataFrame, run_dir: str) -> DataFrame:
+    """Back up the raw rows, then write the clean table next to the backup.
+
+    Raises if the clean table's row count differs from the raw count.
+    """
+    backup = S.snapshot(raw, f"{run_dir}/expenses_raw_backup")
+    clean = S.write_table(C.clean_expenses(backup), f"{run_dir}/expenses")
+    raw_rows, clean_rows = backup.count(), clean.count()
+    if raw_rows != clean_rows:
+        raise RuntimeError(f"cleaning changed the row count: {raw_rows} raw, {clean_rows} clean")
+    return clean
+
+
+def clean_expenses(spark: SparkSession, root: str) -> DataFrame:
+    return rebuild_clean_expenses(_expenses(spark, root), new_run_dir(spark, "clean_expenses"))
+
+
+def snapshot_expenses(spark: SparkSession, root: str) -> DataFrame:
+    return S.snapshot(_expenses(spark, root), f"{new_run_dir(spark, 'snapshot_expenses')}/expenses_raw_backup")
+
+
+def replace_expense_table(spark: SparkSession, root: str, table: str = "expenses") -> DataFrame:
+    """Publish the raw table under ``table``, then replace it by its cleaned version.
+
+    The clean rows are computed from the table as the catalog currently
+    resolves it; the catalog is switched only after the new version is written.
+    """
+    run = new_run_dir(spark, "replace_expense_table")
+    current = S.replace_table(_expenses(spark, root), table, run)
+    return S.replace_table(C.clean_expenses(current), table, run)
+
+
+def expense_key_uniqueness(spark: SparkSession, root: str) -> DataFrame:
+    return K.key_uniqueness(C.clean_expenses(_expenses(spark, root)), "expense_key")
+
+
+def clean_profile(spark: SparkSession, root: str) -> DataFrame:
+    return P.clean_profile(C.clean_expenses(_expenses(spark, root)))
+
+
+# --- budget backfill, views and previews -------------------------------------------------
+
+
+def backfill_budget(spark: SparkSession, root: str) -> DataFrame:
+    new = S.backfill_budget(_budget(spark, root), read_table(spark, root, "budget_backfill"))
+    return S.write_table(new, f"{new_run_dir(spark, 'backfill_budget')}/budget")
+
+
+def publish_variance_view(spark: SparkSession, root: str, name: str = "quarterly_variance") -> DataFrame:
+    return S.publish_view(_variance(spark, root), name)
+
+
+def preview_monthly_status(spark: SparkSession, root: str) -> DataFrame:
+    view = S.publish_view(monthly_status(spark, root), "monthly_status")
+    order = [
+        F.col("month_num").asc_nulls_last(), F.col("variance").asc_nulls_last(), F.col("area_name").asc_nulls_last(),
+        F.col("division").asc_nulls_last(), F.col("expense_type").asc_nulls_last(), F.col("budget").asc_nulls_last(),
+    ]
+    return S.preview(view, order, 10)

@@ -20,6 +20,7 @@ from ledgerlens.functions import (
     parse_money,
     replace_sentinels,
 )
+from ledgerlens.functions.sql import AMOUNT, EXPENSE_DATE, percent_sql
 from ledgerlens.operators.keys import assign_gapless_keys
 
 CLEAN_COLUMNS = (
@@ -102,3 +103,45 @@ def assign_expense_keys(raw: DataFrame, num_partitions: int | None = None) -> Da
         "expense_key", "source_expense_id", "expense_date", "date_text", "area_id", "area_label",
         "cost_center", "expense_type", "vendor", "amount_text", "approver",
     )
+
+
+# --- reference SQL (DuckDB) ---------------------------------------------------------------
+
+_CC_FILLED = "CASE WHEN cost_center IS NULL OR regexp_full_match(cost_center, ' *') THEN '9999-Desconocido' ELSE cost_center END"
+_TYPE_FILLED = "coalesce(expense_type, 'Sin Clasificar')"
+_APPROVER_FILLED = "CASE WHEN approver IS NULL OR approver = 'Pending' THEN 'Pendiente de Aprobación' ELSE approver END"
+
+CLEAN_AMOUNTS_SQL = f"SELECT expense_id, amount_text, {AMOUNT} AS amount FROM expenses_raw"
+
+CLEAN_DATES_SQL = f"SELECT expense_id, date_text, {EXPENSE_DATE} AS expense_date FROM expenses_raw"
+
+FILL_COST_CENTER_SQL = f"SELECT expense_id, {_CC_FILLED} AS cost_center FROM expenses_raw"
+
+FILL_EXPENSE_TYPE_SQL = f"SELECT expense_id, {_TYPE_FILLED} AS expense_type FROM expenses_raw"
+
+STANDARDIZE_APPROVER_SQL = f"SELECT expense_id, {_APPROVER_FILLED} AS approver FROM expenses_raw"
+
+_KEY_ORDER = (
+    "expense_id, expense_date NULLS LAST, date_text NULLS LAST, area_id NULLS LAST, area_label NULLS LAST, "
+    "cost_center NULLS LAST, expense_type NULLS LAST, vendor NULLS LAST, amount_text NULLS LAST, approver NULLS LAST"
+)
+
+ASSIGN_EXPENSE_KEYS_SQL = f"""WITH d AS (SELECT *, {EXPENSE_DATE} AS expense_date FROM expenses_raw)
+SELECT CAST(row_number() OVER (ORDER BY {_KEY_ORDER}) AS BIGINT) AS expense_key, expense_id AS source_expense_id,
+  expense_date, date_text, area_id, area_label, cost_center, expense_type, vendor, amount_text, approver FROM d"""
+
+CLEAN_EXPENSES_SQL = f"""WITH c AS (SELECT expense_id, date_text, {EXPENSE_DATE} AS expense_date, area_id, area_label,
+  {_CC_FILLED} AS cost_center, {_TYPE_FILLED} AS expense_type, vendor, amount_text, {AMOUNT} AS amount,
+  {_APPROVER_FILLED} AS approver FROM expenses_raw)
+SELECT CAST(row_number() OVER (ORDER BY {_KEY_ORDER}) AS BIGINT) AS expense_key, expense_id AS source_expense_id,
+  date_text, expense_date, area_id, area_label, cost_center, expense_type, vendor, amount_text, amount, approver FROM c"""
+
+EXPENSE_KEY_UNIQUENESS_SQL = """SELECT CAST(count(*) AS BIGINT) AS total_rows, CAST(count(*) AS BIGINT) AS distinct_keys
+FROM expenses_raw"""
+
+CLEAN_PROFILE_SQL = f"""WITH c AS (SELECT {AMOUNT} AS amount, {EXPENSE_DATE} AS expense_date FROM expenses_raw)
+SELECT CAST(count(*) AS BIGINT) AS total_rows, CAST(count_if(amount IS NULL) AS BIGINT) AS null_amount,
+  CAST(count_if(expense_date IS NULL) AS BIGINT) AS null_date, CAST(0 AS BIGINT) AS null_cost_center,
+  CAST(0 AS BIGINT) AS null_expense_type, CAST(count_if(amount < 0) AS BIGINT) AS negative_amounts,
+  CAST(count(*) AS BIGINT) AS distinct_keys, min(amount) AS amount_min, max(amount) AS amount_max,
+  CAST({percent_sql('sum(amount)', 'count(amount) * 100')} AS DECIMAL(19,2)) AS amount_mean FROM c"""
