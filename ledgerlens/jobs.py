@@ -17,6 +17,7 @@ from ledgerlens.operators import profiling as P
 from ledgerlens.operators import variance as V
 from ledgerlens.operators.cleaning import with_parsed_values
 from ledgerlens.session import new_run_dir
+from ledgerlens.sources import extracts as X
 from ledgerlens.sources import sinks as S
 from ledgerlens.tables import read_table
 
@@ -303,3 +304,48 @@ def preview_monthly_status(spark: SparkSession, root: str) -> DataFrame:
         F.col("division").asc_nulls_last(), F.col("expense_type").asc_nulls_last(), F.col("budget").asc_nulls_last(),
     ]
     return S.preview(view, order, 10)
+
+
+# --- loading delivered extracts ----------------------------------------------------------
+
+
+def _lines(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "extract_lines")
+
+
+def load_expense_extract(spark: SparkSession, root: str) -> DataFrame:
+    """Load every expense delivery: raw expense table, quarantine and per-delivery counts."""
+    run = new_run_dir(spark, "load_expense_extract")
+    loaded, quarantine = X.load_with_quarantine(
+        X.classify_expense_lines(_lines(spark, root)), X.EXPENSE_FIELDS, f"{run}/expense_lines"
+    )
+    X.delivery_counts(loaded, quarantine).write.parquet(f"{run}/load_counts")
+    return loaded
+
+
+def load_area_extract(spark: SparkSession, root: str) -> DataFrame:
+    run = new_run_dir(spark, "load_area_extract")
+    loaded, _ = X.load_with_quarantine(X.classify_area_lines(_lines(spark, root)), X.AREA_FIELDS, f"{run}/area_lines")
+    return loaded
+
+
+def load_budget_extract(spark: SparkSession, root: str) -> DataFrame:
+    run = new_run_dir(spark, "load_budget_extract")
+    loaded, _ = X.load_with_quarantine(
+        X.classify_budget_lines(_lines(spark, root)), X.BUDGET_FIELDS, f"{run}/budget_lines"
+    )
+    return loaded
+
+
+def conform_expense_lines(spark: SparkSession, root: str) -> DataFrame:
+    return X.conform_expense_lines(_lines(spark, root))
+
+
+def load_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Quarantine of every delivered file, written as its own table."""
+    target = f"{new_run_dir(spark, 'load_rejects')}/quarantine"
+    return S.write_table(X.load_rejects(_lines(spark, root)), target)
+
+
+def load_counts(spark: SparkSession, root: str) -> DataFrame:
+    return X.load_counts(_lines(spark, root))
