@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators import checks as K
 from ledgerlens.operators import cleaning as C
+from ledgerlens.operators import duplicates as D
+from ledgerlens.operators import learning as L
 from ledgerlens.operators import profiling as P
+from ledgerlens.operators import sketches as Q
 from ledgerlens.operators import variance as V
 from ledgerlens.operators.cleaning import with_parsed_values
 from ledgerlens.session import new_run_dir
@@ -349,3 +352,37 @@ def load_rejects(spark: SparkSession, root: str) -> DataFrame:
 
 def load_counts(spark: SparkSession, root: str) -> DataFrame:
     return X.load_counts(_lines(spark, root))
+
+
+# --- duplicates, estimates and learned checks --------------------------------------------
+
+
+def duplicate_spend_exposure(spark: SparkSession, root: str) -> DataFrame:
+    return D.duplicate_spend_exposure(_expenses(spark, root))
+
+
+def duplicate_families(spark: SparkSession, root: str) -> DataFrame:
+    return D.duplicate_families(_expenses(spark, root))
+
+
+def approx_top_vendors(spark: SparkSession, root: str) -> DataFrame:
+    return Q.approx_top_values(_expenses(spark, root), "vendor", support=0.01, error=0.001)
+
+
+def approx_distinct_counts(spark: SparkSession, root: str) -> DataFrame:
+    return Q.approx_distinct_counts(
+        _expenses(spark, root),
+        {"areas": "area_id", "expense_types": "expense_type", "vendors": "vendor", "approvers": "approver"},
+    )
+
+
+def approx_amount_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return Q.approx_quantiles(C.clean_amounts(_expenses(spark, root)), "amount")
+
+
+def expense_type_suggestion(spark: SparkSession, root: str) -> DataFrame:
+    return L.expense_type_suggestion(C.clean_amounts(_expenses(spark, root)))
+
+
+def amount_anomaly_flags(spark: SparkSession, root: str) -> DataFrame:
+    return L.amount_anomaly_flags(C.clean_amounts(_expenses(spark, root)))
