@@ -386,3 +386,8 @@ def expense_type_suggestion(spark: SparkSession, root: str) -> DataFrame:
 
 def amount_anomaly_flags(spark: SparkSession, root: str) -> DataFrame:
     return L.amount_anomaly_flags(C.clean_amounts(_expenses(spark, root)))
+
+
+def spend_fact(spark: SparkSession, root: str) -> DataFrame:
+    """The spend fact table, written to the shared folder and read back."""
+    return S.write_table(V.spend_fact(_spend(spark, root)), f"{new_run_dir(spark, 'spend_fact')}/spend_fact")

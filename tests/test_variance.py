@@ -27,6 +27,7 @@ CASES = [
     ("ytd_variance_by_area", V.YTD_VARIANCE_BY_AREA_SQL),
     ("approval_backlog", V.APPROVAL_BACKLOG_SQL),
     ("vendor_spend_ranking", V.VENDOR_SPEND_RANKING_SQL),
+    ("spend_fact", V.SPEND_FACT_SQL),
 ]
 
 
