@@ -19,10 +19,13 @@ from ledgerlens.operators import profiling as P
 from ledgerlens.operators import sketches as Q
 from ledgerlens.operators import variance as V
 from ledgerlens.operators.cleaning import with_parsed_values
-from ledgerlens.session import new_run_dir
+from ledgerlens.plans import refresh as R
+from ledgerlens.session import new_run_dir, single_file_glob
 from ledgerlens.sources import extracts as X
+from ledgerlens.sources import incremental as INC
 from ledgerlens.sources import sinks as S
-from ledgerlens.tables import read_table
+from ledgerlens.streaming import ingest as ST
+from ledgerlens.tables import read_table, table_path
 
 
 def _expenses(spark: SparkSession, root: str) -> DataFrame:
@@ -391,3 +394,51 @@ def amount_anomaly_flags(spark: SparkSession, root: str) -> DataFrame:
 def spend_fact(spark: SparkSession, root: str) -> DataFrame:
     """The spend fact table, written to the shared folder and read back."""
     return S.write_table(V.spend_fact(_spend(spark, root)), f"{new_run_dir(spark, 'spend_fact')}/spend_fact")
+
+
+# --- incremental, end-to-end and streaming jobs ------------------------------------------
+
+
+def incremental_expense_load(spark: SparkSession, root: str, max_deliveries: int | None = 16) -> DataFrame:
+    """Apply every expense delivery in arrival order, a few per batch, and return the current table."""
+    state = new_run_dir(spark, "incremental_expense_load")
+    return INC.incremental_expense_load(_lines(spark, root), state, max_deliveries)
+
+
+def refresh_variance_report(spark: SparkSession, root: str) -> DataFrame:
+    return R.refresh_variance_report(
+        _expenses(spark, root), _budget(spark, root), read_table(spark, root, "budget_backfill"),
+        _areas(spark, root), new_run_dir(spark, "refresh_variance_report"),
+    )
+
+
+def _delivery_stream(spark: SparkSession, root: str) -> DataFrame:
+    return ST.delivery_stream(spark, single_file_glob(table_path(root, "extract_lines")))
+
+
+def _ingest(spark: SparkSession, root: str) -> DataFrame:
+    run = new_run_dir(spark, "stream_expense_ingest")
+    ST.run_to_end(ST.stream_expense_ingest(_delivery_stream(spark, root), f"{run}/expenses", f"{run}/checkpoint"))
+    return ST.ingested_expenses(spark, f"{run}/expenses")
+
+
+def stream_expense_ingest(spark: SparkSession, root: str) -> DataFrame:
+    return _ingest(spark, root)
+
+
+def stream_quarterly_actuals(spark: SparkSession, root: str) -> DataFrame:
+    run = new_run_dir(spark, "stream_quarterly_actuals")
+    ST.run_to_end(ST.stream_quarterly_actuals(_delivery_stream(spark, root), f"{run}/actuals", f"{run}/checkpoint"))
+    return ST.latest_result(spark, f"{run}/actuals")
+
+
+def stream_variance_refresh(spark: SparkSession, root: str) -> DataFrame:
+    run = new_run_dir(spark, "stream_variance_refresh")
+    ST.run_to_end(ST.stream_variance_refresh(
+        _delivery_stream(spark, root), _budget(spark, root), _areas(spark, root), f"{run}/report", f"{run}/checkpoint"
+    ))
+    return ST.latest_result(spark, f"{run}/report")
+
+
+def late_delivery_report(spark: SparkSession, root: str) -> DataFrame:
+    return ST.late_delivery_report(_ingest(spark, root))

@@ -321,10 +321,14 @@ _ACTUALS = (
     "actuals AS (SELECT area_id, CAST(quarter(expense_date) AS INT) AS quarter, "
     "CAST(sum(amount) AS DECIMAL(25,2)) AS actual FROM spend WHERE expense_date IS NOT NULL GROUP BY ALL)"
 )
-_BUDGETS = (
-    "budgets AS (SELECT area_id, CAST(ceil(month_num / 3.0) AS INT) AS quarter, "
-    f"CAST(sum({BUDGET_CENTS}) AS DECIMAL(25,2)) AS budget FROM budget GROUP BY ALL)"
-)
+def _budgets(table: str = "budget") -> str:
+    return (
+        "budgets AS (SELECT area_id, CAST(ceil(month_num / 3.0) AS INT) AS quarter, "
+        f"CAST(sum({BUDGET_CENTS}) AS DECIMAL(25,2)) AS budget FROM {table} GROUP BY ALL)"
+    )
+
+
+_BUDGETS = _budgets()
 _REPORT = (
     "report AS (SELECT ar.area_name, ar.division, a.quarter, a.actual, b.budget, "
     "CAST(a.actual - b.budget AS DECIMAL(26,2)) AS variance, "
@@ -334,6 +338,12 @@ _REPORT = (
 )
 _WITH_REPORT = f"WITH {SPEND_CTE}, {_ACTUALS}, {_BUDGETS}, {_REPORT}"
 
+
+def report_sql(spend_cte: str = SPEND_CTE, budget_table: str = "budget", prelude: str = "") -> str:
+    """The quarterly report over a given ``spend`` CTE and budget relation."""
+    head = f"{prelude}, " if prelude else ""
+    return f"WITH {head}{spend_cte}, {_ACTUALS}, {_budgets(budget_table)}, {_REPORT} SELECT * FROM report"
+
 ACTUALS_BY_QUARTER_SQL = f"WITH {SPEND_CTE}, {_ACTUALS} SELECT * FROM actuals"
 
 BUDGET_BY_QUARTER_SQL = f"WITH {_BUDGETS} SELECT * FROM budgets"

@@ -40,3 +40,27 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hadoop_path))
+
+
+def _fs_and_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder written by Spark finished: its ``_SUCCESS`` marker exists."""
+    return path_exists(spark, f"{folder.rstrip('/')}/_SUCCESS")
+
+
+def child_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the entries directly inside ``folder`` (empty if it does not exist)."""
+    fs, hadoop_path = _fs_and_path(spark, folder)
+    if not fs.exists(hadoop_path):
+        return []
+    return [status.getPath().getName() for status in fs.listStatus(hadoop_path)]
+
+
+def single_file_glob(path: str) -> str:
+    """A glob matching exactly ``path``, for stream sources that need a folder or glob."""
+    return f"{path[:-1]}[{path[-1]}]"

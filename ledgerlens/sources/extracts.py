@@ -18,6 +18,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerlens.tables import AREA_TEXT_LIMITS, BUDGET_TEXT_LIMITS, EXPENSE_TEXT_LIMITS
 
@@ -48,6 +49,15 @@ BUDGET_FILE = "budget/budget_2024.csv"
 
 DELIVERY = ("file_name", "received_at", "line_no")
 
+# Accepted expense lines: the delivery, the typed id and the text fields as read.
+LOADED_EXPENSES = T.StructType([
+    T.StructField("file_name", T.StringType()),
+    T.StructField("received_at", T.TimestampType()),
+    T.StructField("line_no", T.LongType()),
+    T.StructField("expense_id", T.LongType()),
+    *[T.StructField(n, T.StringType()) for n in EXPENSE_FIELDS[1:]],
+])
+
 
 def _unquote(raw: Column) -> Column:
     trimmed = F.regexp_replace(raw, r"^[ \t]+|[ \t]+$", "")
@@ -61,9 +71,15 @@ def split_record(line: Column) -> Column:
     return F.when(line.rlike(RECORD), F.transform(raw_fields, _unquote))
 
 
-def data_lines(lines: DataFrame) -> DataFrame:
-    """Lines other than each file's header (line 1) and empty lines."""
-    return lines.filter((F.col("line_no") != 1) & (F.col("line") != ""))
+def data_lines(lines: DataFrame, dedupe: bool = True) -> DataFrame:
+    """Lines other than each file's header (line 1) and empty lines.
+
+    Copies of a line (equal file, arrival time and line number) are the same
+    line and are kept once; streaming callers that remove repeats themselves
+    pass ``dedupe=False``.
+    """
+    kept = lines.filter((F.col("line_no") != 1) & (F.col("line") != ""))
+    return kept.dropDuplicates(list(DELIVERY)) if dedupe else kept
 
 
 def _too_long(limits: Mapping[str, int]) -> Column:
@@ -83,9 +99,10 @@ def _with_fields(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     )
 
 
-def classify_expense_lines(lines: DataFrame) -> DataFrame:
+def classify_expense_lines(lines: DataFrame, dedupe: bool = True) -> DataFrame:
     """Expense-file data lines with their fields and ``reject_reason`` (NULL if accepted)."""
-    parsed = _with_fields(data_lines(lines.filter(F.col("file_name").startswith(EXPENSE_PREFIX))), EXPENSE_FIELDS)
+    expense = lines.filter(F.col("file_name").startswith(EXPENSE_PREFIX))
+    parsed = _with_fields(data_lines(expense, dedupe), EXPENSE_FIELDS)
     text_id = F.col("expense_id")
     reason = (
         F.when(F.col("_bad_shape"), "field_count")
@@ -222,6 +239,7 @@ _UNQUOTE = (
     "THEN replace(trim(f, ' \t')[2:-2], '\"\"', '\"') "
     "WHEN trim(f, ' \t') IN ('', 'NULL', 'null') THEN NULL ELSE trim(f, ' \t') END)"
 )
+_DISTINCT_LINES = "(SELECT DISTINCT file_name, received_at, line_no, line FROM extract_lines)"
 _FIELDS = f"CASE WHEN regexp_full_match(line, '{_RE2_FIELD}(?:,{_RE2_FIELD})*') THEN {_UNQUOTE} END"
 
 
@@ -229,7 +247,7 @@ def _lines_sql(where: str, names: Sequence[str]) -> str:
     picks = ", ".join(f"f[{i + 1}] AS {n}" for i, n in enumerate(names))
     return (
         f"(SELECT *, {picks}, (f IS NULL OR len(f) <> {len(names)}) AS bad_shape FROM "
-        f"(SELECT file_name, received_at, line_no, line, {_FIELDS} AS f FROM extract_lines "
+        f"(SELECT file_name, received_at, line_no, line, {_FIELDS} AS f FROM {_DISTINCT_LINES} "
         f"WHERE line_no <> 1 AND line <> '' AND {where}))"
     )
 
@@ -267,7 +285,7 @@ FROM {_BUDGET_LINES} WHERE ({_BUDGET_REASON}) IS NULL"""
 _ALL_REASONS = f"""(SELECT file_name, received_at, line_no, line, {_EXPENSE_REASON} AS reject_reason FROM {_EXPENSE_LINES}
 UNION ALL SELECT file_name, received_at, line_no, line, {_AREA_REASON} FROM {_AREA_LINES}
 UNION ALL SELECT file_name, received_at, line_no, line, {_BUDGET_REASON} FROM {_BUDGET_LINES}
-UNION ALL SELECT file_name, received_at, line_no, line, 'field_count' FROM extract_lines
+UNION ALL SELECT file_name, received_at, line_no, line, 'field_count' FROM {_DISTINCT_LINES}
   WHERE line_no <> 1 AND line <> '' AND NOT starts_with(file_name, 'expenses/')
   AND file_name NOT IN ('catalog/areas.csv', 'budget/budget_2024.csv'))"""
 

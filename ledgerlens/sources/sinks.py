@@ -98,3 +98,15 @@ def write_table(df: DataFrame, target: str) -> DataFrame:
     """Write ``df`` to a new Parquet folder and return it as read back."""
     df.write.mode("errorifexists").parquet(target)
     return df.sparkSession.read.schema(df.schema).parquet(target)
+
+
+# --- reference SQL (DuckDB) ---------------------------------------------------------------
+
+BACKFILL_BUDGET_SQL = """SELECT area_id, area_name, month_name, month_num, budget_amount, currency FROM budget
+UNION ALL
+SELECT area_id, area_name, month_name, month_num, budget_amount, currency FROM (
+  SELECT *, row_number() OVER (PARTITION BY area_id, month_num
+                               ORDER BY requested_at DESC NULLS LAST, budget_amount DESC NULLS LAST) AS pick
+  FROM budget_backfill r
+  WHERE NOT EXISTS (SELECT 1 FROM budget b WHERE b.area_id = r.area_id AND b.month_num = r.month_num))
+WHERE pick = 1"""
