@@ -25,7 +25,7 @@ from ledgerlens.sources import extracts as X
 from ledgerlens.sources import incremental as INC
 from ledgerlens.sources import sinks as S
 from ledgerlens.streaming import ingest as ST
-from ledgerlens.tables import read_table, table_path
+from ledgerlens.tables import EXPENSE_TEXT_LIMITS, read_table, table_path
 
 
 def _expenses(spark: SparkSession, root: str) -> DataFrame:
@@ -158,6 +158,10 @@ def duplicate_expense_ids(spark: SparkSession, root: str) -> DataFrame:
     return K.duplicate_keys(_expenses(spark, root), "expense_id")
 
 
+def conform_expenses_raw(spark: SparkSession, root: str) -> DataFrame:
+    return K.conform_text_limits(_expenses(spark, root), EXPENSE_TEXT_LIMITS, "expense_id")
+
+
 def missing_budget_cells(spark: SparkSession, root: str) -> DataFrame:
     return K.missing_budget_cells(_budget(spark, root), _areas(spark, root))
 

@@ -110,3 +110,5 @@ SELECT area_id, area_name, month_name, month_num, budget_amount, currency FROM (
   FROM budget_backfill r
   WHERE NOT EXISTS (SELECT 1 FROM budget b WHERE b.area_id = r.area_id AND b.month_num = r.month_num))
 WHERE pick = 1"""
+
+SNAPSHOT_EXPENSES_SQL = "SELECT * FROM expenses_raw"

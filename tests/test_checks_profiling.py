@@ -9,6 +9,7 @@ from ledgerlens.operators import checks as K
 from ledgerlens.operators import cleaning as C
 from ledgerlens.operators import profiling as P
 from ledgerlens.operators import variance as V
+from ledgerlens.sources import sinks as S
 from oracle import assert_same
 
 CASES = [
@@ -40,7 +41,8 @@ CASES = [
     ("assign_expense_keys", C.ASSIGN_EXPENSE_KEYS_SQL),
     ("clean_expenses", C.CLEAN_EXPENSES_SQL),
     ("replace_expense_table", C.CLEAN_EXPENSES_SQL),
-    ("snapshot_expenses", "SELECT * FROM expenses_raw"),
+    ("snapshot_expenses", S.SNAPSHOT_EXPENSES_SQL),
+    ("conform_expenses_raw", K.CONFORM_EXPENSES_RAW_SQL),
     ("expense_key_uniqueness", C.EXPENSE_KEY_UNIQUENESS_SQL),
     ("clean_profile", C.CLEAN_PROFILE_SQL),
     ("publish_variance_view", V.QUARTERLY_VARIANCE_SQL),
