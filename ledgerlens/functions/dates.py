@@ -24,9 +24,10 @@ ENGLISH_MONTHS = {
     "jul": 7, "aug": 8, "sep": 9, "oct": 10, "nov": 11, "dec": 12,
 }
 
-ISO_DATE = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})$"
-DAY_MONTH_YEAR = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
-DAY_MONTHNAME_YEAR = r"^([0-9]{1,2})/(" + "|".join(SPANISH_MONTHS) + r")/([0-9]{4})$"
+# Anchored shapes of the accepted formats; year 0000 is not a calendar year.
+ISO_DATE = r"^(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
+DAY_MONTH_YEAR = r"^[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4}$"
+DAY_MONTHNAME_YEAR = r"^[0-9]{1,2}/(" + "|".join(SPANISH_MONTHS) + r")/(?!0000)[0-9]{4}$"
 
 SHORT_DAY_MONTHNAME_YEAR = r"^([0-9]{1,2})-([A-Za-z]{3})-([0-9]{2})$"
 SHORT_DAY_MONTH_YEAR = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{2})$"
@@ -61,22 +62,17 @@ def parse_expense_date(text: Column) -> Column:
     """The first real date among ISO ``Y-M-D``, ``D/M/YYYY`` and ``D/Mon/YYYY``.
 
     Month names are the case-sensitive abbreviations in ``SPANISH_MONTHS``.
-    Two-digit years, times, lower-case names and free text give NULL.
+    Each shape is checked with one anchored regular expression and then parsed
+    strictly, so two-digit years, times, lower-case names, impossible dates
+    and free text give NULL.
     """
-    iso = F.when(
-        text.rlike(ISO_DATE),
-        calendar_date(_part(text, ISO_DATE, 1), _part(text, ISO_DATE, 2), _part(text, ISO_DATE, 3)),
-    )
-    numeric = F.when(
-        text.rlike(DAY_MONTH_YEAR),
-        calendar_date(
-            _part(text, DAY_MONTH_YEAR, 3), _part(text, DAY_MONTH_YEAR, 2), _part(text, DAY_MONTH_YEAR, 1)
-        ),
-    )
-    month = F.element_at(_month_lookup(SPANISH_MONTHS), F.regexp_extract(text, DAY_MONTHNAME_YEAR, 2))
+    iso = F.when(text.rlike(ISO_DATE), F.try_to_date(text, "yyyy-M-d"))
+    numeric = F.when(text.rlike(DAY_MONTH_YEAR), F.try_to_date(text, "d/M/yyyy"))
+    parts = F.split(text, "/")
+    month = F.element_at(_month_lookup(SPANISH_MONTHS), F.get(parts, 1))
     named = F.when(
         text.rlike(DAY_MONTHNAME_YEAR),
-        calendar_date(_part(text, DAY_MONTHNAME_YEAR, 3), month, _part(text, DAY_MONTHNAME_YEAR, 1)),
+        F.try_to_date(F.concat_ws("/", F.get(parts, 0), month.cast("string"), F.get(parts, 2)), "d/M/yyyy"),
     )
     return F.coalesce(iso, numeric, named)
 

@@ -20,6 +20,7 @@ from ledgerlens.operators import sketches as Q
 from ledgerlens.operators import variance as V
 from ledgerlens.operators.cleaning import with_parsed_values
 from ledgerlens.plans import refresh as R
+from ledgerlens.plans.partitioning import spread_small_input
 from ledgerlens.session import new_run_dir, single_file_glob
 from ledgerlens.sources import extracts as X
 from ledgerlens.sources import incremental as INC
@@ -29,7 +30,7 @@ from ledgerlens.tables import EXPENSE_TEXT_LIMITS, read_table, table_path
 
 
 def _expenses(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "expenses_raw")
+    return spread_small_input(read_table(spark, root, "expenses_raw"))
 
 
 def _spend(spark: SparkSession, root: str) -> DataFrame:
@@ -320,7 +321,7 @@ def preview_monthly_status(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _lines(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "extract_lines")
+    return spread_small_input(read_table(spark, root, "extract_lines"))
 
 
 def load_expense_extract(spark: SparkSession, root: str) -> DataFrame:
