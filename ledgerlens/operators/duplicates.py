@@ -5,7 +5,7 @@ rows. Rows are linked when they share a source id or are equal on every other
 column. Each node is linked only to the smallest node of its groups (a star,
 never all pairs), and components are found by iterated minimum-label
 propagation with pointer jumping, each round a pair of grouped minimums and
-joins, checkpointed to the shared folder so lineage stays short and a lost
+joins, written to the shared folder so lineage stays short and a lost
 executor costs one round.
 """
 
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions import parse_money
 from ledgerlens.functions.sql import AMOUNT
-from ledgerlens.session import ensure_checkpoint_dir
+from ledgerlens.session import materialize, new_run_dir, remove_folder
 from ledgerlens.tables import EXPENSE_TEXT_COLUMNS
 
 ALL_COLUMNS = ("expense_id", *EXPENSE_TEXT_COLUMNS)
@@ -41,24 +41,32 @@ def duplicate_spend_exposure(raw: DataFrame) -> DataFrame:
 
 
 def _nodes(raw: DataFrame) -> DataFrame:
-    """Distinct rows with their multiplicity, a node id and their content group."""
-    nodes = (
+    """Distinct rows with multiplicity, node id, content group and both group sizes."""
+    nodes = materialize(
         raw.groupBy(*ALL_COLUMNS)
         .agg(F.count(F.lit(1)).alias("mult"))
         .withColumn("node", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
     )
-    content_root = nodes.groupBy(*EXPENSE_TEXT_COLUMNS).agg(F.min("node").alias("cgroup"))
-    cond = [nodes[c].eqNullSafe(content_root[c]) for c in EXPENSE_TEXT_COLUMNS]
-    return nodes.join(content_root, cond).select(
-        nodes["node"], nodes["expense_id"], "cgroup", "mult"
-    ).checkpoint(eager=True)
+    content = nodes.groupBy(*EXPENSE_TEXT_COLUMNS).agg(
+        F.min("node").alias("cgroup"), F.count(F.lit(1)).alias("c_size")
+    )
+    cond = [nodes[c].eqNullSafe(content[c]) for c in EXPENSE_TEXT_COLUMNS]
+    with_content = nodes.join(content, cond).select(nodes["node"], nodes["expense_id"], "cgroup", "c_size", "mult")
+    id_sizes = with_content.groupBy("expense_id").agg(F.count(F.lit(1)).alias("id_size"))
+    return materialize(with_content.join(id_sizes, "expense_id"))
 
 
 def connected_labels(nodes: DataFrame) -> DataFrame:
-    """(node, label): the smallest node id reachable through shared id or content group."""
-    labels = nodes.select("node", "expense_id", "cgroup", F.col("node").alias("label")).checkpoint(eager=True)
-    for _ in range(MAX_ROUNDS):
+    """(node, label): the smallest node id reachable through shared id or content group.
+
+    Each round is written to the shared folder; the round before it is then
+    removed, so only two rounds are ever kept.
+    """
+    spark = nodes.sparkSession
+    run = new_run_dir(spark, "connected_labels")
+    labels = materialize(nodes.select("node", "expense_id", "cgroup", F.col("node").alias("label")), f"{run}/0")
+    previous = f"{run}/0"
+    for round_no in range(1, MAX_ROUNDS + 1):
         by_id = labels.groupBy("expense_id").agg(F.min("label").alias("_a"))
         by_content = labels.groupBy("cgroup").agg(F.min("label").alias("_b"))
         spread = (
@@ -68,14 +76,15 @@ def connected_labels(nodes: DataFrame) -> DataFrame:
         )
         # Pointer jumping: adopt the label of the node named by the new label.
         jump = spread.select(F.col("node").alias("spread"), F.col("label").alias("_j"))
-        moved = (
-            spread.join(jump, "spread", "left")
-            .select(
+        moved = materialize(
+            spread.join(jump, "spread", "left").select(
                 "node", "expense_id", "cgroup", "label",
                 F.least("spread", F.coalesce("_j", "spread")).alias("new_label"),
-            )
-            .checkpoint(eager=True)
+            ),
+            f"{run}/{round_no}",
         )
+        remove_folder(spark, previous)
+        previous = f"{run}/{round_no}"
         changed = moved.filter(F.col("new_label") != F.col("label")).limit(1).count()
         labels = moved.select("node", "expense_id", "cgroup", F.col("new_label").alias("label"))
         if changed == 0:
@@ -87,23 +96,32 @@ def duplicate_families(raw: DataFrame) -> DataFrame:
     """Families of rows linked by a shared source id or identical content.
 
     One row per family covering at least two raw rows: its smallest id, raw
-    rows (repeats included), distinct rows and distinct ids.
+    rows (repeats included), distinct rows and distinct ids. Only rows that
+    share an id or content with another distinct row take part in label
+    propagation; a row linked to nothing is a family of its own copies.
     """
-    ensure_checkpoint_dir(raw.sparkSession)
     nodes = _nodes(raw)
-    labels = connected_labels(nodes)
-    members = nodes.join(labels, "node")
-    return (
-        members.groupBy("label")
+    linked = (F.col("id_size") > 1) | (F.col("c_size") > 1)
+    members = nodes.filter(linked)
+    labels = connected_labels(members)
+    grouped = (
+        members.join(labels, "node")
+        .groupBy("label")
         .agg(
             F.min("expense_id").alias("family_id"),
             F.sum("mult").alias("raw_rows"),
             F.count(F.lit(1)).alias("distinct_rows"),
             F.count_distinct("expense_id").alias("distinct_ids"),
         )
-        .filter(F.col("raw_rows") >= 2)
         .select("family_id", "raw_rows", "distinct_rows", "distinct_ids")
     )
+    alone = nodes.filter(~linked & (F.col("mult") >= 2)).select(
+        F.col("expense_id").alias("family_id"),
+        F.col("mult").alias("raw_rows"),
+        F.lit(1).cast("bigint").alias("distinct_rows"),
+        F.lit(1).cast("bigint").alias("distinct_ids"),
+    )
+    return grouped.filter(F.col("raw_rows") >= 2).unionByName(alone)
 
 
 # --- reference SQL (DuckDB) ---------------------------------------------------------------

@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.session import ensure_checkpoint_dir
+from ledgerlens.session import materialize
 
 
 def assign_gapless_keys(
@@ -29,20 +29,18 @@ def assign_gapless_keys(
     """``df`` with ``key_col`` numbering its rows 1..N in ``order_by`` order.
 
     The numbering does not depend on the input partitioning. The ranged rows are
-    checkpointed to the shared folder so that the counts and the final numbering
+    written once to the shared folder so that the counts and the final numbering
     see the same rows, and so that a lost executor does not force a re-sort.
     """
     spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     part = F.spark_partition_id()
-    ranged = (
+    ranged = materialize(
         df.repartitionByRange(parts, *order_by)
         .sortWithinPartitions(*order_by)
         .withColumn("_part", part)
         # monotonically_increasing_id is (partition << 33) + position in partition.
         .withColumn("_pos", F.monotonically_increasing_id() - F.shiftleft(part.cast("long"), 33))
-        .checkpoint(eager=True)
     )
     counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
     offsets = counts.select(

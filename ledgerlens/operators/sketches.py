@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlens.session import ensure_checkpoint_dir
+from ledgerlens.session import materialize
 
 QUANTILE_PROBABILITIES = (0.25, 0.5, 0.75, 0.9, 0.99)
 
@@ -76,11 +76,10 @@ def approx_top_values(df: DataFrame, col: str, support: float = 0.01, error: flo
     ``error * n``. Partitions send at most ``ceil(1 / error)`` counters each, so
     the merge never sees all distinct values.
     """
-    ensure_checkpoint_dir(df.sparkSession)
     counters = math.ceil(1.0 / error)
     schema = T.StructType([T.StructField(col, T.StringType()), T.StructField("estimate", T.LongType())])
     summaries = df.select(col).mapInPandas(_misra_gries(col, counters), schema)
-    merged = summaries.groupBy(col).agg(F.sum("estimate").alias("estimate")).checkpoint(eager=True)
+    merged = materialize(summaries.groupBy(col).agg(F.sum("estimate").alias("estimate")))
     # The NULL key carries n, the number of non-NULL rows.
     total = merged.filter(F.col(col).isNull()).first()
     n = int(total["estimate"]) if total is not None else 0

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -64,3 +64,22 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
 def single_file_glob(path: str) -> str:
     """A glob matching exactly ``path``, for stream sources that need a folder or glob."""
     return f"{path[:-1]}[{path[-1]}]"
+
+
+def materialize(df: DataFrame, folder: str | None = None) -> DataFrame:
+    """Write ``df`` once as Parquet in the shared folder and read it back.
+
+    This cuts the lineage like a reliable checkpoint but computes the plan only
+    once, and the columnar copy is cheap to re-read. Values such as
+    ``monotonically_increasing_id`` are fixed by the write.
+    """
+    spark = df.sparkSession
+    target = folder or f"{new_run_dir(spark, 'stage')}"
+    df.write.mode("errorifexists").parquet(target)
+    return spark.read.parquet(target)
+
+
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a folder this library wrote earlier in the same run."""
+    fs, hadoop_path = _fs_and_path(spark, folder)
+    fs.delete(hadoop_path, True)

@@ -11,10 +11,12 @@ the earlier rows.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.session import child_names, is_complete
+from ledgerlens.session import child_names, is_complete, materialize
 from ledgerlens.sources.extracts import (
     DELIVERY,
     EXPENSE_FIELDS,
@@ -70,7 +72,8 @@ def apply_next_batch(lines: DataFrame, state: str, max_deliveries: int | None =
             F.col("_applied").isNull() | (F.col("received_at") > F.col("_applied"))
         ).drop("_applied")
     ordered = deliveries.orderBy("received_at", "file_name")
-    pending = (ordered.limit(max_deliveries) if max_deliveries else ordered).checkpoint(eager=True)
+    chosen = ordered.limit(max_deliveries) if max_deliveries else ordered
+    pending = materialize(chosen, f"{state}/pending/{uuid.uuid4().hex}")
     count = pending.count()
     if count == 0:
         return 0

@@ -71,10 +71,13 @@ def _ingest_batch(target: str):
         if seen:
             claimed = spark.read.parquet(*seen).select("file_name")
             first = first.join(claimed, "file_name", "left_anti")
-        first = first.checkpoint(eager=True)
-        lines = expense.join(first, ["file_name", "received_at"], "left_semi")
-        classified = classify_expense_lines(lines).checkpoint(eager=True)
         name = f"{BATCH_PREFIX}{batch_id}"
+        staging = f"{target}/staging/{name}"
+        first.write.mode("overwrite").parquet(f"{staging}/first")
+        first = spark.read.parquet(f"{staging}/first")
+        lines = expense.join(first, ["file_name", "received_at"], "left_semi")
+        classify_expense_lines(lines).write.mode("overwrite").parquet(f"{staging}/classified")
+        classified = spark.read.parquet(f"{staging}/classified")
         classified.filter(F.col("reject_reason").isNull()).select(*DELIVERY, *EXPENSE_FIELDS).write.mode(
             "overwrite"
         ).parquet(f"{target}/rows/{name}")

@@ -94,7 +94,7 @@ def test_exact_median_interpolates(spark):
 def test_exact_median_narrows_a_wide_window(spark):
     # Made-up amounts with many distinct values, so the value window must be narrowed twice.
     df = spark.range(0, 200_001).select((F.col("id") * 7 % 200_001).cast("decimal(15,2)").alias("v"))
-    assert P.exact_median(df, "v", max_window_values=50, accuracy=1000) == 100_000.0
+    assert P.exact_median(df, "v", max_window_rows=50, accuracy=1000) == 100_000.0
 
 
 def test_one_amount_has_no_deviation(spark):
