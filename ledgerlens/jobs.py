@@ -16,6 +16,7 @@ from ledgerlens.operators import cleaning as C
 from ledgerlens.operators import duplicates as D
 from ledgerlens.operators import learning as L
 from ledgerlens.operators import profiling as P
+from ledgerlens.operators import revisions as RV
 from ledgerlens.operators import sketches as Q
 from ledgerlens.operators import variance as V
 from ledgerlens.operators.cleaning import with_parsed_values
@@ -447,3 +448,14 @@ def stream_variance_refresh(spark: SparkSession, root: str) -> DataFrame:
 
 def late_delivery_report(spark: SparkSession, root: str) -> DataFrame:
     return ST.late_delivery_report(_ingest(spark, root))
+
+
+# --- revisions delivered for review ------------------------------------------------------
+
+
+def catalog_revision_diff(spark: SparkSession, root: str) -> DataFrame:
+    return RV.catalog_revision_diff(_areas(spark, root), X.load_area_extract(_lines(spark, root)))
+
+
+def budget_revision_diff(spark: SparkSession, root: str) -> DataFrame:
+    return RV.budget_revision_diff(_budget(spark, root), X.load_budget_extract(_lines(spark, root)))

@@ -30,6 +30,9 @@ SIGNIFICANCE_Z = 2.33
 ROBUST_Z_LIMIT = 3.5
 MAD_SCALE = 0.6745
 MIN_HISTORY = 8
+# Median sketches per (area, type) group: rank error 1/1000 is ample for a
+# z-score cut-off and keeps each group's buffer small.
+SKETCH_ACCURACY = 1_000
 
 
 def amount_band(amount: Column) -> Column:
@@ -128,13 +131,13 @@ def amount_anomaly_flags(
     rows = spend.filter(F.col("amount").isNotNull())
     positive = rows.filter(F.col("amount") > 0).withColumn("_log", F.log10(F.col("amount").cast("double")))
     centers = positive.groupBy(*keys).agg(
-        F.percentile_approx("_log", 0.5, 10_000).alias("_median"), F.count(F.lit(1)).alias("history")
+        F.percentile_approx("_log", 0.5, SKETCH_ACCURACY).alias("_median"), F.count(F.lit(1)).alias("history")
     )
     spread = (
         _join_on(positive, centers, keys)
         .withColumn("_dev", F.abs(F.col("_log") - F.col("_median")))
         .groupBy(*keys)
-        .agg(F.percentile_approx("_dev", 0.5, 10_000).alias("_mad"), F.avg("_dev").alias("_mean_dev"))
+        .agg(F.percentile_approx("_dev", 0.5, SKETCH_ACCURACY).alias("_mad"), F.avg("_dev").alias("_mean_dev"))
     )
     stats = _join_on(centers, spread, keys)
     # With a zero median deviation fall back to the mean deviation, scaled to match.

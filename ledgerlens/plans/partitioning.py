@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def spread_small_input(df: DataFrame) -> DataFrame:
@@ -11,8 +12,11 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     A table stored as one small file is read by one task, leaving the parsing
     work on a single core. On large tables the scan already has many more
     splits than cores and ``df`` is returned unchanged, so no data is shuffled.
+    Rows are placed by a hash of all their columns: deterministic, so a retried
+    task rebuilds the same partitions, and without the sort that a
+    deterministic round-robin needs.
     """
     parallelism = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
+        return df.repartition(parallelism, F.xxhash64(*df.columns))
     return df

@@ -13,14 +13,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, as configured on the session."""
+    """The cluster's shared checkpoint folder, as configured on the session.
+
+    Without ``spark.checkpoint.dir`` the jobs fall back to a folder inside the
+    SQL warehouse, which a cluster keeps on shared storage as well.
+    """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
-    raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    return f"{warehouse.rstrip('/')}/ledgerlens-work"
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:

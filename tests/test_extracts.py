@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens import jobs
+from ledgerlens.operators import revisions as RV
 from ledgerlens.sources import extracts as X
 from oracle import assert_same
 
@@ -16,6 +17,8 @@ CASES = [
     ("load_budget_extract", X.LOAD_BUDGET_EXTRACT_SQL),
     ("load_rejects", X.LOAD_REJECTS_SQL),
     ("load_counts", X.LOAD_COUNTS_SQL),
+    ("catalog_revision_diff", RV.CATALOG_REVISION_DIFF_SQL),
+    ("budget_revision_diff", RV.BUDGET_REVISION_DIFF_SQL),
 ]
 
 
