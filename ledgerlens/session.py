@@ -1,8 +1,9 @@
 """Session helpers: where jobs keep their intermediate and published data.
 
 Jobs never use a machine-local temporary folder. Everything they write goes
-under the shared folder the cluster names in ``spark.checkpoint.dir``, which is
-also where ``DataFrame.checkpoint`` cuts lineage.
+under the shared folder the cluster names in ``spark.checkpoint.dir``;
+intermediate results that iterative jobs reuse are written there once as
+Parquet and read back, which cuts their lineage.
 """
 
 from __future__ import annotations
@@ -28,12 +29,6 @@ def shared_dir(spark: SparkSession) -> str:
     return f"{warehouse.rstrip('/')}/ledgerlens-work"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint`` write to the shared folder."""
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(shared_dir(spark))
-
-
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` inside the shared folder."""
     return f"{shared_dir(spark)}/ledgerlens/{job}/{uuid.uuid4().hex}"
