@@ -20,7 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlens.tables import AREA_TEXT_LIMITS, BUDGET_TEXT_LIMITS, EXPENSE_TEXT_LIMITS
+from ledgerlens.sources import contracts
+from ledgerlens.sources.contracts import TableContract, reject_reason, text_limits, typed_columns
 
 # One field: quoted (quotes doubled inside, spaces or tabs around) or unquoted
 # (no comma and no quote). Possessive quantifiers keep matching linear.
@@ -31,16 +32,12 @@ RECORD = f"^{FIELD}(?:,{FIELD})*+$"
 # Every field preceded by a comma, once a comma is put in front of the line.
 SEPARATED_FIELD = f",({FIELD})"
 
+# Unquoted field values that mean "missing".
 NULL_TOKENS = ("", "NULL", "null")
-INTEGER = r"^-?[0-9]+$"
-MONTH_NUMBER = r"^-?[0-9]{1,2}$"
 
-EXPENSE_FIELDS = (
-    "expense_id", "date_text", "area_id", "area_label", "cost_center",
-    "expense_type", "vendor", "amount_text", "approver",
-)
-AREA_FIELDS = ("area_id", "area_name", "manager", "main_cost_center", "division", "active")
-BUDGET_FIELDS = ("area_id", "area_name", "month_name", "month_num", "budget_amount", "currency")
+EXPENSE_FIELDS = contracts.EXPENSES.names
+AREA_FIELDS = contracts.AREAS.names
+BUDGET_FIELDS = contracts.BUDGET.names
 
 # Delivered file names of each kind.
 EXPENSE_PREFIX = "expenses/"
@@ -82,14 +79,6 @@ def data_lines(lines: DataFrame, dedupe: bool = True) -> DataFrame:
     return kept.dropDuplicates(list(DELIVERY)) if dedupe else kept
 
 
-def _too_long(limits: Mapping[str, int]) -> Column:
-    checks = [F.coalesce(F.length(F.col(c)) > limit, F.lit(False)) for c, limit in limits.items()]
-    result = checks[0]
-    for check in checks[1:]:
-        result = result | check
-    return result
-
-
 def _with_fields(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     fields = split_record(F.col("line"))
     return lines.withColumn("_fields", fields).select(
@@ -99,49 +88,26 @@ def _with_fields(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     )
 
 
+def classify_lines(lines: DataFrame, contract: TableContract, dedupe: bool = True) -> DataFrame:
+    """Data lines with their typed fields and ``reject_reason`` (NULL if accepted)."""
+    parsed = _with_fields(data_lines(lines, dedupe), contract.names)
+    reason = reject_reason(contract, F.col("_bad_shape"))
+    return parsed.select(*DELIVERY, "line", *typed_columns(contract), reason.alias("reject_reason"))
+
+
 def classify_expense_lines(lines: DataFrame, dedupe: bool = True) -> DataFrame:
     """Expense-file data lines with their fields and ``reject_reason`` (NULL if accepted)."""
-    expense = lines.filter(F.col("file_name").startswith(EXPENSE_PREFIX))
-    parsed = _with_fields(data_lines(expense, dedupe), EXPENSE_FIELDS)
-    text_id = F.col("expense_id")
-    reason = (
-        F.when(F.col("_bad_shape"), "field_count")
-        .when(text_id.isNull(), "missing_required")
-        .when(~text_id.rlike(INTEGER) | text_id.try_cast("bigint").isNull(), "bad_type")
-        .when(_too_long(EXPENSE_TEXT_LIMITS), "too_long")
-    )
-    return parsed.select(
-        *DELIVERY, "line", *EXPENSE_FIELDS[1:], text_id.try_cast("bigint").alias("_id"), reason.alias("reject_reason")
-    ).withColumnRenamed("_id", "expense_id")
+    return classify_lines(lines.filter(F.col("file_name").startswith(EXPENSE_PREFIX)), contracts.EXPENSES, dedupe)
 
 
 def classify_area_lines(lines: DataFrame) -> DataFrame:
     """Area-catalogue data lines with their fields and ``reject_reason``."""
-    parsed = _with_fields(data_lines(lines.filter(F.col("file_name") == AREA_FILE)), AREA_FIELDS)
-    reason = (
-        F.when(F.col("_bad_shape"), "field_count")
-        .when(F.col("area_id").isNull(), "missing_required")
-        .when(_too_long(AREA_TEXT_LIMITS), "too_long")
-    )
-    return parsed.select(*DELIVERY, "line", *AREA_FIELDS, reason.alias("reject_reason"))
+    return classify_lines(lines.filter(F.col("file_name") == AREA_FILE), contracts.AREAS)
 
 
 def classify_budget_lines(lines: DataFrame) -> DataFrame:
     """Budget data lines with typed month and amount and ``reject_reason``."""
-    parsed = _with_fields(data_lines(lines.filter(F.col("file_name") == BUDGET_FILE)), BUDGET_FIELDS)
-    month, amount = F.col("month_num"), F.col("budget_amount")
-    reason = (
-        F.when(F.col("_bad_shape"), "field_count")
-        .when(F.col("area_id").isNull() | month.isNull(), "missing_required")
-        .when(~month.rlike(MONTH_NUMBER), "bad_type")
-        .when(amount.isNotNull() & ~amount.rlike(r"^-?[0-9]+(\.[0-9]+)?$"), "bad_type")
-        .when(_too_long(BUDGET_TEXT_LIMITS), "too_long")
-    )
-    return parsed.select(
-        *DELIVERY, "line", "area_id", "area_name", "month_name",
-        month.try_cast("int").alias("month_num"), amount.try_cast("double").alias("budget_amount"), "currency",
-        reason.alias("reject_reason"),
-    )
+    return classify_lines(lines.filter(F.col("file_name") == BUDGET_FILE), contracts.BUDGET)
 
 
 def accepted(classified: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -258,13 +224,13 @@ def _too_long_sql(limits: Mapping[str, int]) -> str:
 
 _EXPENSE_REASON = f"""CASE WHEN bad_shape THEN 'field_count' WHEN expense_id IS NULL THEN 'missing_required'
   WHEN NOT regexp_full_match(expense_id, '-?[0-9]+') OR TRY_CAST(expense_id AS BIGINT) IS NULL THEN 'bad_type'
-  WHEN {_too_long_sql(EXPENSE_TEXT_LIMITS)} THEN 'too_long' END"""
+  WHEN {_too_long_sql(text_limits(contracts.EXPENSES))} THEN 'too_long' END"""
 _AREA_REASON = f"""CASE WHEN bad_shape THEN 'field_count' WHEN area_id IS NULL THEN 'missing_required'
-  WHEN {_too_long_sql(AREA_TEXT_LIMITS)} THEN 'too_long' END"""
+  WHEN {_too_long_sql(text_limits(contracts.AREAS))} THEN 'too_long' END"""
 _BUDGET_REASON = f"""CASE WHEN bad_shape THEN 'field_count' WHEN area_id IS NULL OR month_num IS NULL THEN 'missing_required'
   WHEN NOT regexp_full_match(month_num, '-?[0-9]{{1,2}}') THEN 'bad_type'
   WHEN budget_amount IS NOT NULL AND NOT regexp_full_match(budget_amount, '-?[0-9]+(\\.[0-9]+)?') THEN 'bad_type'
-  WHEN {_too_long_sql(BUDGET_TEXT_LIMITS)} THEN 'too_long' END"""
+  WHEN {_too_long_sql(text_limits(contracts.BUDGET))} THEN 'too_long' END"""
 
 _EXPENSE_LINES = _lines_sql("starts_with(file_name, 'expenses/')", EXPENSE_FIELDS)
 _AREA_LINES = _lines_sql("file_name = 'catalog/areas.csv'", AREA_FIELDS)

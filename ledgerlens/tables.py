@@ -10,6 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from ledgerlens.sources import contracts
+from ledgerlens.sources.contracts import text_limits
+
 
 def _strings(*names: str) -> list[T.StructField]:
     return [T.StructField(n, T.StringType()) for n in names]
@@ -48,20 +51,10 @@ SCHEMAS = {
     "extract_lines": EXTRACT_LINES,
 }
 
-# Declared text limits, in characters, of the expense table's columns.
-EXPENSE_TEXT_LIMITS = {
-    "date_text": 20, "area_id": 10, "area_label": 100, "cost_center": 30,
-    "expense_type": 80, "vendor": 150, "amount_text": 30, "approver": 100,
-}
-
-# Declared text limits of the area catalogue.
-AREA_TEXT_LIMITS = {
-    "area_id": 10, "area_name": 100, "manager": 150,
-    "main_cost_center": 20, "division": 200, "active": 5,
-}
-
-# Declared text limits of the budget table.
-BUDGET_TEXT_LIMITS = {"area_id": 10, "area_name": 100, "month_name": 20, "currency": 5}
+# Declared text limits, in characters, of each table's columns.
+EXPENSE_TEXT_LIMITS = text_limits(contracts.EXPENSES)
+AREA_TEXT_LIMITS = text_limits(contracts.AREAS)
+BUDGET_TEXT_LIMITS = text_limits(contracts.BUDGET)
 
 
 def table_path(root: str, name: str) -> str:
