@@ -62,8 +62,9 @@ def budget_by_quarter(spark: SparkSession, root: str) -> DataFrame:
     return V.budget_by_quarter(_budget(spark, root))
 
 
-def quarterly_variance(spark: SparkSession, root: str) -> DataFrame:
-    return _variance(spark, root)
+def quarterly_variance(spark: SparkSession, root: str, view: str = "quarterly_variance") -> DataFrame:
+    """The flagship report, published under ``view`` and read back through it."""
+    return S.publish_view(_variance(spark, root), view)
 
 
 def top_overruns(spark: SparkSession, root: str) -> DataFrame:
@@ -82,8 +83,9 @@ def spend_breakdown(spark: SparkSession, root: str) -> DataFrame:
     return V.spend_breakdown(_spend(spark, root), _areas(spark, root))
 
 
-def monthly_status(spark: SparkSession, root: str) -> DataFrame:
-    return V.monthly_status(_spend(spark, root), _budget(spark, root), _areas(spark, root))
+def monthly_status(spark: SparkSession, root: str, view: str = "monthly_status") -> DataFrame:
+    """Monthly status per area and type, published under ``view`` and read back through it."""
+    return S.publish_view(V.monthly_status(_spend(spark, root), _budget(spark, root), _areas(spark, root)), view)
 
 
 def monthly_status_by_area(spark: SparkSession, root: str) -> DataFrame:
