@@ -41,6 +41,28 @@ def dated(spend: DataFrame) -> DataFrame:
     return spend.filter(F.col("expense_date").isNotNull())
 
 
+def _date_part(part) -> Column:
+    """A calendar part of the expense date, 0 for an undated row (never NULL)."""
+    return F.coalesce(part(F.col("expense_date")), F.lit(0))
+
+
+def group_dated(spend: DataFrame, keys: Sequence, aggs: Sequence[Column], require: Sequence[str] = ()) -> DataFrame:
+    """Aggregate dated spend per ``keys`` without filtering rows first.
+
+    Undated rows fall into their own groups (date parts are 0 there) and are
+    dropped after aggregation by a condition on an aggregate, which the
+    optimizer cannot push below the aggregate; so the date text is parsed once
+    per row, and date-part keys are never NULL, so joins on them infer no
+    filter that would parse it again. Columns in ``require`` must have a
+    non-NULL value in a group for it to be kept.
+    """
+    checks = [F.count("expense_date").alias("_dated"), *[F.count(c).alias(f"_has_{c}") for c in require]]
+    kept = spend.groupBy(*keys).agg(*aggs, *checks).filter(F.col("_dated") > 0)
+    for c in require:
+        kept = kept.filter(F.col(f"_has_{c}") > 0)
+    return kept.drop("_dated", *[f"_has_{c}" for c in require])
+
+
 def actuals_by_quarter(spend: DataFrame, keys: Sequence[str] = ("area_id",), with_rows: bool = False) -> DataFrame:
     """Dated spend summed per ``keys`` and calendar quarter (any year).
 
@@ -50,11 +72,7 @@ def actuals_by_quarter(spend: DataFrame, keys: Sequence[str] = ("area_id",), wit
     aggs = [F.sum("amount").cast(ACTUAL).alias("actual")]
     if with_rows:
         aggs.append(F.count(F.lit(1)).alias("expense_rows"))
-    return (
-        dated(spend)
-        .groupBy(*keys, F.quarter("expense_date").alias("quarter"))
-        .agg(*aggs)
-    )
+    return group_dated(spend, [*keys, _date_part(F.quarter).alias("quarter")], aggs)
 
 
 def budget_by_quarter(budget: DataFrame, keys: Sequence[str] = ("area_id",)) -> DataFrame:
@@ -115,11 +133,10 @@ def areas_without_spend(areas: DataFrame, expenses: DataFrame) -> DataFrame:
 
 def spend_breakdown(spend: DataFrame, areas: DataFrame) -> DataFrame:
     """Dated spend per area name, quarter and expense type, with no budget."""
-    per_area = (
-        dated(spend)
-        .withColumn("expense_type", fill_null(F.col("expense_type"), UNCLASSIFIED_TYPE))
-        .groupBy("area_id", F.quarter("expense_date").alias("quarter"), "expense_type")
-        .agg(F.sum("amount").alias("actual"))
+    per_area = group_dated(
+        spend.withColumn("expense_type", fill_null(F.col("expense_type"), UNCLASSIFIED_TYPE)),
+        ["area_id", _date_part(F.quarter).alias("quarter"), "expense_type"],
+        [F.sum("amount").alias("actual")],
     )
     named = per_area.join(bounded_broadcast(areas.select("area_id", "area_name")), "area_id")
     return named.groupBy("area_name", "quarter", "expense_type").agg(F.sum("actual").cast(ACTUAL).alias("actual"))
@@ -132,11 +149,11 @@ def monthly_status(spend: DataFrame, budget: DataFrame, areas: DataFrame, by_typ
     budget, so that column must not be summed across types.
     """
     type_keys = ["expense_type"] if by_type else []
-    monthly = (
-        spend.filter(F.col("expense_date").isNotNull() & F.col("amount").isNotNull())
-        .withColumn("expense_type", fill_null(F.col("expense_type"), UNCLASSIFIED_TYPE))
-        .groupBy("area_id", F.month("expense_date").alias("month_num"), *type_keys)
-        .agg(F.sum("amount").alias("s"))
+    monthly = group_dated(
+        spend.withColumn("expense_type", fill_null(F.col("expense_type"), UNCLASSIFIED_TYPE)),
+        ["area_id", _date_part(F.month).alias("month_num"), *type_keys],
+        [F.sum("amount").alias("s")],
+        require=["amount"],
     )
     cells = budget.select(
         "area_id", "month_name", "month_num", to_cents(F.col("budget_amount")).alias("budget")
@@ -157,10 +174,11 @@ def monthly_status(spend: DataFrame, budget: DataFrame, areas: DataFrame, by_typ
 def spend_fact(spend: DataFrame) -> DataFrame:
     """Spend at area x date x expense type, with calendar attributes."""
     return (
-        dated(spend)
-        .withColumn("expense_type", fill_null(F.col("expense_type"), UNCLASSIFIED_TYPE))
-        .groupBy("area_id", "expense_date", "expense_type")
-        .agg(F.sum("amount").cast(ACTUAL).alias("spend"), F.count(F.lit(1)).alias("expense_rows"))
+        group_dated(
+            spend.withColumn("expense_type", fill_null(F.col("expense_type"), UNCLASSIFIED_TYPE)),
+            ["area_id", "expense_date", "expense_type"],
+            [F.sum("amount").cast(ACTUAL).alias("spend"), F.count(F.lit(1)).alias("expense_rows")],
+        )
         .select(
             "area_id", "expense_date", "expense_type",
             F.year("expense_date").alias("year"),
@@ -249,10 +267,8 @@ def ytd_variance_by_area(spend: DataFrame, budget: DataFrame, areas: DataFrame)
     """
     budgeted_areas = areas.select("area_id").distinct().join(budget.select("area_id").distinct(), "area_id")
     grid = budgeted_areas.select("area_id", F.explode(F.sequence(F.lit(1), F.lit(12))).alias("month_num"))
-    monthly_actual = (
-        dated(spend)
-        .groupBy("area_id", F.month("expense_date").alias("month_num"))
-        .agg(F.sum("amount").alias("m_actual"))
+    monthly_actual = group_dated(
+        spend, ["area_id", _date_part(F.month).alias("month_num")], [F.sum("amount").alias("m_actual")]
     )
     monthly_budget = budget.groupBy("area_id", "month_num").agg(
         F.sum(to_cents(F.col("budget_amount"))).alias("m_budget")
@@ -303,11 +319,10 @@ def top_k_per_group(
 
 def vendor_spend_ranking(spend: DataFrame, n: int = 10) -> DataFrame:
     """Per quarter, the ``n`` vendors with the largest dated spend."""
-    per_vendor = (
-        dated(spend)
-        .filter(F.col("vendor").isNotNull())
-        .groupBy(F.quarter("expense_date").alias("quarter"), "vendor")
-        .agg(F.sum("amount").cast(ACTUAL).alias("spend"), F.count(F.lit(1)).alias("expense_rows"))
+    per_vendor = group_dated(
+        spend.filter(F.col("vendor").isNotNull()),
+        [_date_part(F.quarter).alias("quarter"), "vendor"],
+        [F.sum("amount").cast(ACTUAL).alias("spend"), F.count(F.lit(1)).alias("expense_rows")],
     )
     ranked = top_k_per_group(
         per_vendor, ["quarter"], [F.col("spend").desc_nulls_last(), F.col("vendor").asc()], n, "vendor"
