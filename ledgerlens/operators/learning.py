@@ -12,8 +12,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.plans.joins import bounded_broadcast
-
 # Contexts used to suggest a type, from the most to the least specific; the
 # first one with enough labelled history decides.
 TYPE_CONTEXTS: tuple[tuple[str, tuple[str, ...]], ...] = (
@@ -109,11 +107,11 @@ def expense_type_suggestion(spend: DataFrame, min_support: int = MIN_SUPPORT) ->
 def _join_on(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Inner join on ``keys`` with NULL equal to NULL, keeping one copy of each key.
 
-    ``right`` holds one row per group; it is broadcast when provably small.
+    ``right`` holds one row per group. Checking its size up front would run
+    the group statistics twice, so the choice of a broadcast is left to AQE,
+    which measures the grouped side after it is computed.
     """
-    renamed = bounded_broadcast(
-        right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
-    )
+    renamed = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
     cond = [left[k].eqNullSafe(renamed[f"_r_{k}"]) for k in keys]
     return left.join(renamed, cond).drop(*[f"_r_{k}" for k in keys])
 
@@ -154,9 +152,7 @@ def amount_anomaly_flags(
     scored = rows.withColumn(
         "_log", F.when(F.col("amount") > 0, F.log10(F.col("amount").cast("double")))
     )
-    renamed = bounded_broadcast(
-        stats.select(*[F.col(k).alias(f"_r_{k}") for k in keys], "_median", "history", "_mad", "_mean_dev")
-    )
+    renamed = stats.select(*[F.col(k).alias(f"_r_{k}") for k in keys], "_median", "history", "_mad", "_mean_dev")
     cond = [scored[k].eqNullSafe(renamed[f"_r_{k}"]) for k in keys]
     joined = scored.join(renamed, cond, "left").withColumn("robust_z", (F.col("_log") - F.col("_median")) / scale)
     enough = F.coalesce(F.col("history"), F.lit(0)) >= min_history

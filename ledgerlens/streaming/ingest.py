@@ -36,6 +36,8 @@ from ledgerlens.sources.extracts import (
 from ledgerlens.tables import EXTRACT_LINES
 
 BATCH_PREFIX = "batch="
+# Claimed-file folders are folded into one table every this many micro-batches.
+COMPACT_EVERY = 50
 
 
 def delivery_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -54,12 +56,38 @@ def run_to_end(query) -> None:
         query.stop()
 
 
-def _earlier_batches(spark: SparkSession, folder: str, batch_id: int) -> list[str]:
-    names = [n for n in child_names(spark, folder) if n.startswith(BATCH_PREFIX)]
-    return [
-        f"{folder}/{n}" for n in names
-        if int(n[len(BATCH_PREFIX):]) < batch_id and is_complete(spark, f"{folder}/{n}")
-    ]
+def _batch_number(name: str) -> int:
+    return int(name.split("=", 1)[1])
+
+
+def _claimed_files(spark: SparkSession, target: str, batch_id: int) -> DataFrame | None:
+    """Files claimed by micro-batches before ``batch_id``.
+
+    Every ``COMPACT_EVERY`` batches the per-batch claim folders are folded into
+    one compacted folder, so a long-running stream reads one compacted table
+    plus at most ``COMPACT_EVERY`` small folders instead of one per batch ever
+    run. A compaction interrupted half-way lacks its ``_SUCCESS`` marker and is
+    redone.
+    """
+    compacted_root, claims_root = f"{target}/claims_compacted", f"{target}/files"
+    done = sorted(
+        _batch_number(n) for n in child_names(spark, compacted_root)
+        if n.startswith("upto=") and _batch_number(n) <= batch_id and is_complete(spark, f"{compacted_root}/{n}")
+    )
+    base = done[-1] if done else 0
+    recent = sorted(
+        _batch_number(n) for n in child_names(spark, claims_root)
+        if n.startswith(BATCH_PREFIX) and base <= _batch_number(n) < batch_id
+        and is_complete(spark, f"{claims_root}/{n}")
+    )
+    paths = ([f"{compacted_root}/upto={base}"] if done else []) + [f"{claims_root}/{BATCH_PREFIX}{b}" for b in recent]
+    if not paths:
+        return None
+    claims = spark.read.parquet(*paths).select("file_name")
+    if batch_id > base and batch_id % COMPACT_EVERY == 0:
+        claims.write.mode("overwrite").parquet(f"{compacted_root}/upto={batch_id}")
+        claims = spark.read.parquet(f"{compacted_root}/upto={batch_id}")
+    return claims
 
 
 def _ingest_batch(target: str):
@@ -67,9 +95,8 @@ def _ingest_batch(target: str):
         spark = batch.sparkSession
         expense = batch.filter(F.col("file_name").startswith(EXPENSE_PREFIX))
         first = expense.groupBy("file_name").agg(F.min("received_at").alias("received_at"))
-        seen = _earlier_batches(spark, f"{target}/files", batch_id)
-        if seen:
-            claimed = spark.read.parquet(*seen).select("file_name")
+        claimed = _claimed_files(spark, target, batch_id)
+        if claimed is not None:
             first = first.join(claimed, "file_name", "left_anti")
         name = f"{BATCH_PREFIX}{batch_id}"
         staging = f"{target}/staging/{name}"

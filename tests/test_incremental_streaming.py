@@ -81,7 +81,9 @@ def _land_deliveries(spark, root, landing):
     return len(times)
 
 
-def test_stream_ingest_survives_a_restart(spark, odd):
+def test_stream_ingest_survives_a_restart(spark, odd, monkeypatch):
+    # Fold the claimed-file folders every two batches so that compaction is exercised too.
+    monkeypatch.setattr(ST, "COMPACT_EVERY", 2)
     run = _scratch()
     landing = f"{run}/landing"
     count = _land_deliveries(spark, odd, landing)
