@@ -40,7 +40,7 @@ def rows_of(records) -> Counter:
 
 
 def assert_same(spark_df, sql: str, root: str, ordered: bool = False) -> int:
-    """The Spark rows equal the reference rows as multisets (or lists if ``ordered``)."""
+    """The Spark rows equal the DuckDB rows as multisets (or lists if ``ordered``)."""
     got = [tuple(r) for r in spark_df.collect()]
     con = duck(root)
     want = con.execute(sql).fetchall()

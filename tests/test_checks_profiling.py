@@ -51,7 +51,7 @@ CASES = [
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
-def test_matches_reference(spark, request, folder, name, sql):
+def test_matches_sql(spark, request, folder, name, sql):
     root = request.getfixturevalue(folder)
     assert_same(getattr(jobs, name)(spark, root), sql, root)
 

@@ -55,7 +55,7 @@ def test_control_total_gap_is_dropped_minus_repeated_spend(spark, sf001):
     assert gap == dropped - repeated
 
 
-def _reference_money(text):
+def _plain_money(text):
     """Plain-Python restatement of the money rule, for comparison."""
     if text is None:
         return None
@@ -74,4 +74,4 @@ def _reference_money(text):
 def test_money_rule_matches_plain_python(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r[0] for r in df.select(parse_money(F.col("t"))).collect()]
-    assert got == [_reference_money(t) for t in texts]
+    assert got == [_plain_money(t) for t in texts]
