@@ -1,4 +1,4 @@
-"""Checks, profiles and cleaners checked against their reference SQL."""
+"""Checks, profiles and cleaners checked against their DuckDB restatement."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Loading delivered CSV lines: the splitter on edge cases and the loads against reference SQL."""
+"""Loading delivered CSV lines: the splitter on edge cases and the loads against their DuckDB restatement."""
 
 from __future__ import annotations
 

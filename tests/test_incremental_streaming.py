@@ -1,6 +1,6 @@
 """Incremental loading, the resumable refresh and the streaming jobs.
 
-Each is checked against reference SQL for its final result, and against a
+Each is checked against their DuckDB restatement for its final result, and against a
 stop part-way through followed by a restart.
 """
 

@@ -1,4 +1,4 @@
-"""Variance reports checked against their reference SQL on the sample and odd tables."""
+"""Variance reports checked against their DuckDB restatement on the sample and odd tables."""
 
 from __future__ import annotations
 
