@@ -1,6 +1,6 @@
 """DuckDB SQL fragments that restate the column rules, for checking the Spark jobs.
 
-Each query module builds a reference SQL text from these fragments; tests run
+Each query module builds its DuckDB restatement from these fragments; tests run
 that text in DuckDB over the same Parquet tables and compare the results.
 """
 

@@ -105,7 +105,7 @@ def assign_expense_keys(raw: DataFrame, num_partitions: int | None = None) -> Da
     )
 
 
-# --- reference SQL (DuckDB) ---------------------------------------------------------------
+# --- the same results restated in DuckDB SQL, for tests --------------------------------
 
 _CC_FILLED = "CASE WHEN cost_center IS NULL OR regexp_full_match(cost_center, ' *') THEN '9999-Desconocido' ELSE cost_center END"
 _TYPE_FILLED = "coalesce(expense_type, 'Sin Clasificar')"

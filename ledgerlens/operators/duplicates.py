@@ -124,7 +124,7 @@ def duplicate_families(raw: DataFrame) -> DataFrame:
     return grouped.filter(F.col("raw_rows") >= 2).unionByName(alone)
 
 
-# --- reference SQL (DuckDB) ---------------------------------------------------------------
+# --- the same results restated in DuckDB SQL, for tests --------------------------------
 
 _ALL = ", ".join(ALL_COLUMNS)
 

@@ -74,7 +74,7 @@ def budget_revision_diff(budget: DataFrame, delivered: DataFrame) -> DataFrame:
     )
 
 
-# --- reference SQL (DuckDB) ---------------------------------------------------------------
+# --- the same results restated in DuckDB SQL, for tests --------------------------------
 
 _AREA_COLS = ", ".join(AREA_FIELDS)
 

@@ -330,7 +330,7 @@ def vendor_spend_ranking(spend: DataFrame, n: int = 10) -> DataFrame:
     return ranked.select("quarter", F.col("rank").cast("int").alias("rank"), "vendor", "spend", "expense_rows")
 
 
-# --- reference SQL (DuckDB) restating each report, used to check the jobs ----------------
+# --- the same results restated in DuckDB SQL, for tests --------------------------------
 
 _ACTUALS = (
     "actuals AS (SELECT area_id, CAST(quarter(expense_date) AS INT) AS quarter, "

@@ -47,6 +47,6 @@ def refresh_variance_report(
     return publish_view(report, view_name)
 
 
-# --- reference SQL (DuckDB) ---------------------------------------------------------------
+# --- the same results restated in DuckDB SQL, for tests --------------------------------
 
 REFRESH_VARIANCE_REPORT_SQL = V.report_sql(budget_table="filled", prelude=f"filled AS ({BACKFILL_BUDGET_SQL})")

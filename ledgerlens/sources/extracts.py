@@ -196,7 +196,7 @@ def delivery_counts(loaded: DataFrame, quarantine: DataFrame) -> DataFrame:
     )
 
 
-# --- reference SQL (DuckDB) ---------------------------------------------------------------
+# --- the same results restated in DuckDB SQL, for tests --------------------------------
 
 _RE2_FIELD = '(?:[ \\t]*"(?:[^"]|"")*"[ \\t]*|[^,"]*)'
 _UNQUOTE = (

@@ -94,7 +94,7 @@ def incremental_expense_load(lines: DataFrame, state: str, max_deliveries: int |
     return current_expenses(lines.sparkSession, state)
 
 
-# --- reference SQL (DuckDB) ---------------------------------------------------------------
+# --- the same results restated in DuckDB SQL, for tests --------------------------------
 
 INCREMENTAL_EXPENSE_LOAD_SQL = f"""SELECT l.* FROM ({LOAD_EXPENSE_EXTRACT_SQL}) l
 JOIN (SELECT file_name, max(received_at) AS received_at FROM extract_lines

@@ -100,7 +100,7 @@ def write_table(df: DataFrame, target: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(target)
 
 
-# --- reference SQL (DuckDB) ---------------------------------------------------------------
+# --- the same results restated in DuckDB SQL, for tests --------------------------------
 
 BACKFILL_BUDGET_SQL = """SELECT area_id, area_name, month_name, month_num, budget_amount, currency FROM budget
 UNION ALL

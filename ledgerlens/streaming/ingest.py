@@ -214,7 +214,7 @@ def late_delivery_report(ingested: DataFrame) -> DataFrame:
 
 
 
-# --- reference SQL (DuckDB) ---------------------------------------------------------------
+# --- the same results restated in DuckDB SQL, for tests --------------------------------
 
 
 def _first_delivery_rows(pick: str) -> str:
