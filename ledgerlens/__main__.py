@@ -1,6 +1,6 @@
 """Run one job from the command line.
 
-    spark-submit --py-files ledgerlens.zip -m ledgerlens quarterly_variance /data/finance --output /out/qv
+    spark-submit --py-files ledgerlens.zip ledgerlens/__main__.py quarterly_variance /data/finance --output /out/qv
     python -m ledgerlens quarterly_variance /data/finance --show 20
 
 The tables folder holds one ``<table>.parquet`` per table. With ``--output``
