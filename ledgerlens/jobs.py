@@ -134,6 +134,14 @@ def vendor_spend_ranking(spark: SparkSession, root: str) -> DataFrame:
     return V.vendor_spend_ranking(_spend(spark, root))
 
 
+def vendor_concentration(spark: SparkSession, root: str) -> DataFrame:
+    return V.vendor_concentration(_spend(spark, root))
+
+
+def budget_burn_rate(spark: SparkSession, root: str) -> DataFrame:
+    return V.budget_burn_rate(_spend(spark, root), _budget(spark, root), _areas(spark, root))
+
+
 # --- checks ------------------------------------------------------------------------------
 
 

@@ -330,6 +330,65 @@ def vendor_spend_ranking(spend: DataFrame, n: int = 10) -> DataFrame:
     return ranked.select("quarter", F.col("rank").cast("int").alias("rank"), "vendor", "spend", "expense_rows")
 
 
+def vendor_concentration(spend: DataFrame, top: int = 3) -> DataFrame:
+    """Per area and quarter: how much of the dated spend the ``top`` vendors hold.
+
+    Vendors are ranked by their spend (largest first, ties by name); the share
+    is their spend over the area-quarter total, in percent to 2 decimals, NULL
+    when the total is 0 or NULL. Rows without a vendor count in no vendor's
+    spend and not in the total.
+    """
+    per_vendor = group_dated(
+        spend.filter(F.col("vendor").isNotNull()),
+        ["area_id", _date_part(F.quarter).alias("quarter"), "vendor"],
+        [F.sum("amount").alias("spend")],
+    )
+    ranked = top_k_per_group(
+        per_vendor, ["area_id", "quarter"], [F.col("spend").desc_nulls_last(), F.col("vendor").asc()], top, "vendor"
+    )
+    leaders = ranked.groupBy("area_id", "quarter").agg(F.sum("spend").cast(ACTUAL).alias("top_spend"))
+    totals = per_vendor.groupBy("area_id", "quarter").agg(
+        F.count(F.lit(1)).alias("vendors"), F.sum("spend").cast(ACTUAL).alias("total_spend")
+    )
+    # Spend without an area id is its own group, so its key must match NULL to NULL.
+    same = [totals["area_id"].eqNullSafe(leaders["area_id"]), totals["quarter"] == leaders["quarter"]]
+    joined = totals.join(leaders, same).select(totals["area_id"], totals["quarter"], "vendors", "total_spend", "top_spend")
+    return joined.select(
+        "area_id", "quarter", "vendors", "total_spend", "top_spend",
+        percent_of(F.col("top_spend"), F.col("total_spend")).alias("top_share_pct"),
+    )
+
+
+def _ceil_ratio(num: Column, den: Column) -> Column:
+    """``ceil(num / den)`` for positive exact numbers with at most two decimals, exactly."""
+    big = "decimal(38,0)"
+    n = (num * 100).cast(big)
+    d = (den * 100).cast(big)
+    top = (n + d - F.lit(1).cast(big)).cast(big)
+    return ((top - top % d) / d).cast("int")
+
+
+def budget_burn_rate(spend: DataFrame, budget: DataFrame, areas: DataFrame) -> DataFrame:
+    """Per budgeted catalogue area and month end: share of the annual budget spent so far.
+
+    ``burn_pct`` is year-to-date spend over the whole year's budget, in percent
+    to 2 decimals (NULL for a zero or missing annual budget). At the spending
+    pace so far (year-to-date spend per elapsed month), ``exhaust_month`` is
+    the month in which the annual budget runs out, NULL when spend is not
+    positive or the budget lasts beyond month 12.
+    """
+    ytd = ytd_variance_by_area(spend, budget, areas).select("area_id", "month_num", "ytd_actual")
+    annual = budget.groupBy("area_id").agg(F.sum(to_cents(F.col("budget_amount"))).cast(ACTUAL).alias("annual_budget"))
+    joined = ytd.join(annual, "area_id")
+    months = _ceil_ratio(F.col("annual_budget") * F.col("month_num"), F.col("ytd_actual"))
+    exhaust = F.when((F.col("ytd_actual") > 0) & (F.col("annual_budget") >= 0), months)
+    return joined.select(
+        "area_id", "month_num", "ytd_actual", "annual_budget",
+        percent_of(F.col("ytd_actual"), F.col("annual_budget")).alias("burn_pct"),
+        F.when(exhaust <= 12, exhaust).alias("exhaust_month"),
+    )
+
+
 # --- the same results restated in DuckDB SQL, for tests --------------------------------
 
 _ACTUALS = (
@@ -481,3 +540,21 @@ v AS (SELECT CAST(quarter(expense_date) AS INT) AS quarter, vendor, CAST(sum(amo
       FROM spend WHERE expense_date IS NOT NULL AND vendor IS NOT NULL GROUP BY ALL),
 r AS (SELECT *, CAST(row_number() OVER (PARTITION BY quarter ORDER BY spend DESC NULLS LAST, vendor ASC) AS INT) AS rank FROM v)
 SELECT quarter, rank, vendor, spend, expense_rows FROM r WHERE rank <= 10"""
+
+VENDOR_CONCENTRATION_SQL = f"""WITH {SPEND_CTE},
+v AS (SELECT area_id, CAST(quarter(expense_date) AS INT) AS quarter, vendor, sum(amount) AS spend
+      FROM spend WHERE expense_date IS NOT NULL AND vendor IS NOT NULL GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY area_id, quarter ORDER BY spend DESC NULLS LAST, vendor) AS rk FROM v),
+t AS (SELECT area_id, quarter, CAST(count(*) AS BIGINT) AS vendors, CAST(sum(spend) AS DECIMAL(25,2)) AS total_spend,
+             CAST(sum(CASE WHEN rk <= 3 THEN spend END) AS DECIMAL(25,2)) AS top_spend FROM r GROUP BY ALL)
+SELECT area_id, quarter, vendors, total_spend, top_spend, {percent_sql('top_spend', 'total_spend')} AS top_share_pct FROM t"""
+
+BUDGET_BURN_RATE_SQL = f"""WITH y AS ({YTD_VARIANCE_BY_AREA_SQL}),
+a AS (SELECT area_id, CAST(sum({BUDGET_CENTS}) AS DECIMAL(25,2)) AS annual_budget FROM budget GROUP BY area_id),
+j AS (SELECT y.area_id, y.month_num, y.ytd_actual, a.annual_budget,
+             CASE WHEN y.ytd_actual > 0 AND a.annual_budget >= 0 THEN
+               CAST((CAST(a.annual_budget * y.month_num * 100 AS HUGEINT) + CAST(y.ytd_actual * 100 AS HUGEINT) - 1)
+                    // CAST(y.ytd_actual * 100 AS HUGEINT) AS INT) END AS m
+      FROM y JOIN a ON y.area_id = a.area_id)
+SELECT area_id, month_num, ytd_actual, annual_budget, {percent_sql('ytd_actual', 'annual_budget')} AS burn_pct,
+       CASE WHEN m <= 12 THEN m END AS exhaust_month FROM j"""

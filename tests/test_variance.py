@@ -28,6 +28,8 @@ CASES = [
     ("approval_backlog", V.APPROVAL_BACKLOG_SQL),
     ("vendor_spend_ranking", V.VENDOR_SPEND_RANKING_SQL),
     ("spend_fact", V.SPEND_FACT_SQL),
+    ("vendor_concentration", V.VENDOR_CONCENTRATION_SQL),
+    ("budget_burn_rate", V.BUDGET_BURN_RATE_SQL),
 ]
 
 
