@@ -84,6 +84,18 @@ def add_absent_rows(
     return base.unionByName(absent.select(*cols))
 
 
+def append_rows(df: DataFrame, rows: Sequence[tuple], key: Sequence[str] | None = None) -> DataFrame:
+    """``df`` plus literal ``rows`` in its column order; with ``key``, only rows whose key is absent.
+
+    With a key the append is idempotent: running it on its own output adds
+    nothing, so a rerun cannot insert the same budget cell twice.
+    """
+    extra = df.sparkSession.createDataFrame(list(rows), df.schema)
+    if key is None:
+        return df.unionByName(extra)
+    return add_absent_rows(df, extra.dropDuplicates(list(key)), key)
+
+
 def backfill_budget(budget: DataFrame, backfill: DataFrame) -> DataFrame:
     """Budget plus the latest request for each (area, month) cell it lacks."""
     return add_absent_rows(

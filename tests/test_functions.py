@@ -180,3 +180,24 @@ def test_clean_keys_put_null_dates_last(spark):
     clean = clean_expenses(spark.createDataFrame(rows, EXPENSES_RAW), num_partitions=3)
     got = [(r.expense_key, r.source_expense_id, r.date_text) for r in clean.orderBy("expense_key").collect()]
     assert got == [(1, 3, "2024-05-01"), (2, 7, "2024-01-01"), (3, 7, "n/a")]
+
+
+def test_append_rows_with_a_key_is_idempotent(spark):
+    from ledgerlens.sources.sinks import append_rows
+
+    budget = spark.createDataFrame([("A01", "x", "Enero", 1, 5.0, "MXN")], BUDGET)
+    cell = [("A04", "Compras", "Agosto", 8, 836594.11, "MXN")]
+    once = append_rows(budget, cell, key=["area_id", "month_num"])
+    twice = append_rows(once, cell, key=["area_id", "month_num"])
+    assert once.count() == 2 and twice.count() == 2
+    assert append_rows(budget, cell).count() == 2
+
+
+def test_lookup_filters_at_the_scan(spark, sf001):
+    from ledgerlens.operators.checks import lookup
+    from ledgerlens.tables import read_table
+
+    rows = lookup(read_table(spark, sf001, "budget"), area_id="A01", month_num=3)
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters" in plan and "EqualTo(area_id,A01)" in plan
+    assert all(r.area_id == "A01" and r.month_num == 3 for r in rows.collect())
