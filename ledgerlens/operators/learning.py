@@ -26,11 +26,14 @@ MIN_SUPPORT = 5
 # One-sided 99% z value for "this context's type is more common than overall".
 SIGNIFICANCE_Z = 2.33
 
-# Modified z-score cut-off and scale for robust outlier flags (Iglewicz and Hoaglin).
+# Robust z-score cut-off for outlier flags (Iglewicz and Hoaglin's 3.5), and the
+# ratios of the interquartile and 10-90% ranges to the standard deviation of
+# normal data, used to turn those ranges into a spread.
 ROBUST_Z_LIMIT = 3.5
-MAD_SCALE = 0.6745
+IQR_SCALE = 1.349
+DECILE_SCALE = 2.563
 MIN_HISTORY = 8
-# Median sketches per (area, type) group: rank error 1/1000 is ample for a
+# Quantile sketches per (area, type) group: rank error 1/1000 is ample for a
 # z-score cut-off and keeps each group's buffer small.
 SKETCH_ACCURACY = 1_000
 
@@ -104,18 +107,6 @@ def expense_type_suggestion(spend: DataFrame, min_support: int = MIN_SUPPORT) ->
     )
 
 
-def _join_on(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Inner join on ``keys`` with NULL equal to NULL, keeping one copy of each key.
-
-    ``right`` holds one row per group. Checking its size up front would run
-    the group statistics twice, so the choice of a broadcast is left to AQE,
-    which measures the grouped side after it is computed.
-    """
-    renamed = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
-    cond = [left[k].eqNullSafe(renamed[f"_r_{k}"]) for k in keys]
-    return left.join(renamed, cond).drop(*[f"_r_{k}" for k in keys])
-
-
 def amount_anomaly_flags(
     spend: DataFrame,
     keys: Sequence[str] = ("area_id", "expense_type"),
@@ -124,37 +115,36 @@ def amount_anomaly_flags(
 ) -> DataFrame:
     """Every parsed amount scored against its (area, type) history.
 
-    The score is the modified z-score of the log amount: 0.6745 times its
-    distance from the group median, over the median absolute deviation (NULL
-    keys form their own groups). A score beyond ``limit`` flags the row as
+    The score is a robust z-score of the log amount: its distance from the
+    group median over a robust spread, the interquartile range divided by
+    1.349 (the ratio for normal data), or the 10-90% range divided by 2.563
+    when the quartiles coincide. A score beyond ``limit`` flags the row as
     ``high`` or ``low``; amounts of zero or below are flagged ``non_positive``.
     Groups with fewer than ``min_history`` positive amounts are never flagged
-    high or low. Medians come from ``percentile_approx``, whose sketches merge
-    across partitions, so a group holding a third of all rows is summarised
-    without gathering it in one task.
+    high or low (NULL keys form their own groups).
+
+    The group statistics come from one pass of mergeable quantile sketches
+    (``percentile_approx``), so a group holding a third of all rows is
+    summarised without gathering it in one task; a second pass scores the rows
+    against the one-row-per-group statistics, whose broadcast AQE decides from
+    their measured size.
     """
-    rows = spend.filter(F.col("amount").isNotNull())
-    positive = rows.filter(F.col("amount") > 0).withColumn("_log", F.log10(F.col("amount").cast("double")))
-    centers = positive.groupBy(*keys).agg(
-        F.percentile_approx("_log", 0.5, SKETCH_ACCURACY).alias("_median"), F.count(F.lit(1)).alias("history")
+    rows = spend.filter(F.col("amount").isNotNull()).withColumn(
+        "_log", F.when(F.col("amount") > 0, F.log10(F.col("amount").cast("double")))
     )
-    spread = (
-        _join_on(positive, centers, keys)
-        .withColumn("_dev", F.abs(F.col("_log") - F.col("_median")))
-        .groupBy(*keys)
-        .agg(F.percentile_approx("_dev", 0.5, SKETCH_ACCURACY).alias("_mad"), F.avg("_dev").alias("_mean_dev"))
+    stats = rows.groupBy(*keys).agg(
+        F.percentile_approx("_log", [0.1, 0.25, 0.5, 0.75, 0.9], SKETCH_ACCURACY).alias("_q"),
+        F.count("_log").alias("history"),
     )
-    stats = _join_on(centers, spread, keys)
-    # With a zero median deviation fall back to the mean deviation, scaled to match.
-    scale = F.when(F.col("_mad") > 0, F.col("_mad") / MAD_SCALE).when(
-        F.col("_mean_dev") > 0, F.col("_mean_dev") * 1.2533
+    q = F.col("_q")
+    spread = F.when(q[3] > q[1], (q[3] - q[1]) / IQR_SCALE).when(q[4] > q[0], (q[4] - q[0]) / DECILE_SCALE)
+    renamed = stats.select(
+        *[F.col(k).alias(f"_r_{k}") for k in keys], q[2].alias("_median"), spread.alias("_spread"), "history"
     )
-    scored = rows.withColumn(
-        "_log", F.when(F.col("amount") > 0, F.log10(F.col("amount").cast("double")))
+    same_group = [rows[k].eqNullSafe(renamed[f"_r_{k}"]) for k in keys]
+    joined = rows.join(renamed, same_group, "left").withColumn(
+        "robust_z", (F.col("_log") - F.col("_median")) / F.col("_spread")
     )
-    renamed = stats.select(*[F.col(k).alias(f"_r_{k}") for k in keys], "_median", "history", "_mad", "_mean_dev")
-    cond = [scored[k].eqNullSafe(renamed[f"_r_{k}"]) for k in keys]
-    joined = scored.join(renamed, cond, "left").withColumn("robust_z", (F.col("_log") - F.col("_median")) / scale)
     enough = F.coalesce(F.col("history"), F.lit(0)) >= min_history
     z = F.col("robust_z")
     reason = (
