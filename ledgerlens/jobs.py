@@ -414,8 +414,13 @@ def spend_fact(spark: SparkSession, root: str) -> DataFrame:
 # --- incremental, end-to-end and streaming jobs ------------------------------------------
 
 
-def incremental_expense_load(spark: SparkSession, root: str, max_deliveries: int | None = 16) -> DataFrame:
-    """Apply every expense delivery in arrival order, a few per batch, and return the current table."""
+def incremental_expense_load(spark: SparkSession, root: str, max_deliveries: int | None = None) -> DataFrame:
+    """Apply every pending expense delivery and return the current table.
+
+    By default all pending deliveries go in one batch, one scan of the lines;
+    the latest delivery of each file wins either way. ``max_deliveries`` caps a
+    batch when a backlog should be applied in steps.
+    """
     state = new_run_dir(spark, "incremental_expense_load")
     return INC.incremental_expense_load(_lines(spark, root), state, max_deliveries)
 

@@ -88,7 +88,11 @@ def apply_next_batch(lines: DataFrame, state: str, max_deliveries: int | None =
 
 
 def incremental_expense_load(lines: DataFrame, state: str, max_deliveries: int | None = None) -> DataFrame:
-    """Apply every pending delivery, a batch at a time, and return the current table."""
+    """Apply every pending delivery, a batch at a time, and return the current table.
+
+    Each batch scans the line table once; without ``max_deliveries`` one batch
+    takes every pending delivery.
+    """
     while apply_next_batch(lines, state, max_deliveries):
         pass
     return current_expenses(lines.sparkSession, state)
