@@ -201,3 +201,10 @@ def test_lookup_filters_at_the_scan(spark, sf001):
     plan = rows._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters" in plan and "EqualTo(area_id,A01)" in plan
     assert all(r.area_id == "A01" and r.month_num == 3 for r in rows.collect())
+
+
+def test_exact_median_with_a_hot_value(spark):
+    # Made-up amounts where one value holds most rows, more than the window limit.
+    values = [Decimal("7.00")] * 300 + [Decimal(str(i)) for i in range(1, 40)]
+    df = spark.createDataFrame([(v,) for v in values], "v decimal(15,2)")
+    assert P.exact_median(df, "v", max_window_rows=5, accuracy=100) == 7.0
