@@ -70,11 +70,14 @@ def with_parsed_values(raw: DataFrame) -> DataFrame:
     return raw.transform(clean_amounts).transform(clean_dates)
 
 
-def clean_expenses(raw: DataFrame, num_partitions: int | None = None) -> DataFrame:
+def clean_expenses(raw: DataFrame, num_partitions: int | None = None, tiebreak: str | None = None) -> DataFrame:
     """The 12-column clean expense table, numbered 1..N by a new ``expense_key``.
 
     Keys follow the source id, then the clean date (NULL last), then the other
     output columns (NULL last); rows equal in all of them are interchangeable.
+    ``tiebreak`` names a column of ``raw`` that orders such equal rows
+    deterministically (a row's file and position, say), so that many copies of
+    one row can still spread over several ranges; it is not output.
     """
     cleaned = with_clean_values(raw).withColumnRenamed("expense_id", "source_expense_id")
     order = [
@@ -84,10 +87,17 @@ def clean_expenses(raw: DataFrame, num_partitions: int | None = None) -> DataFra
             "cost_center", "expense_type", "vendor", "amount_text", "approver",
         )
     ]
+    if tiebreak:
+        order.append(F.col(tiebreak).asc())
     keyed = assign_gapless_keys(cleaned, order, "expense_key", num_partitions)
     return keyed.select(*CLEAN_COLUMNS)
 
 
+def with_row_position(scan: DataFrame, name: str = "_row") -> DataFrame:
+    """A Parquet scan with each row's file and row index, stable across re-reads."""
+    return scan.select("*", F.struct(F.col("_metadata.file_path"), F.col("_metadata.row_index")).alias(name))
+
+
 def assign_expense_keys(raw: DataFrame, num_partitions: int | None = None) -> DataFrame:
     """Raw expenses numbered 1..N by id, clean date, then the raw text columns."""
     dated = clean_dates(raw).withColumnRenamed("expense_id", "source_expense_id")

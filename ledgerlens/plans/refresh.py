@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.operators import variance as V
-from ledgerlens.operators.cleaning import clean_expenses
+from ledgerlens.operators.cleaning import clean_expenses, with_row_position
 from ledgerlens.session import is_complete
 from ledgerlens.sources.sinks import BACKFILL_BUDGET_SQL, backfill_budget, publish_view
 
@@ -40,7 +40,7 @@ def refresh_variance_report(
     """Run or resume the refresh under ``state`` and return the published report."""
     spark = raw.sparkSession
     backup = _step(spark, f"{state}/expenses_raw_backup", lambda: raw)
-    clean = _step(spark, f"{state}/expenses", lambda: clean_expenses(backup))
+    clean = _step(spark, f"{state}/expenses", lambda: clean_expenses(with_row_position(backup), tiebreak="_row"))
     budget_in = _step(spark, f"{state}/budget_before", lambda: budget)
     filled = _step(spark, f"{state}/budget", lambda: backfill_budget(budget_in, backfill))
     report = V.quarterly_variance(V.actuals_by_quarter(clean), V.budget_by_quarter(filled), areas)
