@@ -5,10 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.decontamination import benchmark_matches
 from ledgerlens.llm.mixing import mix_sources, word_count
 from ledgerlens.llm.credentials import BASE_RULES, find_secrets
 from ledgerlens.llm.sharding import shuffle_into_shards
 from ledgerlens.llm.simhash import near_duplicates
+from ledgerlens.llm.topk import exact_top_k
+from ledgerlens.llm.toxicity import fit_toxicity, score_toxicity
+from ledgerlens.llm.warc import new_archive_folder, read_archives, write_archives
 
 SHARDS = 8
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -68,3 +72,69 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Group documents whose fingerprints over four-word shingles differ in four bits or fewer."""
     found = near_duplicates(read(spark, folder, "documents"), shingle=4, distance=4)
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten vectors with the largest inner product for every hundredth vector, in steps of 1/1024."""
+    finite = F.forall(
+        "embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != F.lit(float("inf")))
+    )
+    vectors = (
+        read(spark, folder, "embeddings")
+        .where(finite)
+        .select(
+            F.col("vec_id").alias("id"),
+            F.transform("embedding", lambda x: F.floor(x.cast("double") * 1024)).alias("vector"),
+        )
+    )
+    found = exact_top_k(vectors, vectors.where("id % 100 = 0"), k=10)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document repeat ten or more words of a benchmark item, and which items."""
+    found = benchmark_matches(
+        read(spark, folder, "documents").select("doc_id", "text"), read(spark, folder, "benchmark"), window=10
+    )
+    items = F.array_sort(F.array_distinct(F.col("overlap.matches.item")))
+    return found.select(
+        "doc_id",
+        F.col("overlap.words").alias("n_words"),
+        F.col("overlap.n_hit").alias("n_hit"),
+        F.size(items).cast("long").alias("n_items"),
+        F.sha2(F.array_join(items, ","), 256).alias("items_sha256"),
+        (F.col("overlap.n_hit") > 0).alias("contaminated"),
+    )
+
+
+TOXIC_FROM = 0.3
+
+
+def held_out() -> Column:
+    """Documents whose labels are kept for testing: a quarter, by a checksum of their id."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Score all documents for toxicity with a model that never saw the labels of the held-out quarter."""
+    documents = read(spark, folder, "documents").select("doc_id", "text")
+    model = fit_toxicity(documents, read(spark, folder, "labels").where(~held_out()))
+    return score_toxicity(documents, model, TOXIC_FROM).select(
+        "doc_id",
+        held_out().alias("held_out"),
+        F.col("toxicity.score").alias("score"),
+        (F.col("toxicity.score") >= TOXIC_FROM).cast("int").alias("predicted"),
+    )
+
+
+def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to WARC bundles, repeated payloads as revisits, and report what the archives say on reading."""
+    archives = new_archive_folder(spark)
+    index = write_archives(read(spark, folder, "pages"), archives, date="2024-01-01T00:00:00Z")
+    return read_archives(index, archives, payloads=False).select(
+        F.col("id").cast("long").alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        F.col("type").alias("record_type"),
+        F.col("refers_to").cast("long").alias("refers_to"),
+    )
