@@ -160,7 +160,7 @@ class BundleWriter:
         rows = self.rows
         if rows:
             self._close_frame()
-            with self.files.open_output_stream(f"{self.folder}/{self.name}") as out:
+            with self.files.open_output_stream(f"{self.folder}/{self.name}", compression=None) as out:
                 out.write(bytes(self.data) + seek_table(self.sizes))
         self._open()
         return rows
