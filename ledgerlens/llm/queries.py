@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.decontamination import benchmark_matches
+from ledgerlens.llm.main_text import extract_main_text
 from ledgerlens.llm.mixing import mix_sources, word_count
 from ledgerlens.llm.credentials import BASE_RULES, find_secrets
 from ledgerlens.llm.sharding import shuffle_into_shards
@@ -138,3 +139,10 @@ def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
         F.col("type").alias("record_type"),
         F.col("refers_to").cast("long").alias("refers_to"),
     )
+
+
+def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The article text of every web page."""
+    return extract_main_text(read(spark, folder, "pages")).select(
+        "page_id", "url", F.col("main_text").alias("text"), F.length("main_text").cast("long").alias("n_chars")
+    )
