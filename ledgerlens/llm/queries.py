@@ -9,6 +9,7 @@ from ledgerlens.llm.decontamination import benchmark_matches
 from ledgerlens.llm.main_text import extract_main_text
 from ledgerlens.llm.mixing import mix_sources, word_count
 from ledgerlens.llm.credentials import BASE_RULES, find_secrets
+from ledgerlens.llm.personal_data import KINDS, find_personal_data
 from ledgerlens.llm.sharding import shuffle_into_shards
 from ledgerlens.llm.simhash import near_duplicates
 from ledgerlens.llm.topk import exact_top_k
@@ -146,3 +147,16 @@ def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
     return extract_main_text(read(spark, folder, "pages")).select(
         "page_id", "url", F.col("main_text").alias("text"), F.length("main_text").cast("long").alias("n_chars")
     )
+
+
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Count and locate e-mail and IP addresses, card and phone numbers in all documents."""
+    found = find_personal_data(read(spark, folder, "documents").select("doc_id", "text")).withColumn(
+        "base", F.filter("personal", lambda span: span["exact"])
+    )
+    return found.select(
+        "doc_id",
+        *[span_count("base", kind) for kind in KINDS],
+        F.sha2(span_list("base"), 256).alias("base_sha256"),
+        span_list("personal").alias("spans"),
+    )
