@@ -3,8 +3,8 @@
 A page's blocks of text lie at the end of paths from the root to a leaf, such as
 ``html/body/article/p``. Articles put much punctuated text on few paths, menus and notices
 little text on many. For every path the text length and the punctuation of its blocks are
-added up and divided by the number of blocks. Both ratios are smoothed over paths with
-the same parent, so that a headline shares in the paragraphs beside it, then multiplied, and
+added up and divided by the number of blocks. Both ratios are smoothed with those of the element
+around the path, so that a headline shares in the paragraphs beside it, then multiplied, and
 blocks on paths above a share of the best value are kept.
 """
 
@@ -47,6 +47,8 @@ SPACE = re.compile(r"\s+")
 
 # Share of the best path's value from which a path counts as content.
 CONTENT_SHARE = 0.1
+# Elements around a path count from this depth on: above it html and body hold the whole page.
+PAGE_DEPTH = 3
 
 
 class Block(NamedTuple):
@@ -131,19 +133,23 @@ def text_blocks(html: str) -> list[Block]:
 
 
 def path_values(blocks: list[Block]) -> dict[tuple[str, ...], float]:
-    """For every path the product of its smoothed text and punctuation ratios."""
-    sums: dict[tuple[str, ...], np.ndarray] = defaultdict(lambda: np.zeros(3))
+    """For every path the product of its smoothed text and punctuation ratios, less what is linked.
+
+    A path is smoothed with the richest element around it, the page itself aside.
+    """
+    sums: dict[tuple[str, ...], np.ndarray] = defaultdict(lambda: np.zeros(4))
     for block in blocks:
         free = max(0, len(block.text) - block.linked)
-        sums[block.path] += (free, len(PUNCTUATION.findall(block.text)) * free / len(block.text), 1)
-    around: dict[tuple[str, ...], np.ndarray] = defaultdict(lambda: np.zeros(3))
+        sums[block.path] += (len(block.text), len(PUNCTUATION.findall(block.text)), 1, free)
+    around: dict[tuple[str, ...], np.ndarray] = defaultdict(lambda: np.zeros(4))
     for path, own in sums.items():
-        around[path[:-1]] += own
+        for depth in range(min(PAGE_DEPTH, len(path) - 1), len(path)):
+            around[path[:depth]] += own
     values = {}
     for path, own in sums.items():
-        near = around[path[:-1]]
+        near = max((around[path[:depth]] for depth in range(min(PAGE_DEPTH, len(path) - 1), len(path))), key=lambda x: x[0] / x[2])
         ratios = (own[:2] / own[2] + near[:2] / near[2]) / 2
-        values[path] = float(ratios[0] * (1 + ratios[1]))
+        values[path] = float(ratios[0] * (1 + ratios[1]) * own[3] / own[0])
     return values
 
 
@@ -152,7 +158,7 @@ def extract(html: str | None) -> str:
     blocks = text_blocks(html or "")
     if not blocks:
         return ""
-    inside = [block for block in blocks if {"article", "main"} & {name.split(".")[0] for name in block.path}]
+    inside = [block._replace(linked=0) for block in blocks if {"article", "main"} & {name.split(".")[0] for name in block.path}]
     blocks = inside or blocks
     values = path_values(blocks)
     least = CONTENT_SHARE * max(values.values())
