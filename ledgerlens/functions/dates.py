@@ -25,12 +25,12 @@ ENGLISH_MONTHS = {
 }
 
 # Anchored shapes of the accepted formats; year 0000 is not a calendar year.
-ISO_DATE = r"^(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
-DAY_MONTH_YEAR = r"^[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4}$"
-DAY_MONTHNAME_YEAR = r"^[0-9]{1,2}/(" + "|".join(SPANISH_MONTHS) + r")/(?!0000)[0-9]{4}$"
+ISO_DATE = r"^(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
+DAY_MONTH_YEAR = r"^[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4}\z"
+DAY_MONTHNAME_YEAR = r"^[0-9]{1,2}/(" + "|".join(SPANISH_MONTHS) + r")/(?!0000)[0-9]{4}\z"
 
-SHORT_DAY_MONTHNAME_YEAR = r"^([0-9]{1,2})-([A-Za-z]{3})-([0-9]{2})$"
-SHORT_DAY_MONTH_YEAR = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{2})$"
+SHORT_DAY_MONTHNAME_YEAR = r"^([0-9]{1,2})-([A-Za-z]{3})-([0-9]{2})\z"
+SHORT_DAY_MONTH_YEAR = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{2})\z"
 
 # Two-digit years fall in this window: 69-99 are 1969-1999, 00-68 are 2000-2068.
 PIVOT_YEAR = 69

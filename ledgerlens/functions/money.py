@@ -13,7 +13,7 @@ MONEY = "decimal(15,2)"
 
 # A plain decimal number: optional minus, digits, optional point and digits,
 # at least one digit somewhere.
-PLAIN_NUMBER = r"^-?([0-9]+\.?[0-9]*|\.[0-9]+)$"
+PLAIN_NUMBER = r"^-?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
 
 
 def parse_money(text: Column) -> Column:

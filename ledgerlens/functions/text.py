@@ -17,7 +17,7 @@ PENDING_SENTINELS = ("Pending",)
 
 def is_null_or_spaces(value: Column) -> Column:
     """NULL, empty, or made only of space characters (a tab is not a space)."""
-    return value.isNull() | value.rlike("^ *$")
+    return value.isNull() | value.rlike(r"^ *\z")
 
 
 def is_null_or_sentinel(value: Column, sentinels: Sequence[str] = PENDING_SENTINELS) -> Column:

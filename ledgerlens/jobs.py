@@ -138,6 +138,13 @@ def vendor_concentration(spark: SparkSession, root: str) -> DataFrame:
     return V.vendor_concentration(_spend(spark, root))
 
 
+def cost_center_variance(spark: SparkSession, root: str) -> DataFrame:
+    """Which sub-centre drives a cost centre's overrun, by quarter."""
+    return V.cost_center_variance(
+        C.fill_cost_center(_spend(spark, root)), V.budget_by_quarter(_budget(spark, root)), _areas(spark, root)
+    )
+
+
 def budget_burn_rate(spark: SparkSession, root: str) -> DataFrame:
     return V.budget_burn_rate(_spend(spark, root), _budget(spark, root), _areas(spark, root))
 
@@ -263,7 +270,7 @@ def standardize_approver(spark: SparkSession, root: str) -> DataFrame:
 
 
 def assign_expense_keys(spark: SparkSession, root: str) -> DataFrame:
-    return C.assign_expense_keys(_expenses(spark, root))
+    return C.assign_expense_keys(C.with_row_position(_expenses(spark, root)), tiebreak="_row")
 
 
 def rebuild_clean_expenses(raw: DataFrame, run_dir: str) -> DataFrame:
@@ -284,27 +291,33 @@ def clean_expenses(spark: SparkSession, root: str) -> DataFrame:
     return rebuild_clean_expenses(_expenses(spark, root), new_run_dir(spark, "clean_expenses"))
 
 
-def snapshot_expenses(spark: SparkSession, root: str) -> DataFrame:
-    return S.snapshot(_expenses(spark, root), f"{new_run_dir(spark, 'snapshot_expenses')}/expenses_raw_backup")
+def _clean(spark: SparkSession, root: str) -> DataFrame:
+    """The clean table; each row's place in its file spreads copies of one row over the key ranges."""
+    return C.clean_expenses(C.with_row_position(_expenses(spark, root)), tiebreak="_row")
+
+
+def snapshot_expenses(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Back up the raw expenses to ``target`` (default: a new folder); an existing target is refused, not touched."""
+    return S.snapshot(
+        _expenses(spark, root), target or f"{new_run_dir(spark, 'snapshot_expenses')}/expenses_raw_backup"
+    )
 
 
 def replace_expense_table(spark: SparkSession, root: str, table: str = "expenses") -> DataFrame:
-    """Publish the raw table under ``table``, then replace it by its cleaned version.
+    """Make ``table`` name the cleaned expenses.
 
-    The clean rows are computed from the table as the catalog currently
-    resolves it; the catalog is switched only after the new version is written.
+    The catalog is switched once, after the clean version is written in full, so
+    readers see the version before it or the clean one.
     """
-    run = new_run_dir(spark, "replace_expense_table")
-    current = S.replace_table(_expenses(spark, root), table, run)
-    return S.replace_table(C.clean_expenses(current), table, run)
+    return S.replace_table(_clean(spark, root), table, new_run_dir(spark, "replace_expense_table"))
 
 
 def expense_key_uniqueness(spark: SparkSession, root: str) -> DataFrame:
-    return K.key_uniqueness(C.clean_expenses(_expenses(spark, root)), "expense_key")
+    return K.key_uniqueness(_clean(spark, root), "expense_key")
 
 
 def clean_profile(spark: SparkSession, root: str) -> DataFrame:
-    return P.clean_profile(C.clean_expenses(_expenses(spark, root)))
+    return P.clean_profile(_clean(spark, root))
 
 
 # --- budget backfill, views and previews -------------------------------------------------
@@ -316,7 +329,8 @@ def backfill_budget(spark: SparkSession, root: str) -> DataFrame:
 
 
 def publish_variance_view(spark: SparkSession, root: str, name: str = "quarterly_variance") -> DataFrame:
-    return S.publish_view(_variance(spark, root), name)
+    """Write the quarterly variance and publish it under ``name`` in the catalog, where other sessions read it too."""
+    return S.replace_table(_variance(spark, root), name, new_run_dir(spark, "publish_variance_view"))
 
 
 def preview_monthly_status(spark: SparkSession, root: str) -> DataFrame:
@@ -415,21 +429,25 @@ def spend_fact(spark: SparkSession, root: str) -> DataFrame:
 # --- incremental, end-to-end and streaming jobs ------------------------------------------
 
 
-def incremental_expense_load(spark: SparkSession, root: str, max_deliveries: int | None = None) -> DataFrame:
+def incremental_expense_load(
+    spark: SparkSession, root: str, max_deliveries: int | None = None, state: str | None = None
+) -> DataFrame:
     """Apply every pending expense delivery and return the current table.
 
     By default all pending deliveries go in one batch, one scan of the lines;
     the latest delivery of each file wins either way. ``max_deliveries`` caps a
-    batch when a backlog should be applied in steps.
+    batch when a backlog should be applied in steps. Calls with the same
+    ``state`` folder go on where the last one stopped; the default is a new one.
     """
-    state = new_run_dir(spark, "incremental_expense_load")
+    state = state or new_run_dir(spark, "incremental_expense_load")
     return INC.incremental_expense_load(_lines(spark, root), state, max_deliveries)
 
 
-def refresh_variance_report(spark: SparkSession, root: str) -> DataFrame:
+def refresh_variance_report(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """Refresh the published report; a call with the ``state`` folder of a stopped one skips its finished steps."""
     return R.refresh_variance_report(
         _expenses(spark, root), _budget(spark, root), read_table(spark, root, "budget_backfill"),
-        _areas(spark, root), new_run_dir(spark, "refresh_variance_report"),
+        _areas(spark, root), state or new_run_dir(spark, "refresh_variance_report"),
     )
 
 
@@ -437,24 +455,27 @@ def _delivery_stream(spark: SparkSession, root: str) -> DataFrame:
     return ST.delivery_stream(spark, single_file_glob(table_path(root, "extract_lines")))
 
 
-def _ingest(spark: SparkSession, root: str) -> DataFrame:
-    run = new_run_dir(spark, "stream_expense_ingest")
+def _ingest(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    run = state or new_run_dir(spark, "stream_expense_ingest")
     ST.run_to_end(ST.stream_expense_ingest(_delivery_stream(spark, root), f"{run}/expenses", f"{run}/checkpoint"))
     return ST.ingested_expenses(spark, f"{run}/expenses")
 
 
-def stream_expense_ingest(spark: SparkSession, root: str) -> DataFrame:
-    return _ingest(spark, root)
+def stream_expense_ingest(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """Ingest new deliveries; the stream goes on from the checkpoint in ``state`` (default: a new folder)."""
+    return _ingest(spark, root, state)
 
 
-def stream_quarterly_actuals(spark: SparkSession, root: str) -> DataFrame:
-    run = new_run_dir(spark, "stream_quarterly_actuals")
+def stream_quarterly_actuals(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """Spend per area and quarter from the deliveries so far; goes on from the checkpoint in ``state``."""
+    run = state or new_run_dir(spark, "stream_quarterly_actuals")
     ST.run_to_end(ST.stream_quarterly_actuals(_delivery_stream(spark, root), f"{run}/actuals", f"{run}/checkpoint"))
     return ST.latest_result(spark, f"{run}/actuals")
 
 
-def stream_variance_refresh(spark: SparkSession, root: str) -> DataFrame:
-    run = new_run_dir(spark, "stream_variance_refresh")
+def stream_variance_refresh(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """The variance report from the deliveries so far; goes on from the checkpoint in ``state``."""
+    run = state or new_run_dir(spark, "stream_variance_refresh")
     ST.run_to_end(ST.stream_variance_refresh(
         _delivery_stream(spark, root), _budget(spark, root), _areas(spark, root), f"{run}/report", f"{run}/checkpoint"
     ))
@@ -469,8 +490,16 @@ def late_delivery_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def catalog_revision_diff(spark: SparkSession, root: str) -> DataFrame:
-    return RV.catalog_revision_diff(_areas(spark, root), X.load_area_extract(_lines(spark, root)))
+    """What the latest delivered catalogue would change; nothing if none was delivered."""
+    areas, latest = _areas(spark, root), RV.latest_delivery(_lines(spark, root), X.AREA_FILE)
+    if latest is None:
+        return RV.catalog_revision_diff(areas, areas).limit(0)
+    return RV.catalog_revision_diff(areas, X.load_area_extract(latest))
 
 
 def budget_revision_diff(spark: SparkSession, root: str) -> DataFrame:
-    return RV.budget_revision_diff(_budget(spark, root), X.load_budget_extract(_lines(spark, root)))
+    """What the latest delivered budget would change; nothing if none was delivered."""
+    budget, latest = _budget(spark, root), RV.latest_delivery(_lines(spark, root), X.BUDGET_FILE)
+    if latest is None:
+        return RV.budget_revision_diff(budget, budget).limit(0)
+    return RV.budget_revision_diff(budget, X.load_budget_extract(latest))

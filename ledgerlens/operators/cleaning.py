@@ -98,14 +98,17 @@ def with_row_position(scan: DataFrame, name: str = "_row") -> DataFrame:
     return scan.select("*", F.struct(F.col("_metadata.file_path"), F.col("_metadata.row_index")).alias(name))
 
 
-def assign_expense_keys(raw: DataFrame, num_partitions: int | None = None) -> DataFrame:
-    """Raw expenses numbered 1..N by id, clean date, then the raw text columns."""
+def assign_expense_keys(raw: DataFrame, num_partitions: int | None = None, tiebreak: str | None = None) -> DataFrame:
+    """Raw expenses numbered 1..N by id, clean date, then the raw text columns.
+
+    ``tiebreak`` names a column that tells copies of one row apart, so that they spread over key ranges.
+    """
     dated = clean_dates(raw).withColumnRenamed("expense_id", "source_expense_id")
     order = [
         F.col(c).asc_nulls_last()
         for c in (
             "source_expense_id", "expense_date", "date_text", "area_id", "area_label",
-            "cost_center", "expense_type", "vendor", "amount_text", "approver",
+            "cost_center", "expense_type", "vendor", "amount_text", "approver", *([tiebreak] if tiebreak else []),
         )
     ]
     keyed = assign_gapless_keys(dated, order, "expense_key", num_partitions)

@@ -11,6 +11,8 @@ executor costs one round.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,10 +22,6 @@ from ledgerlens.session import materialize, new_run_dir, remove_folder
 from ledgerlens.tables import EXPENSE_TEXT_COLUMNS
 
 ALL_COLUMNS = ("expense_id", *EXPENSE_TEXT_COLUMNS)
-# Rounds are cheap and converge in about log2 of the longest chain; this bound
-# only stops a run that would otherwise never end, and it raises instead of
-# returning partial families.
-MAX_ROUNDS = 64
 
 
 def duplicate_spend_exposure(raw: DataFrame) -> DataFrame:
@@ -59,14 +57,15 @@ def _nodes(raw: DataFrame) -> DataFrame:
 def connected_labels(nodes: DataFrame) -> DataFrame:
     """(node, label): the smallest node id reachable through shared id or content group.
 
-    Each round is written to the shared folder; the round before it is then
-    removed, so only two rounds are ever kept.
+    Labels only ever get smaller, so the rounds end by themselves, after about
+    the logarithm of the longest chain. Each round is written to the shared
+    folder; the round before it is then removed, so only two rounds are ever kept.
     """
     spark = nodes.sparkSession
     run = new_run_dir(spark, "connected_labels")
     labels = materialize(nodes.select("node", "expense_id", "cgroup", F.col("node").alias("label")), f"{run}/0")
     previous = f"{run}/0"
-    for round_no in range(1, MAX_ROUNDS + 1):
+    for round_no in count(1):
         by_id = labels.groupBy("expense_id").agg(F.min("label").alias("_a"))
         by_content = labels.groupBy("cgroup").agg(F.min("label").alias("_b"))
         spread = (
@@ -89,7 +88,6 @@ def connected_labels(nodes: DataFrame) -> DataFrame:
         labels = moved.select("node", "expense_id", "cgroup", F.col("new_label").alias("label"))
         if changed == 0:
             return labels.select("node", "label")
-    raise RuntimeError(f"duplicate families did not converge in {MAX_ROUNDS} rounds")
 
 
 def duplicate_families(raw: DataFrame) -> DataFrame:

@@ -22,20 +22,23 @@ from ledgerlens.sources.extracts import (
 ACTUAL = "decimal(25,2)"
 
 
-def latest_delivery(loaded: DataFrame) -> DataFrame:
-    """Rows of the most recent delivery in a loaded extract."""
-    newest = loaded.agg(F.max("received_at").alias("received_at"))
-    return loaded.join(newest, "received_at", "left_semi")
+def latest_delivery(lines: DataFrame, file_name: str) -> DataFrame | None:
+    """Lines of the most recent delivery of a file, None if it never came.
+
+    It is chosen among all lines, so a delivery whose lines are all rejected still counts as the latest.
+    """
+    own = lines.filter(F.col("file_name") == file_name)
+    newest = own.agg(F.max("received_at")).first()[0]
+    return None if newest is None else own.filter(F.col("received_at") == F.lit(newest))
 
 
 def catalog_revision_diff(areas: DataFrame, delivered: DataFrame) -> DataFrame:
     """Catalogue rows present on one side only, compared on all six columns.
 
-    ``delivered`` is the loaded catalogue file; only its latest delivery is
-    compared. ``side`` says whether a row exists only in the current table or
+    ``delivered`` is the latest delivery of the catalogue file, loaded. ``side`` says whether a row exists only in the current table or
     only in the delivery; a manager change shows as one row on each side.
     """
-    revised = latest_delivery(delivered).select(*AREA_FIELDS).distinct()
+    revised = delivered.select(*AREA_FIELDS).distinct()
     current = areas.select(*AREA_FIELDS).distinct()
     return (
         current.exceptAll(revised).withColumn("side", F.lit("table_only"))
@@ -57,7 +60,7 @@ def budget_revision_diff(budget: DataFrame, delivered: DataFrame) -> DataFrame:
         )
 
     table = totals(budget, "table_budget")
-    revised = totals(latest_delivery(delivered), "delivered_budget")
+    revised = totals(delivered, "delivered_budget")
     both = table.join(revised, ["area_id", "month_num"], "full")
     status = (
         F.when(F.col("_delivered_budget").isNull(), "table_only")

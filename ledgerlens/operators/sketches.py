@@ -8,14 +8,10 @@ bounded summaries of the others.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from ledgerlens.session import materialize
 
 QUANTILE_PROBABILITIES = (0.25, 0.5, 0.75, 0.9, 0.99)
 
@@ -45,44 +41,19 @@ def approx_quantiles(
     )
 
 
-def _misra_gries(col: str, counters: int):
-    """Per-partition frequent-item summary: exact counts reduced to ``counters`` entries.
-
-    Subtracting the (counters + 1)-th largest count from every count and keeping
-    the positive rest undercounts each value by at most n_p / (counters + 1).
-    One extra row with a NULL value carries the partition's non-NULL total.
-    """
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = pd.Series(dtype="int64")
-        for batch in batches:
-            counts = counts.add(batch[col].value_counts(dropna=True), fill_value=0)
-        total = int(counts.sum())
-        if len(counts) > counters:
-            cut = counts.nlargest(counters + 1).iloc[-1]
-            counts = counts[counts > cut] - cut
-        out = pd.DataFrame({col: counts.index.astype(object), "estimate": counts.to_numpy(dtype="int64")})
-        out = pd.concat([out, pd.DataFrame({col: [None], "estimate": [total]})], ignore_index=True)
-        yield out
-
-    return summarize
-
-
 def approx_top_values(df: DataFrame, col: str, support: float = 0.01, error: float = 0.001) -> DataFrame:
     """Values holding at least ``support`` of the non-NULL rows, with estimated counts.
 
     Every value with at least ``support * n`` rows is returned and none with
-    fewer than ``(support - error) * n``; each estimate undercounts by less than
-    ``error * n``. Partitions send at most ``ceil(1 / error)`` counters each, so
-    the merge never sees all distinct values.
+    fewer than ``(support - error) * n``. Partitions send fixed-size summaries,
+    so the merge never sees all distinct values.
     """
-    counters = math.ceil(1.0 / error)
-    schema = T.StructType([T.StructField(col, T.StringType()), T.StructField("estimate", T.LongType())])
-    summaries = df.select(col).mapInPandas(_misra_gries(col, counters), schema)
-    merged = materialize(summaries.groupBy(col).agg(F.sum("estimate").alias("estimate")))
-    # The NULL key carries n, the number of non-NULL rows.
-    total = merged.filter(F.col(col).isNull()).first()
-    n = int(total["estimate"]) if total is not None else 0
-    return merged.filter(F.col(col).isNotNull() & (F.col("estimate") >= F.lit((support - error) * n))).select(
-        col, F.col("estimate").cast("double").alias("estimated_rows")
+    most, tracked = math.ceil(1 / (support - error)) + 1, math.ceil(10 / error)
+    summary = df.where(F.col(col).isNotNull()).agg(
+        F.expr(f"approx_top_k(`{col}`, {most}, {tracked})").alias("top"), F.count(F.lit(1)).alias("n")
+    )
+    return (
+        summary.select(F.inline("top"), "n")
+        .where(F.col("count") >= F.lit(support - error / 2) * F.col("n"))
+        .select(F.col("item").alias(col), F.col("count").cast("double").alias("estimated_rows"))
     )

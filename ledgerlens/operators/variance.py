@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from ledgerlens.functions import fill_null, percent_of, to_cents, UNCLASSIFIED_TYPE
 from ledgerlens.functions.sql import BUDGET_CENTS, SPEND_CTE, percent_sql
 from ledgerlens.functions.text import is_null_or_sentinel
-from ledgerlens.plans.joins import bounded_broadcast
 
 ACTUAL = "decimal(25,2)"
 TOTAL = "decimal(35,2)"
@@ -83,7 +82,7 @@ def budget_by_quarter(budget: DataFrame, keys: Sequence[str] = ("area_id",)) ->
 
 
 def _area_names(areas: DataFrame) -> DataFrame:
-    return bounded_broadcast(areas.select("area_id", "area_name", "division"))
+    return areas.select("area_id", "area_name", "division")
 
 
 def with_variance(df: DataFrame, actual: str = "actual", budget: str = "budget") -> DataFrame:
@@ -98,7 +97,7 @@ def quarterly_variance(actuals: DataFrame, budget_q: DataFrame, areas: DataFrame
     area id (and the first two the quarter). A catalogue id listed twice gives
     two rows, as an inner join does.
     """
-    joined = actuals.join(bounded_broadcast(budget_q), ["area_id", "quarter"]).join(_area_names(areas), "area_id")
+    joined = actuals.join(budget_q, ["area_id", "quarter"]).join(_area_names(areas), "area_id")
     return with_variance(joined).select(*REPORT_COLUMNS)
 
 
@@ -138,7 +137,7 @@ def spend_breakdown(spend: DataFrame, areas: DataFrame) -> DataFrame:
         ["area_id", _date_part(F.quarter).alias("quarter"), "expense_type"],
         [F.sum("amount").alias("actual")],
     )
-    named = per_area.join(bounded_broadcast(areas.select("area_id", "area_name")), "area_id")
+    named = per_area.join(areas.select("area_id", "area_name"), "area_id")
     return named.groupBy("area_name", "quarter", "expense_type").agg(F.sum("actual").cast(ACTUAL).alias("actual"))
 
 
@@ -158,7 +157,7 @@ def monthly_status(spend: DataFrame, budget: DataFrame, areas: DataFrame, by_typ
     cells = budget.select(
         "area_id", "month_name", "month_num", to_cents(F.col("budget_amount")).alias("budget")
     )
-    joined = monthly.join(bounded_broadcast(cells), ["area_id", "month_num"]).join(_area_names(areas), "area_id")
+    joined = monthly.join(cells, ["area_id", "month_num"]).join(_area_names(areas), "area_id")
     grouped = joined.groupBy("area_name", "division", "month_name", "month_num", *type_keys, "budget").agg(
         F.sum("s").cast(ACTUAL).alias("actual")
     )
@@ -228,8 +227,8 @@ def annual_area_variance(variance: DataFrame) -> DataFrame:
 def unbudgeted_spend(spend: DataFrame, budget_q: DataFrame, areas: DataFrame) -> DataFrame:
     """Quarterly actuals that the variance report drops, with the reason."""
     actuals = actuals_by_quarter(spend, with_rows=True)
-    known = bounded_broadcast(areas.select("area_id").distinct().withColumn("_known", F.lit(True)))
-    budgeted = bounded_broadcast(budget_q.select("area_id", "quarter").withColumn("_budgeted", F.lit(True)))
+    known = areas.select("area_id").distinct().withColumn("_known", F.lit(True))
+    budgeted = budget_q.select("area_id", "quarter").withColumn("_budgeted", F.lit(True))
     flagged = actuals.join(known, "area_id", "left").join(budgeted, ["area_id", "quarter"], "left")
     reason = (
         F.when(F.col("area_id").isNull(), "no_area")
@@ -335,37 +334,60 @@ def vendor_concentration(spend: DataFrame, top: int = 3) -> DataFrame:
 
     Vendors are ranked by their spend (largest first, ties by name); the share
     is their spend over the area-quarter total, in percent to 2 decimals, NULL
-    when the total is 0 or NULL. Rows without a vendor count in no vendor's
-    spend and not in the total.
+    when the total is 0 or NULL. Rows without a vendor count in the total but
+    in no vendor's spend.
     """
     per_vendor = group_dated(
-        spend.filter(F.col("vendor").isNotNull()),
+        spend,
         ["area_id", _date_part(F.quarter).alias("quarter"), "vendor"],
         [F.sum("amount").alias("spend")],
     )
     ranked = top_k_per_group(
-        per_vendor, ["area_id", "quarter"], [F.col("spend").desc_nulls_last(), F.col("vendor").asc()], top, "vendor"
+        per_vendor.filter(F.col("vendor").isNotNull()), ["area_id", "quarter"], [F.col("spend").desc_nulls_last(), F.col("vendor").asc()], top, "vendor"
     )
     leaders = ranked.groupBy("area_id", "quarter").agg(F.sum("spend").cast(ACTUAL).alias("top_spend"))
     totals = per_vendor.groupBy("area_id", "quarter").agg(
-        F.count(F.lit(1)).alias("vendors"), F.sum("spend").cast(ACTUAL).alias("total_spend")
+        F.count("vendor").alias("vendors"), F.sum("spend").cast(ACTUAL).alias("total_spend")
     )
     # Spend without an area id is its own group, so its key must match NULL to NULL.
     same = [totals["area_id"].eqNullSafe(leaders["area_id"]), totals["quarter"] == leaders["quarter"]]
-    joined = totals.join(leaders, same).select(totals["area_id"], totals["quarter"], "vendors", "total_spend", "top_spend")
+    joined = totals.join(leaders, same, "left").select(totals["area_id"], totals["quarter"], "vendors", "total_spend", "top_spend")
     return joined.select(
         "area_id", "quarter", "vendors", "total_spend", "top_spend",
         percent_of(F.col("top_spend"), F.col("total_spend")).alias("top_share_pct"),
     )
 
 
+def cost_center_variance(spend: DataFrame, budget_q: DataFrame, areas: DataFrame) -> DataFrame:
+    """Per cost centre or sub-centre and quarter: its spend, its centre's spend and the centre's budget.
+
+    ``CC-1003-07`` belongs to the centre ``CC-1003``, whose budget is that of the
+    areas that name it as their main cost centre. A centre without such an area
+    stays, without a budget. ``spend`` has its missing cost centres filled.
+    """
+    own = group_dated(
+        spend, ["cost_center", _date_part(F.quarter).alias("quarter")], [F.sum("amount").cast(ACTUAL).alias("actual")]
+    ).withColumn("center", F.substring_index("cost_center", "-", 2))
+    whole = own.groupBy("center", "quarter").agg(F.sum("actual").cast("decimal(35,2)").alias("center_actual"))
+    owners = areas.select("area_id", F.col("main_cost_center").alias("center")).distinct()
+    budget = (
+        owners.join(budget_q, "area_id").groupBy("center", "quarter").agg(F.sum("budget").cast("decimal(35,2)").alias("budget"))
+    )
+    joined = own.join(whole, ["center", "quarter"]).join(budget, ["center", "quarter"], "left")
+    return joined.select(
+        "cost_center", "quarter", "actual", "center_actual", "budget",
+        (F.col("center_actual") - F.col("budget")).alias("variance"),
+        percent_of(F.col("actual"), F.col("budget").cast(ACTUAL)).alias("budget_share_pct"),
+    )
+
+
 def _ceil_ratio(num: Column, den: Column) -> Column:
     """``ceil(num / den)`` for positive exact numbers with at most two decimals, exactly."""
     big = "decimal(38,0)"
     n = (num * 100).cast(big)
     d = (den * 100).cast(big)
     top = (n + d - F.lit(1).cast(big)).cast(big)
-    return ((top - top % d) / d).cast("int")
+    return ((top - top % d) / d).cast(big)
 
 
 def budget_burn_rate(spend: DataFrame, budget: DataFrame, areas: DataFrame) -> DataFrame:
@@ -374,18 +396,18 @@ def budget_burn_rate(spend: DataFrame, budget: DataFrame, areas: DataFrame) -> D
     ``burn_pct`` is year-to-date spend over the whole year's budget, in percent
     to 2 decimals (NULL for a zero or missing annual budget). At the spending
     pace so far (year-to-date spend per elapsed month), ``exhaust_month`` is
-    the month in which the annual budget runs out, NULL when spend is not
+    the month in which the annual budget runs out, NULL when spend or budget is not
     positive or the budget lasts beyond month 12.
     """
     ytd = ytd_variance_by_area(spend, budget, areas).select("area_id", "month_num", "ytd_actual")
     annual = budget.groupBy("area_id").agg(F.sum(to_cents(F.col("budget_amount"))).cast(ACTUAL).alias("annual_budget"))
     joined = ytd.join(annual, "area_id")
     months = _ceil_ratio(F.col("annual_budget") * F.col("month_num"), F.col("ytd_actual"))
-    exhaust = F.when((F.col("ytd_actual") > 0) & (F.col("annual_budget") >= 0), months)
+    exhaust = F.when((F.col("ytd_actual") > 0) & (F.col("annual_budget") > 0), months)
     return joined.select(
         "area_id", "month_num", "ytd_actual", "annual_budget",
         percent_of(F.col("ytd_actual"), F.col("annual_budget")).alias("burn_pct"),
-        F.when(exhaust <= 12, exhaust).alias("exhaust_month"),
+        F.when(exhaust <= 12, exhaust.try_cast("int")).alias("exhaust_month"),
     )
 
 
@@ -543,18 +565,18 @@ SELECT quarter, rank, vendor, spend, expense_rows FROM r WHERE rank <= 10"""
 
 VENDOR_CONCENTRATION_SQL = f"""WITH {SPEND_CTE},
 v AS (SELECT area_id, CAST(quarter(expense_date) AS INT) AS quarter, vendor, sum(amount) AS spend
-      FROM spend WHERE expense_date IS NOT NULL AND vendor IS NOT NULL GROUP BY ALL),
-r AS (SELECT *, row_number() OVER (PARTITION BY area_id, quarter ORDER BY spend DESC NULLS LAST, vendor) AS rk FROM v),
-t AS (SELECT area_id, quarter, CAST(count(*) AS BIGINT) AS vendors, CAST(sum(spend) AS DECIMAL(25,2)) AS total_spend,
-             CAST(sum(CASE WHEN rk <= 3 THEN spend END) AS DECIMAL(25,2)) AS top_spend FROM r GROUP BY ALL)
+      FROM spend WHERE expense_date IS NOT NULL GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY area_id, quarter ORDER BY vendor IS NULL, spend DESC NULLS LAST, vendor) AS rk FROM v),
+t AS (SELECT area_id, quarter, CAST(count(vendor) AS BIGINT) AS vendors, CAST(sum(spend) AS DECIMAL(25,2)) AS total_spend,
+             CAST(sum(CASE WHEN rk <= 3 AND vendor IS NOT NULL THEN spend END) AS DECIMAL(25,2)) AS top_spend FROM r GROUP BY ALL)
 SELECT area_id, quarter, vendors, total_spend, top_spend, {percent_sql('top_spend', 'total_spend')} AS top_share_pct FROM t"""
 
 BUDGET_BURN_RATE_SQL = f"""WITH y AS ({YTD_VARIANCE_BY_AREA_SQL}),
 a AS (SELECT area_id, CAST(sum({BUDGET_CENTS}) AS DECIMAL(25,2)) AS annual_budget FROM budget GROUP BY area_id),
 j AS (SELECT y.area_id, y.month_num, y.ytd_actual, a.annual_budget,
-             CASE WHEN y.ytd_actual > 0 AND a.annual_budget >= 0 THEN
-               CAST((CAST(a.annual_budget * y.month_num * 100 AS HUGEINT) + CAST(y.ytd_actual * 100 AS HUGEINT) - 1)
-                    // CAST(y.ytd_actual * 100 AS HUGEINT) AS INT) END AS m
+             CASE WHEN y.ytd_actual > 0 AND a.annual_budget > 0 THEN
+               (CAST(a.annual_budget * y.month_num * 100 AS HUGEINT) + CAST(y.ytd_actual * 100 AS HUGEINT) - 1)
+                    // CAST(y.ytd_actual * 100 AS HUGEINT) END AS m
       FROM y JOIN a ON y.area_id = a.area_id)
 SELECT area_id, month_num, ytd_actual, annual_budget, {percent_sql('ytd_actual', 'annual_budget')} AS burn_pct,
-       CASE WHEN m <= 12 THEN m END AS exhaust_month FROM j"""
+       CASE WHEN m <= 12 THEN CAST(m AS INT) END AS exhaust_month FROM j"""

@@ -1 +1 @@
-"""Plan helpers and multi-step jobs: size-checked joins and the end-to-end refresh."""
+"""Multi-step jobs: the end-to-end refresh."""

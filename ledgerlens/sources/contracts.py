@@ -34,9 +34,9 @@ class TableContract:
         return tuple(f.name for f in self.fields)
 
 
-INTEGER = r"^-?[0-9]+$"
-TWO_DIGIT_INTEGER = r"^-?[0-9]{1,2}$"
-PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
+INTEGER = r"^-?[0-9]+\z"
+TWO_DIGIT_INTEGER = r"^-?[0-9]{1,2}\z"
+PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 # The expense table: the id is a 64-bit integer, everything else stays text.
 EXPENSES = TableContract((

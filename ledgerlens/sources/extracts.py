@@ -76,7 +76,7 @@ def data_lines(lines: DataFrame, dedupe: bool = True) -> DataFrame:
     pass ``dedupe=False``.
     """
     kept = lines.filter((F.col("line_no") != 1) & (F.col("line") != ""))
-    return kept.dropDuplicates(list(DELIVERY)) if dedupe else kept
+    return kept.dropDuplicates([*DELIVERY, "line"]) if dedupe else kept
 
 
 def _with_fields(lines: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -132,24 +132,28 @@ def conform_expense_lines(lines: DataFrame) -> DataFrame:
     return classify_expense_lines(lines).select(*DELIVERY, "reject_reason")
 
 
-def classify_all(lines: DataFrame) -> DataFrame:
-    """Data lines of every file kind with their outcome, for quarantine and counts."""
+def classify_known(lines: DataFrame) -> DataFrame:
+    """Data lines of the expense, catalogue and budget files with their outcome, for quarantine and counts."""
     cols = [*DELIVERY, "line", "reject_reason"]
-    known = (
+    return (
         classify_expense_lines(lines).select(*cols)
         .unionByName(classify_area_lines(lines).select(*cols))
         .unionByName(classify_budget_lines(lines).select(*cols))
     )
+
+
+def classify_all(lines: DataFrame) -> DataFrame:
+    """Data lines of every file with their outcome; those of unknown files have no fields to load."""
     kind_known = (
         F.col("file_name").startswith(EXPENSE_PREFIX) | F.col("file_name").isin(AREA_FILE, BUDGET_FILE)
     )
     unknown = data_lines(lines.filter(~kind_known)).select(*DELIVERY, "line", F.lit("field_count").alias("reject_reason"))
-    return known.unionByName(unknown)
+    return classify_known(lines).unionByName(unknown)
 
 
 def load_rejects(lines: DataFrame) -> DataFrame:
     """Quarantine: every rejected data line with its text and reason."""
-    return classify_all(lines).filter(F.col("reject_reason").isNotNull())
+    return classify_known(lines).filter(F.col("reject_reason").isNotNull())
 
 
 def load_counts(lines: DataFrame) -> DataFrame:
@@ -178,7 +182,8 @@ def load_with_quarantine(classified: DataFrame, columns: Sequence[str], target:
     spark = classified.sparkSession
     outcome = F.when(F.col("reject_reason").isNull(), "loaded").otherwise("rejected")
     classified.withColumn("outcome", outcome).write.mode("errorifexists").partitionBy("outcome").parquet(target)
-    written = spark.read.parquet(target)
+    # The stated schema also reads a load of no lines, which leaves no file to infer it from.
+    written = spark.read.schema(classified.schema.add("outcome", "string")).parquet(target)
     loaded = written.filter(F.col("outcome") == "loaded").select(*DELIVERY, *columns)
     quarantine = written.filter(F.col("outcome") == "rejected").select(*DELIVERY, "line", "reject_reason")
     return loaded, quarantine

@@ -23,6 +23,7 @@ from ledgerlens.sources.extracts import (
     EXPENSE_PREFIX,
     LOAD_EXPENSE_EXTRACT_SQL,
     classify_expense_lines,
+    load_expense_extract,
 )
 
 BATCH_PREFIX = "batch="
@@ -91,10 +92,12 @@ def incremental_expense_load(lines: DataFrame, state: str, max_deliveries: int |
     """Apply every pending delivery, a batch at a time, and return the current table.
 
     Each batch scans the line table once; without ``max_deliveries`` one batch
-    takes every pending delivery.
+    takes every pending delivery. Without any expense delivery the table is empty.
     """
     while apply_next_batch(lines, state, max_deliveries):
         pass
+    if not _committed(lines.sparkSession, state):
+        return load_expense_extract(lines).limit(0)
     return current_expenses(lines.sparkSession, state)
 
 

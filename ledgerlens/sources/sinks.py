@@ -42,7 +42,8 @@ def replace_table(df: DataFrame, name: str, root: str) -> DataFrame:
     location = f"{root.rstrip('/')}/{name.replace('.', '/')}/v-{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(location)
     spark.sql(f"CREATE OR REPLACE VIEW {_quote(name)} AS SELECT * FROM parquet.`{location}`")
-    return spark.table(name)
+    # With its database, since a temporary view of the same name would come first.
+    return spark.table(name if "." in name else f"{spark.catalog.currentDatabase()}.{name}")
 
 
 def publish_view(df: DataFrame, name: str, global_scope: bool = False) -> DataFrame:
