@@ -6,13 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def without(rows: DataFrame, *names: str) -> list[str]:
+def without(rows: DataFrame, *names: str) -> list[Column]:
     """The columns of ``rows`` other than ``names``, which an operator is about to add.
 
     Names compare as Spark compares them, without regard to case.
     """
     taken = {name.lower() for name in names}
-    return [column for column in rows.columns if column.lower() not in taken]
+    return [F.col("`" + name.replace("`", "``") + "`") for name in rows.columns if name.lower() not in taken]
 
 
 def uniform(seed: int, *values: Column) -> Column:

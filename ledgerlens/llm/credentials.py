@@ -146,21 +146,24 @@ def find_secrets(
     """
     queries = {rule.kind: query for rule in rules if (query := trigram_query(rule.pattern)) is not None}
     kept = documents.select(*without(documents, "secrets"))
-    body = F.coalesce(F.col(text), F.lit(""))
+    rows = kept.select(F.struct("*").alias("row"))
+    body = F.coalesce(F.col("row")[text], F.lit(""))
     trigrams = sorted({gram for query in queries.values() for one in query for gram in one})
     if trigrams:
         found = materialize(candidates(trigram_postings(kept, key, text, trigrams), queries))
-        matched = kept.join(
-            found.select(F.struct("id", "kinds").alias("indexed")), F.col(key).eqNullSafe(F.col("indexed.id")), "left"
+        matched = rows.join(
+            found.select(F.struct("id", "kinds").alias("indexed")),
+            F.col("row")[key].eqNullSafe(F.col("indexed.id")),
+            "left",
         )
         kinds = F.coalesce(F.col("indexed.kinds"), F.array().cast("array<string>"))
     else:
-        matched, kinds = kept, F.array().cast("array<string>")
+        matched, kinds = rows, F.array().cast("array<string>")
     spans = []
     for order, rule in enumerate(rules):
         own = rule_spans(body, rule, order)
         if rule.kind in queries:
             own = F.when(F.array_contains(kinds, rule.kind), own).otherwise(F.array().cast(SPANS))
         spans.append(own)
-    return matched.select(*kept.columns, F.sort_array(F.concat(*spans)).alias("secrets"))
+    return matched.select("row.*", F.sort_array(F.concat(*spans)).alias("secrets"))
 

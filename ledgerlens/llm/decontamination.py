@@ -201,7 +201,7 @@ def benchmark_matches(
     last = F.col(f"`{found[-1]}`")
     matches = F.concat(*[F.col(f"`{name}`.matches") for name in found])
     return rows.select(
-        *kept.columns,
+        *without(kept),
         F.struct(last["words"].alias("words"), last["n_hit"].alias("n_hit"), last["hits"].alias("hits"), matches.alias("matches")).alias(
             "overlap"
         ),

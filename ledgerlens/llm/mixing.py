@@ -131,9 +131,10 @@ def mix_sources(
         )
     )
     plan = materialize(sampling_plan(sized, weights, growth, most)).select(F.struct("*").alias("plan"))
-    extra = (pareto_rank(chance, F.col("plan.part")) < F.col("plan.cut")).cast("long")
-    return kept.join(plan, F.col(source).eqNullSafe(F.col("plan.source"))).select(
-        *kept.columns,
+    extra = (pareto_rank(F.col("chance"), F.col("plan.part")) < F.col("plan.cut")).cast("long")
+    rows = kept.select(F.struct("*").alias("row"), F.col(source).alias("of"), chance.alias("chance"))
+    return rows.join(plan, F.col("of").eqNullSafe(F.col("plan.source"))).select(
+        "row.*",
         F.col("plan.source_size").alias("source_size"),
         F.col("plan.target").alias("target"),
         (F.col("plan.whole") + extra).alias("copies"),
