@@ -8,19 +8,25 @@ published view) write under the shared folder named by ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.operators import area_keys as A
 from ledgerlens.operators import checks as K
 from ledgerlens.operators import cleaning as C
 from ledgerlens.operators import duplicates as D
+from ledgerlens.operators import forecast as FC
 from ledgerlens.operators import learning as L
 from ledgerlens.operators import profiling as P
 from ledgerlens.operators import revisions as RV
 from ledgerlens.operators import sketches as Q
 from ledgerlens.operators import variance as V
 from ledgerlens.operators.cleaning import with_parsed_values
+from ledgerlens.plans import rebuild as RB
 from ledgerlens.plans import refresh as R
+from ledgerlens.plans import star_schema as SS
 from ledgerlens.session import new_run_dir, single_file_glob
 from ledgerlens.sources import extracts as X
 from ledgerlens.sources import incremental as INC
@@ -145,6 +151,18 @@ def cost_center_variance(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def multi_year_variance(spark: SparkSession, root: str) -> DataFrame:
+    """The quarterly report over several years, each against its own budget."""
+    budget = read_table(spark, root, "budget_years").withColumnRenamed("budget_year", "year")
+    keys = ["area_id", "year"]
+    actuals = V.actuals_by_quarter(V.with_year(_spend(spark, root)), keys)
+    return V.quarterly_variance(actuals, V.budget_by_quarter(budget, keys), _areas(spark, root), ["year"])
+
+
+def year_end_forecast(spark: SparkSession, root: str, as_of: date = date(2024, 9, 30)) -> DataFrame:
+    return FC.year_end_forecast(_spend(spark, root), _budget(spark, root), as_of)
+
+
 def budget_burn_rate(spark: SparkSession, root: str) -> DataFrame:
     return V.budget_burn_rate(_spend(spark, root), _budget(spark, root), _areas(spark, root))
 
@@ -320,6 +338,12 @@ def clean_profile(spark: SparkSession, root: str) -> DataFrame:
     return P.clean_profile(_clean(spark, root))
 
 
+def repair_area_keys(spark: SparkSession, root: str) -> DataFrame:
+    """The catalogue area that each expense means."""
+    expenses = _expenses(spark, root).select("expense_id", "area_id", "area_label")
+    return A.repair_area_keys(expenses, _areas(spark, root))
+
+
 # --- budget backfill, views and previews -------------------------------------------------
 
 
@@ -426,6 +450,12 @@ def spend_fact(spark: SparkSession, root: str) -> DataFrame:
     return S.write_table(V.spend_fact(_spend(spark, root)), f"{new_run_dir(spark, 'spend_fact')}/spend_fact")
 
 
+def build_star_schema(spark: SparkSession, root: str, year: int = 2024) -> DataFrame:
+    """Write facts and dimensions and read monthly spend beside budget from them; the budget is that of ``year``."""
+    target = new_run_dir(spark, "build_star_schema")
+    return SS.build_star_schema(_spend(spark, root), _budget(spark, root), _areas(spark, root), target, year)
+
+
 # --- incremental, end-to-end and streaming jobs ------------------------------------------
 
 
@@ -451,6 +481,12 @@ def refresh_variance_report(spark: SparkSession, root: str, state: str | None =
     )
 
 
+def rebuild_from_deliveries(spark: SparkSession, root: str, name: str = "quarterly_variance") -> DataFrame:
+    """Load the delivered files, clean and complete them, and publish the report that they give as ``name``."""
+    backfill = read_table(spark, root, "budget_backfill")
+    return RB.rebuild_from_deliveries(_lines(spark, root), backfill, new_run_dir(spark, "rebuild_from_deliveries"), name)
+
+
 def _delivery_stream(spark: SparkSession, root: str) -> DataFrame:
     return ST.delivery_stream(spark, single_file_glob(table_path(root, "extract_lines")))
 

@@ -7,8 +7,10 @@ NULL for a zero or missing budget.
 Spend is always aggregated before it meets the budget or the area catalogue:
 joining first would repeat each budget per expense, and aggregating first means
 only one row per group leaves each map task (partial aggregation), so a hot
-area holding a large share of rows does not overload one reducer. The
-catalogue and budget are dimension tables, broadcast behind a size check.
+area holding a large share of rows does not overload one reducer.
+
+Reports cover one year unless ``extra_keys`` names a column, such as ``year``,
+that spend and budget both carry; each value of it is then a report of its own.
 """
 
 from __future__ import annotations
@@ -45,6 +47,11 @@ def _date_part(part) -> Column:
     return F.coalesce(part(F.col("expense_date")), F.lit(0))
 
 
+def with_year(spend: DataFrame) -> DataFrame:
+    """Spend with the calendar ``year`` of its date, 0 for an undated row."""
+    return spend.withColumn("year", _date_part(F.year))
+
+
 def group_dated(spend: DataFrame, keys: Sequence, aggs: Sequence[Column], require: Sequence[str] = ()) -> DataFrame:
     """Aggregate dated spend per ``keys`` without filtering rows first.
 
@@ -90,15 +97,17 @@ def with_variance(df: DataFrame, actual: str = "actual", budget: str = "budget")
     return df.withColumn("variance", variance).withColumn("variance_pct", percent_of(variance, F.col(budget)))
 
 
-def quarterly_variance(actuals: DataFrame, budget_q: DataFrame, areas: DataFrame) -> DataFrame:
+def quarterly_variance(
+    actuals: DataFrame, budget_q: DataFrame, areas: DataFrame, extra_keys: Sequence[str] = ()
+) -> DataFrame:
     """Per catalogue row and quarter: actual, budget, variance and percentage.
 
     A row exists only where actuals, budget and the catalogue share the exact
     area id (and the first two the quarter). A catalogue id listed twice gives
     two rows, as an inner join does.
     """
-    joined = actuals.join(budget_q, ["area_id", "quarter"]).join(_area_names(areas), "area_id")
-    return with_variance(joined).select(*REPORT_COLUMNS)
+    joined = actuals.join(budget_q, ["area_id", *extra_keys, "quarter"]).join(_area_names(areas), "area_id")
+    return with_variance(joined).select(*REPORT_COLUMNS[:2], *extra_keys, *REPORT_COLUMNS[2:])
 
 
 def top_overruns(variance: DataFrame, n: int = 5) -> DataFrame:
@@ -110,12 +119,13 @@ def top_overruns(variance: DataFrame, n: int = 5) -> DataFrame:
     )
 
 
-def company_variance(spend: DataFrame, budget: DataFrame) -> DataFrame:
+def company_variance(spend: DataFrame, budget: DataFrame, extra_keys: Sequence[str] = ()) -> DataFrame:
     """Company-wide actual against budget per quarter, whatever the area."""
-    actual = actuals_by_quarter(spend, keys=())
-    budget_q = budget_by_quarter(budget, keys=())
-    joined = actual.join(budget_q, "quarter")
+    actual = actuals_by_quarter(spend, keys=extra_keys)
+    budget_q = budget_by_quarter(budget, keys=extra_keys)
+    joined = actual.join(budget_q, [*extra_keys, "quarter"])
     return joined.select(
+        *extra_keys,
         "quarter",
         "actual",
         "budget",
@@ -141,7 +151,9 @@ def spend_breakdown(spend: DataFrame, areas: DataFrame) -> DataFrame:
     return named.groupBy("area_name", "quarter", "expense_type").agg(F.sum("actual").cast(ACTUAL).alias("actual"))
 
 
-def monthly_status(spend: DataFrame, budget: DataFrame, areas: DataFrame, by_type: bool = True) -> DataFrame:
+def monthly_status(
+    spend: DataFrame, budget: DataFrame, areas: DataFrame, by_type: bool = True, extra_keys: Sequence[str] = ()
+) -> DataFrame:
     """Monthly actual against the area's whole month budget, with a status.
 
     With ``by_type`` every expense type row carries the area's whole monthly
@@ -150,21 +162,21 @@ def monthly_status(spend: DataFrame, budget: DataFrame, areas: DataFrame, by_typ
     type_keys = ["expense_type"] if by_type else []
     monthly = group_dated(
         spend.withColumn("expense_type", fill_null(F.col("expense_type"), UNCLASSIFIED_TYPE)),
-        ["area_id", _date_part(F.month).alias("month_num"), *type_keys],
+        ["area_id", *extra_keys, _date_part(F.month).alias("month_num"), *type_keys],
         [F.sum("amount").alias("s")],
         require=["amount"],
     )
     cells = budget.select(
-        "area_id", "month_name", "month_num", to_cents(F.col("budget_amount")).alias("budget")
+        "area_id", *extra_keys, "month_name", "month_num", to_cents(F.col("budget_amount")).alias("budget")
     )
-    joined = monthly.join(cells, ["area_id", "month_num"]).join(_area_names(areas), "area_id")
-    grouped = joined.groupBy("area_name", "division", "month_name", "month_num", *type_keys, "budget").agg(
+    joined = monthly.join(cells, ["area_id", *extra_keys, "month_num"]).join(_area_names(areas), "area_id")
+    grouped = joined.groupBy("area_name", "division", *extra_keys, "month_name", "month_num", *type_keys, "budget").agg(
         F.sum("s").cast(ACTUAL).alias("actual")
     )
     s, b = F.col("actual"), F.col("budget")
     status = F.when(s > b, STATUS_OVER).when(s < b, STATUS_UNDER).otherwise(STATUS_ON_TARGET)
     return grouped.select(
-        "area_name", "division", "month_name", "month_num", *type_keys,
+        "area_name", "division", *extra_keys, "month_name", "month_num", *type_keys,
         "actual", "budget", (s - b).alias("variance"), percent_of(s - b, b).alias("variance_pct"),
         status.alias("status"),
     )
@@ -375,7 +387,7 @@ def cost_center_variance(spend: DataFrame, budget_q: DataFrame, areas: DataFrame
     )
     joined = own.join(whole, ["center", "quarter"]).join(budget, ["center", "quarter"], "left")
     return joined.select(
-        "cost_center", "quarter", "actual", "center_actual", "budget",
+        "center", "cost_center", "quarter", "actual", "center_actual", "budget",
         (F.col("center_actual") - F.col("budget")).alias("variance"),
         percent_of(F.col("actual"), F.col("budget").cast(ACTUAL)).alias("budget_share_pct"),
     )
@@ -580,3 +592,24 @@ j AS (SELECT y.area_id, y.month_num, y.ytd_actual, a.annual_budget,
       FROM y JOIN a ON y.area_id = a.area_id)
 SELECT area_id, month_num, ytd_actual, annual_budget, {percent_sql('ytd_actual', 'annual_budget')} AS burn_pct,
        CASE WHEN m <= 12 THEN CAST(m AS INT) END AS exhaust_month FROM j"""
+
+COST_CENTER_VARIANCE_SQL = f"""WITH {SPEND_CTE}, {_BUDGETS},
+o AS (SELECT CASE WHEN cost_center IS NULL OR regexp_full_match(cost_center, ' *') THEN '9999-Desconocido' ELSE cost_center END
+             AS cost_center, CAST(quarter(expense_date) AS INT) AS quarter, CAST(sum(amount) AS DECIMAL(25,2)) AS actual
+      FROM spend WHERE expense_date IS NOT NULL GROUP BY ALL),
+c AS (SELECT array_to_string(string_split(cost_center, '-')[1:2], '-') AS center, * FROM o),
+b AS (SELECT center, quarter, CAST(sum(budget) AS DECIMAL(35,2)) AS budget
+      FROM (SELECT DISTINCT area_id, main_cost_center AS center FROM areas) JOIN budgets USING (area_id) GROUP BY ALL),
+w AS (SELECT *, CAST(sum(actual) OVER (PARTITION BY center, quarter) AS DECIMAL(35,2)) AS center_actual FROM c)
+SELECT center, cost_center, quarter, actual, center_actual, budget,
+       CAST(center_actual - budget AS DECIMAL(36,2)) AS variance, {percent_sql('actual', 'budget')} AS budget_share_pct
+FROM w LEFT JOIN b USING (center, quarter)"""
+
+MULTI_YEAR_VARIANCE_SQL = f"""WITH {SPEND_CTE},
+a AS (SELECT area_id, CAST(year(expense_date) AS INT) AS year, CAST(quarter(expense_date) AS INT) AS quarter,
+             CAST(sum(amount) AS DECIMAL(25,2)) AS actual FROM spend WHERE expense_date IS NOT NULL GROUP BY ALL),
+b AS (SELECT area_id, budget_year AS year, CAST(ceil(month_num / 3.0) AS INT) AS quarter,
+             CAST(sum({BUDGET_CENTS}) AS DECIMAL(25,2)) AS budget FROM budget_years GROUP BY ALL)
+SELECT area_name, division, year, quarter, actual, budget, CAST(actual - budget AS DECIMAL(26,2)) AS variance,
+       {percent_sql('actual - budget', 'budget')} AS variance_pct
+FROM a JOIN b USING (area_id, year, quarter) JOIN areas USING (area_id)"""

@@ -7,26 +7,35 @@ Steps, each writing one folder under the state folder:
 3. write the budget with missing cells backfilled from requests,
 4. publish the quarterly variance over the clean spend and backfilled budget.
 
-A step whose folder carries Spark's ``_SUCCESS`` marker is done and is skipped
-on a rerun; a step stopped half-way is redone from its inputs, overwriting its
-own partial folder. Steps 2-4 read the outputs of earlier steps, never the
+A step with an attempt that carries Spark's ``_SUCCESS`` marker is done and is
+skipped on a rerun; a step stopped half-way is redone from its inputs as a new
+attempt, and what the stopped one left stays unread. Steps 2-4 read the outputs of earlier steps, never the
 live tables, so a rerun sees the same inputs and adds no budget row twice.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.operators import variance as V
 from ledgerlens.operators.cleaning import clean_expenses, with_row_position
-from ledgerlens.session import is_complete
-from ledgerlens.sources.sinks import BACKFILL_BUDGET_SQL, backfill_budget, publish_view
+from ledgerlens.session import child_names, is_complete
+from ledgerlens.sources.sinks import BACKFILL_BUDGET_SQL, backfill_budget, publish_view, write_table
+
+
+def finished_attempt(spark: SparkSession, folder: str) -> str | None:
+    """The finished attempt of a step, None if there is none."""
+    attempts = (f"{folder}/{name}" for name in sorted(child_names(spark, folder)))
+    return next((attempt for attempt in attempts if is_complete(spark, attempt)), None)
 
 
-def _step(spark: SparkSession, folder: str, build) -> DataFrame:
-    if not is_complete(spark, folder):
-        build().write.mode("overwrite").parquet(folder)
-    return spark.read.parquet(folder)
+def run_step(spark: SparkSession, folder: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """The rows that ``build`` gives, written under ``folder`` unless an earlier run finished that."""
+    done = finished_attempt(spark, folder)
+    return spark.read.parquet(done) if done else write_table(build(), f"{folder}/attempt-{uuid.uuid4().hex}")
 
 
 def refresh_variance_report(
@@ -39,10 +48,10 @@ def refresh_variance_report(
 ) -> DataFrame:
     """Run or resume the refresh under ``state`` and return the published report."""
     spark = raw.sparkSession
-    backup = _step(spark, f"{state}/expenses_raw_backup", lambda: raw)
-    clean = _step(spark, f"{state}/expenses", lambda: clean_expenses(with_row_position(backup), tiebreak="_row"))
-    budget_in = _step(spark, f"{state}/budget_before", lambda: budget)
-    filled = _step(spark, f"{state}/budget", lambda: backfill_budget(budget_in, backfill))
+    backup = run_step(spark, f"{state}/expenses_raw_backup", lambda: raw)
+    clean = run_step(spark, f"{state}/expenses", lambda: clean_expenses(with_row_position(backup), tiebreak="_row"))
+    budget_in = run_step(spark, f"{state}/budget_before", lambda: budget)
+    filled = run_step(spark, f"{state}/budget", lambda: backfill_budget(budget_in, backfill))
     report = V.quarterly_variance(V.actuals_by_quarter(clean), V.budget_by_quarter(filled), areas)
     return publish_view(report, view_name)
 

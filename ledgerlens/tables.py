@@ -36,6 +36,8 @@ BUDGET = T.StructType([
 
 BUDGET_BACKFILL = T.StructType([*BUDGET.fields, T.StructField("requested_at", T.TimestampType())])
 
+BUDGET_YEARS = T.StructType([*BUDGET.fields, T.StructField("budget_year", T.IntegerType())])
+
 EXTRACT_LINES = T.StructType([
     T.StructField("file_name", T.StringType()),
     T.StructField("received_at", T.TimestampType()),
@@ -48,6 +50,7 @@ SCHEMAS = {
     "areas": AREAS,
     "budget": BUDGET,
     "budget_backfill": BUDGET_BACKFILL,
+    "budget_years": BUDGET_YEARS,
     "extract_lines": EXTRACT_LINES,
 }
 

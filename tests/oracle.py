@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("areas", "budget", "budget_backfill", "expenses_raw", "extract_lines")
+TABLES = ("areas", "budget", "budget_backfill", "budget_years", "expenses_raw", "extract_lines")
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:

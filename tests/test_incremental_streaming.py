@@ -64,11 +64,13 @@ def test_refresh_resumes_and_adds_no_budget_row_twice(spark, odd):
         read_table(spark, odd, "budget_backfill"), read_table(spark, odd, "areas"),
     )
     R.refresh_variance_report(*args, state)
-    budget_rows = spark.read.parquet(f"{state}/budget").count()
+    budget_rows = spark.read.parquet(f"{state}/budget/*").count()
     # A stop half-way through writing the clean table: its marker is missing.
-    os.remove(os.path.join(state, "expenses", "_SUCCESS"))
+    [stopped] = os.listdir(f"{state}/expenses")
+    os.remove(f"{state}/expenses/{stopped}/_SUCCESS")
     report = R.refresh_variance_report(*args, state)
-    assert spark.read.parquet(f"{state}/budget").count() == budget_rows
+    assert spark.read.parquet(f"{state}/budget/*").count() == budget_rows
+    assert len(os.listdir(f"{state}/expenses")) == 2 and len(os.listdir(f"{state}/expenses_raw_backup")) == 1
     assert_same(report, R.REFRESH_VARIANCE_REPORT_SQL, odd)
 
 

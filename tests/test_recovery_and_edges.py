@@ -12,9 +12,13 @@ from pyspark.sql import functions as F
 from ledgerlens import jobs
 from ledgerlens.functions import parse_expense_date, parse_money
 from ledgerlens.functions.text import is_null_or_spaces
-from ledgerlens.operators import learning, variance
+from ledgerlens.operators import area_keys, learning, variance
+from ledgerlens.operators import forecast as forecasts
+from ledgerlens.operators.cleaning import with_parsed_values
+from ledgerlens.plans import star_schema
 from ledgerlens.session import new_run_dir
 from ledgerlens.sources import incremental
+from ledgerlens.tables import BUDGET_BACKFILL, read_table
 
 LINES = "file_name string, received_at timestamp, line_no long, line string"
 EXPENSE = "7,2024-03-05,A01,North,CC-1001,Software,Acme,$10.00,Ann"
@@ -107,7 +111,78 @@ def test_sub_centres_roll_up_to_their_centre(spark):
     budget_q = spark.createDataFrame([("A1", 1, Decimal(25)), ("A2", 1, Decimal(15))], "area_id string, quarter int, budget decimal(25,2)")
     found = variance.cost_center_variance(spark.createDataFrame(rows, SPEND), budget_q, areas).orderBy("cost_center").collect()
     assert [tuple(row) for row in found] == [
-        ("CC-1", 1, Decimal(20), Decimal(50), Decimal(40), Decimal(10), 50.0),
-        ("CC-1-07", 1, Decimal(30), Decimal(50), Decimal(40), Decimal(10), 75.0),
-        ("CC-2", 1, None, None, None, None, None),
+        ("CC-1", "CC-1", 1, Decimal(20), Decimal(50), Decimal(40), Decimal(10), 50.0),
+        ("CC-1", "CC-1-07", 1, Decimal(30), Decimal(50), Decimal(40), Decimal(10), 75.0),
+        ("CC-2", "CC-2", 1, None, None, None, None, None),
     ]
+
+
+def test_years_stay_apart(spark):
+    spend = variance.with_year(spark.createDataFrame(
+        [("A1", "v", "c", date(2023, 12, 5), Decimal(7)), ("A1", "v", "c", date(2024, 12, 5), Decimal(9)), ("A1", "v", "c", None, Decimal(1))], SPEND
+    ).withColumn("expense_type", F.lit("Travel")))
+    budget = spark.createDataFrame(
+        [("A1", 2023, 12, "Dic", 10.0), ("A1", 2024, 12, "Dic", 5.0)], "area_id string, year int, month_num int, month_name string, budget_amount double"
+    )
+    areas, keys = spark.createDataFrame([("A1", "One", "D", None)], AREAS), ["area_id", "year"]
+    report = variance.quarterly_variance(variance.actuals_by_quarter(spend, keys), variance.budget_by_quarter(budget, keys), areas, ["year"])
+    expected = {(2023, Decimal(7), Decimal(10)), (2024, Decimal(9), Decimal(5))}
+    for found in (report, variance.company_variance(spend, budget, ["year"]), variance.monthly_status(spend, budget, areas, extra_keys=["year"])):
+        assert {tuple(row) for row in found.select("year", "actual", "budget").collect()} == expected
+
+
+def test_area_keys_are_repaired_from_their_own_text(spark):
+    areas = spark.createDataFrame(
+        [("A1", "Logística", "D", None), ("A1", "Logística ", "E", None), ("A2", "Ventas", "D", None), ("A3", "ventas", "D", None), ("a3", None, "D", None)], AREAS
+    )
+    typed = [("A1", "Ventas"), (" a1", None), (None, "LOGÍSTICA"), (None, "Logistica"), ("X", "VENTAS"), ("A3 ", "logística"), (None, None)]
+    rows = spark.createDataFrame(typed + typed[:1], "area_id string, area_label string")
+    found = {tuple(row)[:2]: tuple(row)[2:] for row in area_keys.repair_area_keys(rows, areas).collect()}
+    assert found == dict(zip(typed, [
+        ("A1", "id"), ("A1", "id_text"), ("A1", "label"), (None, None), (None, None), ("A1", "label"), (None, None),
+    ]))
+    assert area_keys.repair_area_keys(rows, areas).count() == len(typed) + 1
+
+
+def test_forecast_beats_the_monthly_mean_and_ignores_later_spend(spark, sf001, odd):
+    for folder in (sf001, odd):
+        spend = with_parsed_values(read_table(spark, folder, "expenses_raw"))
+        budget, as_of = read_table(spark, folder, "budget"), date(2024, 9, 30)
+        forecast = forecasts.year_end_forecast(spend, budget, as_of)
+        early = forecasts.year_end_forecast(spend.where("expense_date <= '2024-09-30'"), budget, as_of)
+        assert sorted(map(str, early.collect())) == sorted(map(str, forecast.collect()))
+        later = spend.where("expense_date between '2024-10-01' and '2024-12-31'").groupBy("area_id").agg(F.sum("amount").alias("real"))
+        real = {row["area_id"]: float(row["real"] or 0) for row in later.collect()}
+        rows = forecast.collect()
+        assert rows and all(row["forecast"] is not None for row in rows)
+        missed = sum(abs(row["forecast"] - real.get(row["area_id"], 0)) for row in rows)
+        assert missed < sum(abs(float(row["spent"]) / 3 - real.get(row["area_id"], 0)) for row in rows)
+
+
+def test_forecast_without_a_budget_goes_by_days(spark):
+    spend = spark.createDataFrame([(None, "v", "c", date(2023, 6, 1), Decimal(146))], SPEND)
+    row = forecasts.year_end_forecast(spend, spark.createDataFrame([], BUDGET), date(2023, 10, 19)).first()
+    assert (row["area_id"], row["budget"], row["expected_variance"]) == (None, None, None)
+    assert row["forecast"] == pytest.approx(146 * 73 / 292)
+
+
+def test_a_rebuild_takes_the_latest_delivery_even_if_all_its_lines_are_bad(spark):
+    day, later = datetime(2024, 4, 1), datetime(2024, 5, 1)
+    rows = [("expenses/a.csv", day, 2, EXPENSE), ("expenses/b.csv", day, 2, EXPENSE), ("expenses/b.csv", later, 2, "no expense")]
+    rows += [("catalog/areas.csv", day, 2, "A01,North,,,Sales,Si"), ("budget/budget_2024.csv", day, 2, "A01,North,Feb,2,4,MXN")]
+    backfill = spark.createDataFrame([("A01", "North", "Mar", 3, 1.0, "MXN", day)], BUDGET_BACKFILL)
+    for kept, expected in ((rows, [("North", "Sales", 1, Decimal(10), Decimal(5), Decimal(5), 100.0)]), (rows[:3], [])):
+        folder = deliveries(spark, kept)
+        backfill.write.parquet(f"{folder}/budget_backfill.parquet")
+        assert [tuple(row) for row in jobs.rebuild_from_deliveries(spark, folder, "rebuilt").collect()] == expected
+
+
+def test_star_schema_dimensions_cover_the_facts(spark, odd):
+    target = new_run_dir(spark, "test")
+    tables = [read_table(spark, odd, name) for name in ("expenses_raw", "budget", "areas")]
+    star_schema.build_star_schema(with_parsed_values(tables[0]), tables[1], tables[2], target, 2024)
+    dimension = [row["area_id"] for row in spark.read.parquet(f"{target}/area_dimension").collect()]
+    used = {row["area_id"] for fact in ("spend_fact", "budget_fact") for row in spark.read.parquet(f"{target}/{fact}").select("area_id").collect()}
+    assert len(dimension) == len(set(dimension)) and used <= set(dimension) and None in used
+    dates = spark.read.parquet(f"{target}/time_dimension")
+    assert dates.count() == dates.select("date").distinct().count() > 0

@@ -6,6 +6,9 @@ import pytest
 
 from ledgerlens import jobs
 from ledgerlens.operators import variance as V
+from ledgerlens.operators.area_keys import REPAIR_AREA_KEYS_SQL
+from ledgerlens.plans.rebuild import REBUILD_FROM_DELIVERIES_SQL
+from ledgerlens.plans.star_schema import MONTHLY_SPEND_AND_BUDGET_SQL
 from oracle import assert_same
 
 CASES = [
@@ -30,6 +33,11 @@ CASES = [
     ("spend_fact", V.SPEND_FACT_SQL),
     ("vendor_concentration", V.VENDOR_CONCENTRATION_SQL),
     ("budget_burn_rate", V.BUDGET_BURN_RATE_SQL),
+    ("cost_center_variance", V.COST_CENTER_VARIANCE_SQL),
+    ("multi_year_variance", V.MULTI_YEAR_VARIANCE_SQL),
+    ("repair_area_keys", REPAIR_AREA_KEYS_SQL),
+    ("build_star_schema", MONTHLY_SPEND_AND_BUDGET_SQL),
+    ("rebuild_from_deliveries", REBUILD_FROM_DELIVERIES_SQL),
 ]
 
 
