@@ -213,7 +213,7 @@ def orphan_area_keys(spark: SparkSession, root: str) -> DataFrame:
 
 
 def data_quality_scorecard(spark: SparkSession, root: str) -> DataFrame:
-    return K.data_quality_scorecard(_spend(spark, root), _areas(spark, root))
+    return K.data_quality_scorecard(_expenses(spark, root), _areas(spark, root))
 
 
 # --- profiling ---------------------------------------------------------------------------

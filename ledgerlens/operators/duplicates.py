@@ -11,9 +11,10 @@ executor costs one round.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import parse_money
@@ -38,20 +39,22 @@ def duplicate_spend_exposure(raw: DataFrame) -> DataFrame:
     )
 
 
+def content_digest(columns: Sequence[str]) -> Column:
+    """A digest of text columns that tells NULL from empty text and one column from the next."""
+    marked = [F.coalesce(F.concat(F.length(c).cast("string"), F.lit(":"), F.col(c)), F.lit("-")) for c in columns]
+    return F.sha2(F.concat(*marked), 256)
+
+
 def _nodes(raw: DataFrame) -> DataFrame:
     """Distinct rows with multiplicity, node id, content group and both group sizes."""
     nodes = materialize(
-        raw.groupBy(*ALL_COLUMNS)
+        raw.groupBy("expense_id", content_digest(EXPENSE_TEXT_COLUMNS).alias("content"))
         .agg(F.count(F.lit(1)).alias("mult"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    content = nodes.groupBy(*EXPENSE_TEXT_COLUMNS).agg(
-        F.min("node").alias("cgroup"), F.count(F.lit(1)).alias("c_size")
-    )
-    cond = [nodes[c].eqNullSafe(content[c]) for c in EXPENSE_TEXT_COLUMNS]
-    with_content = nodes.join(content, cond).select(nodes["node"], nodes["expense_id"], "cgroup", "c_size", "mult")
-    id_sizes = with_content.groupBy("expense_id").agg(F.count(F.lit(1)).alias("id_size"))
-    return materialize(with_content.join(id_sizes, "expense_id"))
+    groups = nodes.groupBy("content").agg(F.min("node").alias("cgroup"), F.count(F.lit(1)).alias("c_size"))
+    id_sizes = nodes.groupBy("expense_id").agg(F.count(F.lit(1)).alias("id_size"))
+    return materialize(nodes.join(groups, "content").join(id_sizes, "expense_id").drop("content"))
 
 
 def connected_labels(nodes: DataFrame) -> DataFrame:

@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.session import materialize
+
 # Contexts used to suggest a type, from the most to the least specific; the
 # first one that differs clearly from the overall mix decides.
 TYPE_CONTEXTS: tuple[tuple[str, tuple[str, ...]], ...] = (
@@ -51,11 +53,16 @@ def _labelled(spend: DataFrame) -> DataFrame:
 
 
 def fit_type_model(history: DataFrame) -> dict[str, DataFrame]:
-    """Per context: its most frequent type, the type's share and the context's support."""
+    """Per context: its most frequent type, the type's share and the context's support.
+
+    The history is read once, into counts per finest context; the others add those up.
+    """
+    finest = TYPE_CONTEXTS[0][1]
     examples = _labelled(history).withColumn("amount_band", amount_band(F.col("amount")))
+    cells = materialize(examples.groupBy(*finest, "expense_type").agg(F.count(F.lit(1)).alias("n")))
     model = {}
     for name, keys in TYPE_CONTEXTS:
-        counts = examples.groupBy(*keys, "expense_type").agg(F.count(F.lit(1)).alias("n"))
+        counts = cells.groupBy(*keys, "expense_type").agg(F.sum("n").alias("n"))
         best = counts.groupBy(*keys).agg(
             F.max(F.struct("n", F.col("expense_type"))).alias("top"), F.sum("n").alias("support")
         )

@@ -10,6 +10,7 @@ reported by the checks.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -79,19 +80,19 @@ def _any(conditions: list[Column]) -> Column:
     return result
 
 
-def reject_reason(contract: TableContract, bad_shape: Column) -> Column:
+def reject_reason(contract: TableContract, bad_shape: Column, value: Callable[[str], Column] = F.col) -> Column:
     """The first rule broken by a parsed line, NULL when it conforms.
 
     ``bad_shape`` is true for a line that is not a well-formed record with the
-    contract's field count; field values are the parsed text, before casting.
+    contract's field count; ``value`` gives a field's parsed text, before casting.
     """
-    missing = _any([F.col(f.name).isNull() for f in contract.fields if f.required])
+    missing = _any([value(f.name).isNull() for f in contract.fields if f.required])
     bad_type = _any([
-        F.col(f.name).isNotNull() & (~F.col(f.name).rlike(f.pattern) | F.col(f.name).try_cast(f.cast).isNull())
+        value(f.name).isNotNull() & (~value(f.name).rlike(f.pattern) | value(f.name).try_cast(f.cast).isNull())
         for f in contract.fields if f.pattern
     ])
     too_long = _any([
-        F.coalesce(F.length(F.col(f.name)) > f.max_length, F.lit(False))
+        F.coalesce(F.length(value(f.name)) > f.max_length, F.lit(False))
         for f in contract.fields if f.max_length is not None
     ])
     return (

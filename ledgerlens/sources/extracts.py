@@ -28,7 +28,7 @@ from ledgerlens.sources.contracts import TableContract, reject_reason, text_limi
 QUOTED_FIELD = r'[ \t]*"(?:[^"]++|"")*+"[ \t]*'
 UNQUOTED_FIELD = r'[^,"]*+'
 FIELD = f"(?:{QUOTED_FIELD}|{UNQUOTED_FIELD})"
-RECORD = f"^{FIELD}(?:,{FIELD})*+$"
+RECORD = rf"^{FIELD}(?:,{FIELD})*+\z"
 # Every field preceded by a comma, once a comma is put in front of the line.
 SEPARATED_FIELD = f",({FIELD})"
 
@@ -79,9 +79,17 @@ def data_lines(lines: DataFrame, dedupe: bool = True) -> DataFrame:
     return kept.dropDuplicates([*DELIVERY, "line"]) if dedupe else kept
 
 
+def _with_record(lines: DataFrame) -> DataFrame:
+    """Lines with the field values in ``_fields``.
+
+    The array of one record is exploded so that a filter on the fields stays above it: pushed below, it
+    would parse the line again for each field that it looks at.
+    """
+    return lines.select("*", F.explode(F.array(split_record(F.col("line")))).alias("_fields"))
+
+
 def _with_fields(lines: DataFrame, names: Sequence[str]) -> DataFrame:
-    fields = split_record(F.col("line"))
-    return lines.withColumn("_fields", fields).select(
+    return _with_record(lines).select(
         *lines.columns,
         (F.col("_fields").isNull() | (F.size("_fields") != len(names))).alias("_bad_shape"),
         *[F.get(F.col("_fields"), i).alias(n) for i, n in enumerate(names)],
@@ -132,28 +140,34 @@ def conform_expense_lines(lines: DataFrame) -> DataFrame:
     return classify_expense_lines(lines).select(*DELIVERY, "reject_reason")
 
 
-def classify_known(lines: DataFrame) -> DataFrame:
-    """Data lines of the expense, catalogue and budget files with their outcome, for quarantine and counts."""
-    cols = [*DELIVERY, "line", "reject_reason"]
-    return (
-        classify_expense_lines(lines).select(*cols)
-        .unionByName(classify_area_lines(lines).select(*cols))
-        .unionByName(classify_budget_lines(lines).select(*cols))
-    )
+def _is_known(file_name: Column) -> Column:
+    return file_name.startswith(EXPENSE_PREFIX) | file_name.isin(AREA_FILE, BUDGET_FILE)
+
 
+def line_outcomes(lines: DataFrame) -> DataFrame:
+    """Lines of files of any kind with their ``reject_reason``, from one scan and one parse.
 
-def classify_all(lines: DataFrame) -> DataFrame:
-    """Data lines of every file with their outcome; those of unknown files have no fields to load."""
-    kind_known = (
-        F.col("file_name").startswith(EXPENSE_PREFIX) | F.col("file_name").isin(AREA_FILE, BUDGET_FILE)
+    The file's name says whose rules hold; a file of no known kind has no fields to load.
+    """
+    def outcome(contract: TableContract) -> Column:
+        place = {name: i for i, name in enumerate(contract.names)}
+        bad_shape = F.col("_fields").isNull() | (F.size("_fields") != len(place))
+        return reject_reason(contract, bad_shape, lambda name: F.get("_fields", F.lit(place[name])))
+
+    file_name = F.col("file_name")
+    reason = (
+        F.when(file_name.startswith(EXPENSE_PREFIX), outcome(contracts.EXPENSES))
+        .when(file_name == AREA_FILE, outcome(contracts.AREAS))
+        .when(file_name == BUDGET_FILE, outcome(contracts.BUDGET))
+        .otherwise("field_count")
     )
-    unknown = data_lines(lines.filter(~kind_known)).select(*DELIVERY, "line", F.lit("field_count").alias("reject_reason"))
-    return classify_known(lines).unionByName(unknown)
+    return _with_record(lines).select(*DELIVERY, "line", reason.alias("reject_reason"))
 
 
 def load_rejects(lines: DataFrame) -> DataFrame:
-    """Quarantine: every rejected data line with its text and reason."""
-    return classify_known(lines).filter(F.col("reject_reason").isNotNull())
+    """Quarantine: every rejected data line of the expense, catalogue and budget files with its text and reason."""
+    known = data_lines(lines.filter(_is_known(F.col("file_name"))))
+    return line_outcomes(known).filter(F.col("reject_reason").isNotNull())
 
 
 def load_counts(lines: DataFrame) -> DataFrame:
@@ -161,15 +175,11 @@ def load_counts(lines: DataFrame) -> DataFrame:
 
     Deliveries with no data line at all are kept with zero counts.
     """
-    per_line = classify_all(lines).groupBy("file_name", "received_at").agg(
-        F.count(F.lit(1)).alias("data_lines"),
-        F.count_if(F.col("reject_reason").isNull()).alias("loaded"),
-        F.count_if(F.col("reject_reason").isNotNull()).alias("rejected"),
-    )
-    deliveries = lines.select("file_name", "received_at").distinct()
-    return deliveries.join(per_line, ["file_name", "received_at"], "left").select(
-        "file_name", "received_at",
-        *[F.coalesce(F.col(c), F.lit(0).cast("bigint")).alias(c) for c in ("data_lines", "loaded", "rejected")],
+    is_data, is_good = (F.col("line_no") != 1) & (F.col("line") != ""), F.col("reject_reason").isNull()
+    return line_outcomes(lines.dropDuplicates([*DELIVERY, "line"])).groupBy("file_name", "received_at").agg(
+        F.count_if(is_data).alias("data_lines"),
+        F.count_if(is_data & is_good).alias("loaded"),
+        F.count_if(is_data & ~is_good).alias("rejected"),
     )
 
 

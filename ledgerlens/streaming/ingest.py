@@ -5,25 +5,29 @@ job keeps its progress in a checkpoint folder, so a stopped job resumes where
 it left off.
 
 * ``stream_expense_ingest`` appends accepted lines to the raw expense table,
-  exactly once per (file, line): within a micro-batch the earliest delivery
-  of each file wins, and files claimed by earlier micro-batches are skipped.
+  exactly once per (file, line): the earliest delivery of each file in the first
+  micro-batch that has one claims the file. Later deliveries are skipped, later
+  lines of the claimed one are taken in.
   Every write of micro-batch ``n`` goes to folders named after ``n`` and is
   overwritten if the batch is replayed, so replays never double rows.
-* ``stream_quarterly_actuals`` keeps running sums per area and quarter in
-  Spark's state store. Re-delivered lines carry the same content, so dropping
-  repeated (file, line) keys is enough to count each line once.
+* ``stream_quarterly_actuals`` ingests in the same way and adds each
+  micro-batch's accepted rows to running sums per area and quarter, so what it
+  keeps between batches grows with files and areas, not with lines.
 * ``stream_variance_refresh`` joins those running sums with the static budget
   and catalogue after every micro-batch and replaces the report.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import parse_expense_date, parse_money
 from ledgerlens.functions.sql import AMOUNT, EXPENSE_DATE
 from ledgerlens.operators import variance as V
+from ledgerlens.operators.cleaning import with_parsed_values
 from ledgerlens.session import child_names, is_complete
 from ledgerlens.sources.extracts import (
     DELIVERY,
@@ -61,7 +65,7 @@ def _batch_number(name: str) -> int:
 
 
 def _claimed_files(spark: SparkSession, target: str, batch_id: int) -> DataFrame | None:
-    """Files claimed by micro-batches before ``batch_id``.
+    """The delivery of each file that micro-batches before ``batch_id`` claimed.
 
     Every ``COMPACT_EVERY`` batches the per-batch claim folders are folded into
     one compacted folder, so a long-running stream reads one compacted table
@@ -83,26 +87,41 @@ def _claimed_files(spark: SparkSession, target: str, batch_id: int) -> DataFrame
     paths = ([f"{compacted_root}/upto={base}"] if done else []) + [f"{claims_root}/{BATCH_PREFIX}{b}" for b in recent]
     if not paths:
         return None
-    claims = spark.read.parquet(*paths).select("file_name")
+    claims = spark.read.parquet(*paths).select("file_name", "received_at")
     if batch_id > base and batch_id % COMPACT_EVERY == 0:
         claims.write.mode("overwrite").parquet(f"{compacted_root}/upto={batch_id}")
         claims = spark.read.parquet(f"{compacted_root}/upto={batch_id}")
     return claims
 
 
+def _ingested_lines(spark: SparkSession, target: str, batch_id: int) -> DataFrame:
+    """Which lines the micro-batches before ``batch_id`` took in, rejected ones included."""
+    earlier = [
+        n for n in child_names(spark, f"{target}/files")
+        if n.startswith(BATCH_PREFIX) and _batch_number(n) < batch_id and is_complete(spark, f"{target}/files/{n}")
+    ]
+    folders = [f"{target}/{kind}/{n}" for kind in ("rows", "quarantine") for n in earlier]
+    return spark.read.schema(LOADED_EXPENSES).parquet(*folders).select(*DELIVERY)
+
+
 def _ingest_batch(target: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         expense = batch.filter(F.col("file_name").startswith(EXPENSE_PREFIX))
         first = expense.groupBy("file_name").agg(F.min("received_at").alias("received_at"))
         claimed = _claimed_files(spark, target, batch_id)
+        continued = None
         if claimed is not None:
+            continued = expense.join(claimed, ["file_name", "received_at"], "left_semi")
             first = first.join(claimed, "file_name", "left_anti")
         name = f"{BATCH_PREFIX}{batch_id}"
         staging = f"{target}/staging/{name}"
         first.write.mode("overwrite").parquet(f"{staging}/first")
         first = spark.read.parquet(f"{staging}/first")
         lines = expense.join(first, ["file_name", "received_at"], "left_semi")
+        if continued is not None and not continued.isEmpty():
+            # More of a delivery that came in several micro-batches; copies of its earlier lines stay out.
+            lines = lines.unionByName(continued.join(_ingested_lines(spark, target, batch_id), list(DELIVERY), "left_anti"))
         classify_expense_lines(lines).write.mode("overwrite").parquet(f"{staging}/classified")
         classified = spark.read.parquet(f"{staging}/classified")
         classified.filter(F.col("reject_reason").isNull()).select(*DELIVERY, *EXPENSE_FIELDS).write.mode(
@@ -119,9 +138,7 @@ def _ingest_batch(target: str):
 
 def stream_expense_ingest(lines: DataFrame, target: str, checkpoint: str, available_now: bool = True):
     """Start the ingest query; returns the running ``StreamingQuery``."""
-    writer = lines.writeStream.foreachBatch(_ingest_batch(target)).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return _start(lines, _ingest_batch(target), checkpoint, available_now)
 
 
 def ingested_expenses(spark: SparkSession, target: str) -> DataFrame:
@@ -133,52 +150,52 @@ def ingested_expenses(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.option("basePath", f"{target}/rows").parquet(*paths).select(*DELIVERY, *EXPENSE_FIELDS)
 
 
-def running_actuals(lines: DataFrame) -> DataFrame:
-    """Streaming sums of dated spend per area and quarter, each line counted once."""
-    # Copies and re-deliveries of a line share (file, line): one stateful dedupe covers both.
-    accepted = classify_expense_lines(lines, dedupe=False).filter(F.col("reject_reason").isNull())
-    dated = accepted.select(
-        "file_name", "line_no", "area_id",
-        parse_money(F.col("amount_text")).alias("amount"),
-        parse_expense_date(F.col("date_text")).alias("expense_date"),
-    ).dropDuplicates(["file_name", "line_no"])
-    return (
-        dated.filter(F.col("expense_date").isNotNull())
-        .groupBy("area_id", F.quarter("expense_date").alias("quarter"))
-        .agg(F.sum("amount").cast(V.ACTUAL).alias("actual"), F.count(F.lit(1)).alias("expense_rows"))
-    )
+def _finished_batches(spark: SparkSession, folder: str) -> list[int]:
+    """Numbers of the micro-batches with a complete result in ``folder``, ascending."""
+    names = [n for n in child_names(spark, folder) if n.startswith(BATCH_PREFIX) and is_complete(spark, f"{folder}/{n}")]
+    return sorted(map(_batch_number, names))
+
 
+def _add_to_actuals(target: str, report: Callable[[DataFrame], DataFrame]):
+    """Ingest a micro-batch, add its rows to the sums of the batch before it, and write the ``report`` on them."""
+    ingest = _ingest_batch(f"{target}/expenses")
 
-def _replace_result(target: str, transform=None):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        result = transform(batch) if transform else batch
-        result.write.mode("overwrite").parquet(f"{target}/{BATCH_PREFIX}{batch_id}")
+        spark, sums = batch.sparkSession, f"{target}/sums"
+        ingest(batch, batch_id)
+        rows = spark.read.schema(LOADED_EXPENSES).parquet(f"{target}/expenses/rows/{BATCH_PREFIX}{batch_id}")
+        actuals = V.actuals_by_quarter(with_parsed_values(rows), with_rows=True)
+        before = [n for n in _finished_batches(spark, sums) if n < batch_id]
+        if before:
+            actuals = actuals.unionByName(spark.read.parquet(f"{sums}/{BATCH_PREFIX}{before[-1]}")).groupBy("area_id", "quarter").agg(
+                F.sum("actual").cast(V.ACTUAL).alias("actual"), F.sum("expense_rows").alias("expense_rows")
+            )
+        actuals.write.mode("overwrite").parquet(f"{sums}/{BATCH_PREFIX}{batch_id}")
+        current = spark.read.parquet(f"{sums}/{BATCH_PREFIX}{batch_id}")
+        report(current).write.mode("overwrite").parquet(f"{target}/{BATCH_PREFIX}{batch_id}")
 
     return handle
 
 
 def latest_result(spark: SparkSession, target: str) -> DataFrame:
     """The newest complete result written by a streaming job."""
-    done = sorted(
-        int(n[len(BATCH_PREFIX):]) for n in child_names(spark, target)
-        if n.startswith(BATCH_PREFIX) and is_complete(spark, f"{target}/{n}")
-    )
+    done = _finished_batches(spark, target)
     if not done:
         raise RuntimeError(f"no result has been written under {target}")
     return spark.read.parquet(f"{target}/{BATCH_PREFIX}{done[-1]}")
 
 
-def stream_quarterly_actuals(lines: DataFrame, target: str, checkpoint: str, available_now: bool = True):
-    """Start the running-actuals query; each micro-batch writes the full current sums."""
-    writer = (
-        running_actuals(lines).writeStream.outputMode("complete")
-        .foreachBatch(_replace_result(target))
-        .option("checkpointLocation", checkpoint)
-    )
+def _start(lines: DataFrame, handle, checkpoint: str, available_now: bool):
+    writer = lines.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
+def stream_quarterly_actuals(lines: DataFrame, target: str, checkpoint: str, available_now: bool = True):
+    """Start the running-actuals query; each micro-batch writes the full current sums."""
+    return _start(lines, _add_to_actuals(target, lambda actuals: actuals), checkpoint, available_now)
+
+
 def stream_variance_refresh(
     lines: DataFrame, budget: DataFrame, areas: DataFrame, target: str, checkpoint: str, available_now: bool = True
 ):
@@ -188,13 +205,7 @@ def stream_variance_refresh(
     def report(actuals: DataFrame) -> DataFrame:
         return V.quarterly_variance(actuals.select("area_id", "quarter", "actual"), budget_q, areas)
 
-    writer = (
-        running_actuals(lines).writeStream.outputMode("complete")
-        .foreachBatch(_replace_result(target, report))
-        .option("checkpointLocation", checkpoint)
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return _start(lines, _add_to_actuals(target, report), checkpoint, available_now)
 
 
 def late_delivery_report(ingested: DataFrame) -> DataFrame:

@@ -7,6 +7,8 @@ import re
 import pytest
 
 from ledgerlens import jobs
+from ledgerlens.sources import extracts
+from ledgerlens.tables import read_table
 
 LAZY_JOBS = [
     "actuals_by_quarter", "budget_by_quarter", "quarterly_variance", "top_overruns", "company_variance",
@@ -52,3 +54,14 @@ def test_cell_lookup_filters_at_the_scan(spark, sf001):
 def test_top_overruns_is_a_bounded_top_k(spark, sf001):
     plan = _plan(jobs.top_overruns(spark, sf001))
     assert "TakeOrderedAndProject" in plan
+
+
+@pytest.mark.parametrize("load", [extracts.load_counts, extracts.load_rejects, extracts.load_expense_extract, extracts.load_budget_extract])
+def test_delivered_lines_are_read_and_parsed_once(spark, sf001, load):
+    plan = _plan(load(read_table(spark, sf001, "extract_lines")))
+    assert plan.count("FileScan") == plan.count("regexp_extract_all(") == 1
+
+
+def test_scorecard_reads_the_expenses_once(spark, sf001):
+    # One scan of the expenses and one of the catalogue.
+    assert _plan(jobs.data_quality_scorecard(spark, sf001)).count("FileScan") == 2

@@ -18,6 +18,7 @@ from ledgerlens.operators.cleaning import with_parsed_values
 from ledgerlens.plans import star_schema
 from ledgerlens.session import new_run_dir
 from ledgerlens.sources import incremental
+from ledgerlens.streaming import ingest
 from ledgerlens.tables import BUDGET_BACKFILL, read_table
 
 LINES = "file_name string, received_at timestamp, line_no long, line string"
@@ -186,3 +187,18 @@ def test_star_schema_dimensions_cover_the_facts(spark, odd):
     assert len(dimension) == len(set(dimension)) and used <= set(dimension) and None in used
     dates = spark.read.parquet(f"{target}/time_dimension")
     assert dates.count() == dates.select("date").distinct().count() > 0
+
+
+def test_a_delivery_split_over_files_is_ingested_whole_and_once(spark):
+    """One file per micro-batch: later lines of a claimed delivery count, copies and re-deliveries do not."""
+    folder, day = new_run_dir(spark, "test"), datetime(2024, 4, 1)
+    parts = [[(day, 2), (day, 3)], [(day, 3), (day, 4)], [(datetime(2024, 6, 1), n) for n in (2, 3, 4, 5)]]
+    for number, part in enumerate(parts):
+        rows = [("expenses/a.csv", received, line, EXPENSE) for received, line in part]
+        spark.createDataFrame(rows, LINES).coalesce(1).write.parquet(f"{folder}/landing/{number}")
+    stream = ingest.delivery_stream(spark, f"{folder}/landing/*", max_files_per_trigger=1)
+    ingest.run_to_end(ingest.stream_expense_ingest(stream, f"{folder}/table", f"{folder}/log"))
+    taken = [(row["received_at"], row["line_no"]) for row in ingest.ingested_expenses(spark, f"{folder}/table").collect()]
+    assert sorted(taken) == [(day, 2), (day, 3), (day, 4)]
+    ingest.run_to_end(ingest.stream_quarterly_actuals(stream, f"{folder}/sums", f"{folder}/sums_log"))
+    assert [tuple(row) for row in ingest.latest_result(spark, f"{folder}/sums").collect()] == [("A01", 1, Decimal(30), 3)]
