@@ -30,6 +30,8 @@ INLINE = frozenset(
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # A start tag of these ends an open one of the same group.
 SIBLINGS = {"p": ("p",), "li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
+# A list or table starts items of its own and leaves those around it open.
+NESTING = frozenset("ul ol dl table select article section blockquote".split())
 # Elements that never hold an article's text.
 FURNITURE = frozenset(
     "head title script style noscript template nav header footer aside form button select textarea iframe svg canvas "
@@ -89,13 +91,17 @@ class Blocks(HTMLParser):
         if tag in EMPTY:
             return
         for other in SIBLINGS.get(tag, ()):
-            if any(name == other for name, _, _ in self.open[-6:]):
+            if self._open_sibling(other):
                 self.handle_endtag(other)
         marks = " ".join(value for name, value in attrs if name == "class" and value)
         hides = self._hides(tag, attrs)
         self.open.append((tag, f"{tag}.{marks}" if marks else tag, hides))
         self.hidden += hides
 
+    def _open_sibling(self, tag: str) -> bool:
+        nearest = next((name for name, _, _ in reversed(self.open) if name == tag or name in NESTING), None)
+        return nearest == tag
+
     def _hides(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
         if tag in ("html", "body", "article", "main"):
             return False

@@ -81,6 +81,13 @@ def test_main_text(spark):
     assert [row["main_text"] for row in extract_main_text(rows).orderBy("page_id").collect()] == ["", "", "", expected, "deep"]
 
 
+def test_nested_lists_and_tables_stay_inside_what_hides_them():
+    layout = "<table><tr><td class=sidebar><table><tr><td>Latest news, more.<tr><td>Second, row.</table><td><p>An article, in full.<p>Two, parts.</table>"
+    assert extract(layout) == "An article, in full. Two, parts."
+    items = "<article><ul><li>First, point.<ul class=related><li>Read this, too.<li>And this.</ul><li>Second, point.</ul></article>"
+    assert extract(items) == "First, point. Second, point."
+
+
 def test_archives_return_what_was_written(spark, monkeypatch):
     pages = [(i, f"http://x/{i}", "é\r\n\r\n" * (i % 5) + "page" * (i % 7)) for i in range(90)] + [(90, None, None), (91, "u\n v", "")]
     table = spark.createDataFrame(pages, "page_id long, url string, html string")
