@@ -297,8 +297,7 @@ def rebuild_clean_expenses(raw: DataFrame, run_dir: str) -> DataFrame:
     Raises if the clean table's row count differs from the raw count.
     """
     backup = S.snapshot(raw, f"{run_dir}/expenses_raw_backup")
-    positioned = C.with_row_position(backup)
-    clean = S.write_table(C.clean_expenses(positioned, tiebreak="_row"), f"{run_dir}/expenses")
+    clean = C.write_clean_expenses(backup, f"{run_dir}/expenses")
     raw_rows, clean_rows = backup.count(), clean.count()
     if raw_rows != clean_rows:
         raise RuntimeError(f"cleaning changed the row count: {raw_rows} raw, {clean_rows} clean")

@@ -22,6 +22,8 @@ from ledgerlens.functions import (
 )
 from ledgerlens.functions.sql import AMOUNT, EXPENSE_DATE, percent_sql
 from ledgerlens.operators.keys import assign_gapless_keys
+from ledgerlens.session import new_run_dir, remove_folder
+from ledgerlens.sources.sinks import write_table
 
 CLEAN_COLUMNS = (
     "expense_key", "source_expense_id", "date_text", "expense_date", "area_id", "area_label",
@@ -70,14 +72,17 @@ def with_parsed_values(raw: DataFrame) -> DataFrame:
     return raw.transform(clean_amounts).transform(clean_dates)
 
 
-def clean_expenses(raw: DataFrame, num_partitions: int | None = None, tiebreak: str | None = None) -> DataFrame:
+def clean_expenses(
+    raw: DataFrame, num_partitions: int | None = None, tiebreak: str | None = None, stage: str | None = None
+) -> DataFrame:
     """The 12-column clean expense table, numbered 1..N by a new ``expense_key``.
 
     Keys follow the source id, then the clean date (NULL last), then the other
     output columns (NULL last); rows equal in all of them are interchangeable.
     ``tiebreak`` names a column of ``raw`` that orders such equal rows
     deterministically (a row's file and position, say), so that many copies of
-    one row can still spread over several ranges; it is not output.
+    one row can still spread over several ranges; it is not output. ``stage`` is
+    where the sorted rows are kept until the result is written.
     """
     cleaned = with_clean_values(raw).withColumnRenamed("expense_id", "source_expense_id")
     order = [
@@ -89,7 +94,7 @@ def clean_expenses(raw: DataFrame, num_partitions: int | None = None, tiebreak:
     ]
     if tiebreak:
         order.append(F.col(tiebreak).asc())
-    keyed = assign_gapless_keys(cleaned, order, "expense_key", num_partitions)
+    keyed = assign_gapless_keys(cleaned, order, "expense_key", num_partitions, stage)
     return keyed.select(*CLEAN_COLUMNS)
 
 
@@ -98,6 +103,15 @@ def with_row_position(scan: DataFrame, name: str = "_row") -> DataFrame:
     return scan.select("*", F.struct(F.col("_metadata.file_path"), F.col("_metadata.row_index")).alias(name))
 
 
+def write_clean_expenses(scan: DataFrame, target: str) -> DataFrame:
+    """The clean table of a Parquet scan, written to the new folder ``target``; nothing else is left behind."""
+    spark = scan.sparkSession
+    stage = new_run_dir(spark, "stage")
+    clean = write_table(clean_expenses(with_row_position(scan), tiebreak="_row", stage=stage), target)
+    remove_folder(spark, stage)
+    return clean
+
+
 def assign_expense_keys(raw: DataFrame, num_partitions: int | None = None, tiebreak: str | None = None) -> DataFrame:
     """Raw expenses numbered 1..N by id, clean date, then the raw text columns.
 

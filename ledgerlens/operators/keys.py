@@ -25,12 +25,14 @@ def assign_gapless_keys(
     order_by: Sequence[Column],
     key_col: str,
     num_partitions: int | None = None,
+    stage: str | None = None,
 ) -> DataFrame:
     """``df`` with ``key_col`` numbering its rows 1..N in ``order_by`` order.
 
     The numbering does not depend on the input partitioning. The ranged rows are
     written once to the shared folder so that the counts and the final numbering
-    see the same rows, and so that a lost executor does not force a re-sort.
+    see the same rows, and so that a lost executor does not force a re-sort. A
+    caller that writes the result names the folder ``stage`` and removes it then.
     """
     spark = df.sparkSession
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -40,7 +42,8 @@ def assign_gapless_keys(
         .sortWithinPartitions(*order_by)
         .withColumn("_part", part)
         # monotonically_increasing_id is (partition << 33) + position in partition.
-        .withColumn("_pos", F.monotonically_increasing_id() - F.shiftleft(part.cast("long"), 33))
+        .withColumn("_pos", F.monotonically_increasing_id() - F.shiftleft(part.cast("long"), 33)),
+        stage,
     )
     counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
     offsets = counts.select(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import variance as V
-from ledgerlens.operators.cleaning import clean_expenses, with_row_position
+from ledgerlens.operators.cleaning import write_clean_expenses
 from ledgerlens.sources import extracts as X
 from ledgerlens.sources.sinks import BACKFILL_BUDGET_SQL, backfill_budget, replace_table, snapshot, write_table
 
@@ -39,7 +39,7 @@ def rebuild_from_deliveries(lines: DataFrame, backfill: DataFrame, target: str,
 
     expenses, areas, budget = tables
     backup = snapshot(expenses, f"{target}/expenses_raw_backup")
-    clean = write_table(clean_expenses(with_row_position(backup), tiebreak="_row"), f"{target}/expenses")
+    clean = write_clean_expenses(backup, f"{target}/expenses")
     completed = write_table(backfill_budget(budget, backfill), f"{target}/budget")
     report = V.quarterly_variance(V.actuals_by_quarter(clean), V.budget_by_quarter(completed), areas)
     return replace_table(report, name, target)

@@ -17,11 +17,12 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.operators import variance as V
-from ledgerlens.operators.cleaning import clean_expenses, with_row_position
+from ledgerlens.operators.cleaning import write_clean_expenses
 from ledgerlens.session import child_names, is_complete
 from ledgerlens.sources.sinks import BACKFILL_BUDGET_SQL, backfill_budget, publish_view, write_table
 
@@ -32,10 +33,10 @@ def finished_attempt(spark: SparkSession, folder: str) -> str | None:
     return next((attempt for attempt in attempts if is_complete(spark, attempt)), None)
 
 
-def run_step(spark: SparkSession, folder: str, build: Callable[[], DataFrame]) -> DataFrame:
-    """The rows that ``build`` gives, written under ``folder`` unless an earlier run finished that."""
+def run_step(spark: SparkSession, folder: str, write: Callable[[str], DataFrame]) -> DataFrame:
+    """The table that ``write`` puts into the new folder it is given, or the one that an earlier run finished."""
     done = finished_attempt(spark, folder)
-    return spark.read.parquet(done) if done else write_table(build(), f"{folder}/attempt-{uuid.uuid4().hex}")
+    return spark.read.parquet(done) if done else write(f"{folder}/attempt-{uuid.uuid4().hex}")
 
 
 def refresh_variance_report(
@@ -48,10 +49,10 @@ def refresh_variance_report(
 ) -> DataFrame:
     """Run or resume the refresh under ``state`` and return the published report."""
     spark = raw.sparkSession
-    backup = run_step(spark, f"{state}/expenses_raw_backup", lambda: raw)
-    clean = run_step(spark, f"{state}/expenses", lambda: clean_expenses(with_row_position(backup), tiebreak="_row"))
-    budget_in = run_step(spark, f"{state}/budget_before", lambda: budget)
-    filled = run_step(spark, f"{state}/budget", lambda: backfill_budget(budget_in, backfill))
+    backup = run_step(spark, f"{state}/expenses_raw_backup", partial(write_table, raw))
+    clean = run_step(spark, f"{state}/expenses", partial(write_clean_expenses, backup))
+    budget_in = run_step(spark, f"{state}/budget_before", partial(write_table, budget))
+    filled = run_step(spark, f"{state}/budget", partial(write_table, backfill_budget(budget_in, backfill)))
     report = V.quarterly_variance(V.actuals_by_quarter(clean), V.budget_by_quarter(filled), areas)
     return publish_view(report, view_name)
 

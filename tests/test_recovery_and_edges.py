@@ -16,7 +16,7 @@ from ledgerlens.operators import area_keys, learning, variance
 from ledgerlens.operators import forecast as forecasts
 from ledgerlens.operators.cleaning import with_parsed_values
 from ledgerlens.plans import star_schema
-from ledgerlens.session import new_run_dir
+from ledgerlens.session import child_names, new_run_dir, shared_dir
 from ledgerlens.sources import incremental
 from ledgerlens.streaming import ingest
 from ledgerlens.tables import BUDGET_BACKFILL, read_table
@@ -202,3 +202,10 @@ def test_a_delivery_split_over_files_is_ingested_whole_and_once(spark):
     assert sorted(taken) == [(day, 2), (day, 3), (day, 4)]
     ingest.run_to_end(ingest.stream_quarterly_actuals(stream, f"{folder}/sums", f"{folder}/sums_log"))
     assert [tuple(row) for row in ingest.latest_result(spark, f"{folder}/sums").collect()] == [("A01", 1, Decimal(30), 3)]
+
+
+def test_cleaning_leaves_no_sorted_copy_behind(spark, tiny):
+    stages = f"{shared_dir(spark)}/ledgerlens/stage"
+    before = child_names(spark, stages)
+    assert jobs.clean_expenses(spark, tiny).count() > 0
+    assert child_names(spark, stages) == before
