@@ -3,9 +3,11 @@
 A page's blocks of text lie at the end of paths from the root to a leaf, such as
 ``html/body/article/p``. Articles put much punctuated text on few paths, menus and notices
 little text on many. For every path the text length and the punctuation of its blocks are
-added up and divided by the number of blocks. Both ratios are smoothed with those of the element
+added up and divided by the number of blocks; of a long block only the beginning counts, so that it
+does not outweigh ordinary paragraphs. Both ratios are smoothed with those of the element
 around the path, so that a headline shares in the paragraphs beside it, then multiplied, and
-blocks on paths above a share of the best value are kept.
+blocks on paths above a share of the best value are content. Headings, lists and tables that stand in
+the same article or section as content are kept with it, however short they are.
 """
 
 from __future__ import annotations
@@ -49,6 +51,10 @@ SPACE = re.compile(r"\s+")
 
 # Share of the best path's value from which a path counts as content.
 CONTENT_SHARE = 0.1
+# Characters of a block that count towards its path's value: about a short paragraph.
+COUNTED = 300
+# Elements that hold content together with what belongs to it.
+HOLDERS = frozenset("article main section div td".split())
 # Elements around a path count from this depth on: above it html and body hold the whole page.
 PAGE_DEPTH = 3
 
@@ -59,6 +65,7 @@ class Block(NamedTuple):
     path: tuple[str, ...]
     text: str
     linked: int
+    elements: tuple[int, ...]
 
 
 class Blocks(HTMLParser):
@@ -66,7 +73,8 @@ class Blocks(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str, bool]] = []
+        self.open: list[tuple[str, str, bool, int]] = []
+        self.elements = 0
         self.blocks: list[Block] = []
         self.parts: list[str] = []
         self.linked = self.links = self.hidden = 0
@@ -74,8 +82,9 @@ class Blocks(HTMLParser):
     def _end_block(self) -> None:
         text = SPACE.sub(" ", "".join(self.parts)).strip()
         if text:
-            path = tuple(name for _, name, _ in self.open if name)
-            self.blocks.append(Block(path, text, self.linked))
+            path = tuple(name for _, name, _, _ in self.open if name)
+            elements = tuple(element for _, name, _, element in self.open if name)
+            self.blocks.append(Block(path, text, self.linked, elements))
         self.parts, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -83,7 +92,7 @@ class Blocks(HTMLParser):
             self.parts.append(" ")
         if tag in INLINE:
             if tag not in EMPTY:
-                self.open.append((tag, "", self._hides(tag, attrs)))
+                self.open.append((tag, "", self._hides(tag, attrs), 0))
                 self.links += tag == "a"
                 self.hidden += self.open[-1][2]
             return
@@ -95,18 +104,19 @@ class Blocks(HTMLParser):
                 self.handle_endtag(other)
         marks = " ".join(value for name, value in attrs if name == "class" and value)
         hides = self._hides(tag, attrs)
-        self.open.append((tag, f"{tag}.{marks}" if marks else tag, hides))
+        self.elements += 1
+        self.open.append((tag, f"{tag}.{marks}" if marks else tag, hides, self.elements))
         self.hidden += hides
 
     def _open_sibling(self, tag: str) -> bool:
-        nearest = next((name for name, _, _ in reversed(self.open) if name == tag or name in NESTING), None)
+        nearest = next((name for name, _, _, _ in reversed(self.open) if name == tag or name in NESTING), None)
         return nearest == tag
 
     def _hides(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
         if tag in ("html", "body", "article", "main"):
             return False
         if tag in FURNITURE:
-            return not (tag == "header" and any(name == "article" for name, _, _ in self.open))
+            return not (tag == "header" and any(name == "article" for name, _, _, _ in self.open))
         return any(
             name == "hidden" or name in ("class", "id", "role") and value and MARKS.search(value) for name, value in attrs
         )
@@ -114,10 +124,10 @@ class Blocks(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
             self._end_block()
-        if not any(name == tag for name, _, _ in self.open):
+        if not any(name == tag for name, _, _, _ in self.open):
             return
         while True:
-            name, _, hides = self.open.pop()
+            name, _, hides, _ = self.open.pop()
             self.hidden -= hides
             self.links -= name == "a"
             if name == tag:
@@ -145,8 +155,9 @@ def path_values(blocks: list[Block]) -> dict[tuple[str, ...], float]:
     """
     sums: dict[tuple[str, ...], np.ndarray] = defaultdict(lambda: np.zeros(4))
     for block in blocks:
-        free = max(0, len(block.text) - block.linked)
-        sums[block.path] += (len(block.text), len(PUNCTUATION.findall(block.text)), 1, free)
+        counted = block.text[:COUNTED]
+        free = max(0.0, 1 - block.linked / len(block.text))
+        sums[block.path] += (len(counted), len(PUNCTUATION.findall(counted)), 1, free * len(counted))
     around: dict[tuple[str, ...], np.ndarray] = defaultdict(lambda: np.zeros(4))
     for path, own in sums.items():
         for depth in range(min(PAGE_DEPTH, len(path) - 1), len(path)):
@@ -159,6 +170,14 @@ def path_values(blocks: list[Block]) -> dict[tuple[str, ...], float]:
     return values
 
 
+def holder(block: Block) -> int | None:
+    """The article around a block, or else the nearest element that can hold content; none if that is the page."""
+    tags = [name.split(".")[0] for name in block.path]
+    if "article" in tags:
+        return block.elements[len(tags) - 1 - tags[::-1].index("article")]
+    return next((element for tag, element in zip(reversed(tags), reversed(block.elements)) if tag in HOLDERS), None)
+
+
 def extract(html: str | None) -> str:
     """The article's blocks, joined by one space; empty if there is none."""
     blocks = text_blocks(html or "")
@@ -168,7 +187,12 @@ def extract(html: str | None) -> str:
     blocks = inside or blocks
     values = path_values(blocks)
     least = CONTENT_SHARE * max(values.values())
-    return " ".join(block.text for block in blocks if values[block.path] >= least)
+    holders = {holder(block) for block in blocks if values[block.path] >= least} - {None}
+    return " ".join(
+        block.text
+        for block in blocks
+        if values[block.path] >= least or 2 * block.linked <= len(block.text) and not holders.isdisjoint(block.elements)
+    )
 
 
 def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:

@@ -88,6 +88,21 @@ def test_nested_lists_and_tables_stay_inside_what_hides_them():
     assert extract(items) == "First, point. Second, point."
 
 
+def test_short_parts_of_an_article_stay():
+    sentence = "Some words, and a few more of them. "
+    paragraph = lambda size: (sentence * size)[:size].strip()
+    items = [f"Item {i}" for i in range(60)]
+    listed = "<ul>" + "".join(f"<li>{item}" for item in items) + "</ul>"
+    table = "<table><tr><th>Size<th>Price<tr><td>10<td>20</table>"
+    long, short, huge = paragraph(1500), paragraph(300), paragraph(30000)
+    for start, end in (("<article>", "</article>"), ("<div class=page><div class=story>", "</div></div>")):
+        page = "<html><body><div class=top><p>Home</div>" + start + "{}" + end + "<div class=low><p>Imprint</div></body></html>"
+        parts = f"<h1>Headline</h1><p>{long}<p>{long}<h2>Part</h2>{listed}{table}<p>{long}"
+        assert extract(page.format(parts)) == " ".join(["Headline", long, long, "Part", *items, "Size Price 10 20", long])
+        quoted = f"<p>{short}" * 20 + f"</p><blockquote>{huge}</blockquote>"
+        assert extract(page.format(quoted)) == " ".join([short] * 20 + [huge])
+
+
 def test_archives_return_what_was_written(spark, monkeypatch):
     pages = [(i, f"http://x/{i}", "é\r\n\r\n" * (i % 5) + "page" * (i % 7)) for i in range(90)] + [(90, None, None), (91, "u\n v", "")]
     table = spark.createDataFrame(pages, "page_id long, url string, html string")
