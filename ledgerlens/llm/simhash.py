@@ -12,7 +12,7 @@ fingerprints of different families.
 from __future__ import annotations
 
 import math
-from itertools import combinations
+from itertools import combinations, islice
 
 import numpy as np
 import pandas as pd
@@ -44,7 +44,7 @@ def fingerprint(text: str | None, shingle: int) -> int:
     digest = xxhash.xxh64_intdigest
     ones = np.zeros(BITS, np.int64)
     for _ in range(0, count, HASHES_AT_ONCE):
-        hashes = [digest(line[start:end], SEED) for (start, end), _ in zip(spans, range(HASHES_AT_ONCE))]
+        hashes = [digest(line[start:end], SEED) for start, end in islice(spans, HASHES_AT_ONCE)]
         bits = np.unpackbits(np.array(hashes, "<u8").view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
         ones += bits.sum(axis=0, dtype=np.int64)
     return int(np.packbits(2 * ones > count, bitorder="little").view("<i8")[0])
