@@ -39,7 +39,8 @@ FURNITURE = frozenset(
     "head title script style noscript template nav header footer aside form button select textarea iframe svg canvas "
     "object dialog menu audio video".split()
 )
-# Words in an element's class, id or role that mark what stands around an article.
+# Words in an element's class, id or role that mark what stands around an article. They hide the element, unless it
+# also holds the article: layouts name a wrapper after the sidebar or banner inside it.
 MARKS = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|masthead|menu"
     r"|modal|nav\w*|newsletter|notices?|popup|promo\w*|related|replies|reply|share|sharing|sidebar|social|sponsor\w*"
@@ -53,6 +54,10 @@ SPACE = re.compile(r"\s+")
 CONTENT_SHARE = 0.1
 # Characters of a block that count towards its path's value: about a short paragraph.
 COUNTED = 300
+# An article counts as the page's own if it has this share of the text that no mark hides; a teaser has less.
+ARTICLE_SHARE = 0.25
+# An element with this share of the page's text is a wrapper around the page.
+WRAPPER_SHARE = 0.8
 # Elements that hold content together with what belongs to it.
 HOLDERS = frozenset("article main section div td".split())
 # Elements around a path count from this depth on: above it html and body hold the whole page.
@@ -66,15 +71,17 @@ class Block(NamedTuple):
     text: str
     linked: int
     elements: tuple[int, ...]
+    marked: frozenset[int]
 
 
 class Blocks(HTMLParser):
-    """Collects the text blocks of a page outside of its furniture."""
+    """Collects the text blocks of a page outside of its furniture, with the marked elements around each."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, str, bool, int]] = []
         self.elements = 0
+        self.marked: set[int] = set()
         self.blocks: list[Block] = []
         self.parts: list[str] = []
         self.linked = self.links = self.hidden = 0
@@ -84,7 +91,7 @@ class Blocks(HTMLParser):
         if text:
             path = tuple(name for _, name, _, _ in self.open if name)
             elements = tuple(element for _, name, _, element in self.open if name)
-            self.blocks.append(Block(path, text, self.linked, elements))
+            self.blocks.append(Block(path, text, self.linked, elements, frozenset(self.marked.intersection(elements))))
         self.parts, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -92,7 +99,7 @@ class Blocks(HTMLParser):
             self.parts.append(" ")
         if tag in INLINE:
             if tag not in EMPTY:
-                self.open.append((tag, "", self._hides(tag, attrs), 0))
+                self.open.append((tag, "", self._hides(tag, attrs) or self._marks(tag, attrs), 0))
                 self.links += tag == "a"
                 self.hidden += self.open[-1][2]
             return
@@ -105,6 +112,8 @@ class Blocks(HTMLParser):
         marks = " ".join(value for name, value in attrs if name == "class" and value)
         hides = self._hides(tag, attrs)
         self.elements += 1
+        if self._marks(tag, attrs):
+            self.marked.add(self.elements)
         self.open.append((tag, f"{tag}.{marks}" if marks else tag, hides, self.elements))
         self.hidden += hides
 
@@ -117,9 +126,12 @@ class Blocks(HTMLParser):
             return False
         if tag in FURNITURE:
             return not (tag == "header" and any(name == "article" for name, _, _, _ in self.open))
-        return any(
-            name == "hidden" or name in ("class", "id", "role") and value and MARKS.search(value) for name, value in attrs
-        )
+        return any(name == "hidden" for name, _ in attrs)
+
+    def _marks(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+        if tag in ("html", "body", "article", "main"):
+            return False
+        return any(name in ("class", "id", "role") and value and MARKS.search(value) for name, value in attrs)
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
@@ -139,13 +151,35 @@ class Blocks(HTMLParser):
             self.linked += len(data) if self.links else 0
 
 
+def wrappers(blocks: list[Block]) -> set[int]:
+    """Marked elements that hold the page's article, its main element or nearly all of its text."""
+    sizes: dict[int, int] = defaultdict(int)
+    around: dict[str, dict[int, frozenset[int]]] = {"article": {}, "main": {}}
+    for block in blocks:
+        for depth, (name, element) in enumerate(zip(block.path, block.elements)):
+            sizes[element] += len(block.text)
+            tag = name.split(".")[0]
+            if tag in around:
+                around[tag].setdefault(element, block.marked.intersection(block.elements[:depth]))
+    plain = sum(len(block.text) for block in blocks if not block.marked)
+    longest = max(around["article"], key=sizes.__getitem__, default=None)
+    found = set().union(*around["main"].values())
+    if longest is not None and sizes[longest] >= ARTICLE_SHARE * plain:
+        return found | around["article"][longest]
+    total = sum(len(block.text) for block in blocks)
+    return found | {element for block in blocks for element in block.marked if sizes[element] >= WRAPPER_SHARE * total}
+
+
 def text_blocks(html: str) -> list[Block]:
-    """The page's blocks in order, white space collapsed and character references decoded."""
+    """The page's blocks in order without marked ones, white space collapsed and character references decoded."""
     parser = Blocks()
     parser.feed(html)
     parser.close()
     parser._end_block()
-    return parser.blocks
+    if not parser.marked:
+        return parser.blocks
+    shown = wrappers(parser.blocks)
+    return [block for block in parser.blocks if block.marked <= shown]
 
 
 def path_values(blocks: list[Block]) -> dict[tuple[str, ...], float]:

@@ -103,6 +103,20 @@ def test_short_parts_of_an_article_stay():
         assert extract(page.format(quoted)) == " ".join([short] * 20 + [huge])
 
 
+def test_marked_wrappers_show_the_article_inside():
+    story = "<h1>Headline</h1>" + "<p>A paragraph, with commas, and a full stop at its end." * 5
+    text = " ".join(["Headline"] + ["A paragraph, with commas, and a full stop at its end."] * 5)
+    side = "<div class=sidebar><p>Read this, too.</div>"
+    comments = "<div class=comments>" + "<article><p>No, I disagree, wholly.</article>" * 40 + "</div>"
+    for name in ("content with-sidebar", "has-sidebar", "no-sidebar", "banner"):
+        for tag in ("article", "main", "div"):
+            page = f"<html><body><div class='{name}'><{tag}>{story}</{tag}>{side}</div>"
+            assert extract(page) == text
+        assert extract(f"<html><body><div id='{name}'><article>{story}</article></div>{comments}") == text
+    related = "<div class=related><article><p>Another story.</article></div>"
+    assert extract(f"<html><body><div class=story>{story}</div>{related}") == text
+
+
 def test_archives_return_what_was_written(spark, monkeypatch):
     pages = [(i, f"http://x/{i}", "é\r\n\r\n" * (i % 5) + "page" * (i % 7)) for i in range(90)] + [(90, None, None), (91, "u\n v", "")]
     table = spark.createDataFrame(pages, "page_id long, url string, html string")
