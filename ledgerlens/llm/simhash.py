@@ -4,7 +4,7 @@ Fingerprints are compared, not documents: copies share one. The 64 bits are cut
 into blocks; two fingerprints that differ in at most ``distance`` bits agree on
 all but that many blocks, so joining on every choice of the remaining blocks
 misses no pair. Large families of near copies would make many pairs there.
-Fingerprints that differ inside one group of ``distance`` bits are close for
+Fingerprints that differ inside one group of at most ``distance`` bits are close for
 certain and are linked first, without pairs; the join then only compares
 fingerprints of different families.
 """
@@ -88,7 +88,7 @@ def _keyed(prints: DataFrame, masks: list[int]) -> DataFrame:
 
 def link_fingerprints(prints: DataFrame, distance: int) -> DataFrame:
     """``print`` and ``family`` for distinct fingerprints: the same family if a chain of close ones joins them."""
-    near = [_signed(((1 << BITS) - 1) ^ mask) for mask in _masks(BITS // distance)] if distance else []
+    near = [_signed(((1 << BITS) - 1) ^ mask) for mask in _masks(-(-BITS // distance))] if distance else []
     if not near:
         return prints.select("print", F.col("print").alias("family"))
     certain = (
