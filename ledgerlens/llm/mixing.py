@@ -4,7 +4,8 @@ Each source gets a target size from its weight. A document's expected number of
 copies is its source's target over its source's size. The whole part of it is
 certain; for the remainder the source's documents are ranked by the odds of a
 random number over their odds of inclusion, and the first ones are taken until
-their size reaches what the target still lacks. Such a sample has a fixed size,
+their size reaches what the target still lacks. A document that would overshoot is
+passed over, and shorter ones further down fill the gap. Such a sample has a fixed size,
 unlike one that draws each document on its own.
 """
 
@@ -59,10 +60,11 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], growth: float, mo
 def sampling_plan(
     sized: DataFrame, weights: Sequence[float], growth: float = 1.5, most: float = 2.0
 ) -> DataFrame:
-    """Per source: its size, target, certain copies of each document, and the rank below which one more is taken.
+    """Per source: its size, target, certain copies of each document, and ``fills``, which documents get one more.
 
     ``sized`` has the columns ``source``, ``size`` and ``chance`` (see ``uniform``). Only sums
-    per source and interval are shuffled, and the rows of one interval per source.
+    per source and interval are shuffled, and the rows of one interval per source. Each fill takes the
+    documents between two ranks up to a size; what it leaves open is at most half of what was lacking, so there are few.
     """
     sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     copies = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(1.0)
@@ -73,27 +75,64 @@ def sampling_plan(
         .withColumn("budget", F.col("part") * F.col("source_size"))
     )
     ranked = sized.join(
-        plan.select(F.col("source").alias("of"), "part", "budget"), F.col("source").eqNullSafe(F.col("of"))
-    ).select("source", "size", "budget", pareto_rank(F.col("chance"), F.col("part")).alias("rank"))
-    ranked = ranked.withColumn("interval", F.floor(F.col("rank") * INTERVALS))
-    upto = Window.partitionBy("source").orderBy("interval")
-    last = (
-        ranked.groupBy("source", "budget", "interval")
+        plan.select(F.col("source").alias("of"), "part"), F.col("source").eqNullSafe(F.col("of"))
+    ).select("source", "size", pareto_rank(F.col("chance"), F.col("part")).alias("rank"))
+    gaps = plan.where("budget > 0").select(
+        F.col("source").alias("of"), F.col("budget").alias("lacking"), F.lit(-1.0).alias("start"), F.lit(float("inf")).alias("largest")
+    )
+    fills = None
+    while fills is None or not gaps.isEmpty():
+        filled = materialize(_fill(ranked, gaps))
+        fills = filled if fills is None else fills.union(filled)
+        gaps = filled.where("passed is not null and left > 0").select(
+            "of", F.col("left").alias("lacking"), F.col("passed").alias("start"), F.col("left").alias("largest")
+        )
+    fills = fills.groupBy("of").agg(F.collect_list(F.struct("start", "upto", "largest")).alias("fills"))
+    return plan.join(fills, F.col("source").eqNullSafe(F.col("of")), "left").select(
+        "source", "source_size", "target", "whole", "part", "fills"
+    )
+
+
+def _fill(ranked: DataFrame, gaps: DataFrame) -> DataFrame:
+    """Take documents above rank ``start`` and no larger than ``largest`` until they make up what is ``lacking``.
+
+    Adds ``upto``, the rank where that ends, ``passed``, the rank of the document that would overshoot (null if there
+    is none), and ``left``, what is lacking then. Sources without such documents drop out.
+    """
+    fitting = (
+        ranked.join(gaps, F.col("source").eqNullSafe(F.col("of")))
+        .where((F.col("size") > 0) & (F.col("rank") > F.col("start")) & (F.col("size") <= F.col("largest")))
+        .select("of", "lacking", "start", "largest", "size", "rank", F.floor(F.col("rank") * INTERVALS).alias("interval"))
+    )
+    through = F.sum("size").over(Window.partitionBy("of").orderBy("interval"))
+    ends = materialize(
+        fitting.groupBy("of", "lacking", "start", "largest", "interval")
         .agg(F.sum("size").alias("size"))
-        .withColumn("before", F.sum("size").over(upto) - F.col("size"))
-        .where((F.col("before") <= F.col("budget")) & (F.col("before") + F.col("size") > F.col("budget")))
-        .select(F.col("source").alias("of"), F.col("interval").alias("ends"), "before")
+        .withColumn("through", through)
+        .groupBy("of", "lacking", "start", "largest")
+        .agg(
+            F.min(F.when(F.col("through") > F.col("lacking"), F.struct("interval", "through", "size"))).alias("last"),
+            F.sum("size").alias("total"),
+        )
     )
-    inside = Window.partitionBy("source").orderBy("rank", "size").rowsBetween(Window.unboundedPreceding, -1)
+    last = ends.select(F.col("of").alias("source"), F.col("last.interval").alias("ends"), (F.col("last.through") - F.col("last.size")).alias("before"))
+    earlier = Window.partitionBy("source").orderBy("rank").rowsBetween(Window.unboundedPreceding, -1)
     cuts = (
-        ranked.join(last, F.col("source").eqNullSafe(F.col("of")) & (F.col("interval") == F.col("ends")))
-        .withColumn("sum", F.col("before") + F.coalesce(F.sum("size").over(inside), F.lit(0)))
-        .groupBy("of", "ends")
-        .agg(F.min(F.when(F.col("sum") + F.col("size") / 2 > F.col("budget"), F.col("rank"))).alias("cut"))
-        .select("of", F.coalesce("cut", (F.col("ends") + 1) / INTERVALS).alias("cut"))
+        fitting.join(last, F.col("of").eqNullSafe(F.col("source")) & (F.col("interval") == F.col("ends")))
+        .groupBy("source", "lacking", "before", "rank")
+        .agg(F.sum("size").alias("size"))
+        .withColumn("sum", F.col("before") + F.coalesce(F.sum("size").over(earlier), F.lit(0)))
+        .where(F.col("sum") + F.col("size") / 2 > F.col("lacking"))
+        .groupBy("source")
+        .agg(F.min(F.struct("rank", "sum")).alias("cut"))
     )
-    return plan.join(cuts, F.col("source").eqNullSafe(F.col("of")), "left").select(
-        "source", "source_size", "target", "whole", "part", F.coalesce("cut", F.lit(0.0)).alias("cut")
+    return ends.join(cuts, F.col("of").eqNullSafe(F.col("source")), "left").select(
+        "of",
+        "start",
+        "largest",
+        F.coalesce("cut.rank", (F.col("last.interval") + 1) / INTERVALS, F.lit(2.0)).alias("upto"),
+        F.col("cut.rank").alias("passed"),
+        (F.col("lacking") - F.coalesce("cut.sum", "last.through", "total")).alias("left"),
     )
 
 
@@ -118,21 +157,26 @@ def mix_sources(
 
     ``size`` defaults to the number of words of ``text``. Null is a source of its own. Documents without
     words count nothing and are drawn like the others; those of a source without any words stay once.
-    Rows that repeat a key share one random number, so they are taken or left together. An empty table
+    Rows that repeat a key share one random number, so those of one size are taken or left together. What a source lacks
+    in the end is less than any document left out further down its ranks. An empty table
     gives an empty one. Existing columns with the names of the new ones are replaced.
     """
     kept = documents.select(*without(documents, "source_size", "target", "copies"))
     chance = uniform(seed, F.col(key))
-    sized = materialize(
-        kept.select(
-            F.col(source).alias("source"),
-            (word_count(F.col("text")) if size is None else size).alias("size"),
-            chance.alias("chance"),
-        )
-    )
+    size = word_count(F.col("text")) if size is None else size
+    sized = materialize(kept.select(F.col(source).alias("source"), size.alias("size"), chance.alias("chance")))
     plan = materialize(sampling_plan(sized, weights, growth, most)).select(F.struct("*").alias("plan"))
-    extra = (pareto_rank(F.col("chance"), F.col("plan.part")) < F.col("plan.cut")).cast("long")
-    rows = kept.select(F.struct("*").alias("row"), F.col(source).alias("of"), chance.alias("chance"))
+    rank = pareto_rank(F.col("chance"), F.col("plan.part"))
+    # Documents without words fill no gap, so only the first fill draws them.
+    taken = F.exists(
+        "plan.fills",
+        lambda fill: (rank > fill["start"])
+        & (rank < fill["upto"])
+        & (F.col("size") <= fill["largest"])
+        & ((F.col("size") > 0) | (fill["start"] < 0)),
+    )
+    extra = F.coalesce(taken, F.lit(False)).cast("long")
+    rows = kept.select(F.struct("*").alias("row"), F.col(source).alias("of"), chance.alias("chance"), size.alias("size"))
     return rows.join(plan, F.col("of").eqNullSafe(F.col("plan.source"))).select(
         "row.*",
         F.col("plan.source_size").alias("source_size"),

@@ -85,6 +85,14 @@ def test_mix_meets_targets_and_repeats(spark):
         assert abs(taken[source] - wanted) <= 40
 
 
+def test_short_documents_fill_the_gap_of_a_long_one(spark):
+    size = F.when(F.col("doc_id") == 0, 1_000_000).otherwise(500)
+    rows = spark.range(1001).select(F.col("id").alias("doc_id"), F.lit("s").alias("source"), size.cast("long").alias("words"))
+    for seed in (0, 1):
+        mixed = mix_sources(rows, (1,), growth=1.3, seed=seed, size=F.col("words")).collect()
+        assert abs(sum(row["words"] * row["copies"] for row in mixed) - mixed[0]["target"]) <= 500
+
+
 def test_mix_of_nothing_is_nothing(spark):
     empty = spark.createDataFrame([], "doc_id long, source string, text string")
     assert mix_sources(empty, (5, 2, 1)).count() == 0
