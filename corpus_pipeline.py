@@ -17,7 +17,7 @@ from ledgerlens.llm.simhash import near_duplicates
 from ledgerlens.llm.toxicity import fit_toxicity, score_toxicity
 from ledgerlens.session import materialize, new_run_dir
 
-TOXIC_FROM = 0.5
+TOXIC_FROM = 0.3
 SOURCE_WEIGHTS = (5, 2, 1)
 SHARDS = 8
 

@@ -38,6 +38,16 @@ def test_stages_keep_columns_and_drop_what_they_find(spark):
     assert corpus_pipeline.run(spark, folder).where(F.col("slot").isNull()).count() == 0
 
 
+def test_documents_predicted_toxic_are_left_out(spark, monkeypatch):
+    folder = new_run_dir(spark, "test")
+    spark.createDataFrame([], "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
+    score = F.struct(F.col("text").cast("double").alias("score")).alias("toxicity")
+    monkeypatch.setattr(corpus_pipeline, "fit_toxicity", lambda docs, labels: None)
+    monkeypatch.setattr(corpus_pipeline, "score_toxicity", lambda docs, *_: docs.select("*", score))
+    docs = spark.createDataFrame([(1, "0.29"), (2, "0.3"), (3, "0.45"), (4, "0.6")], "doc_id long, text string")
+    assert [row["doc_id"] for row in corpus_pipeline.drop_toxic(spark, docs, folder).collect()] == [1]
+
+
 def test_stages_accept_an_empty_table(spark):
     folder = new_run_dir(spark, "test")
     empty = spark.createDataFrame([], "doc_id long, text string, source string")
