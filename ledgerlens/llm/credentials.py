@@ -51,6 +51,8 @@ SPANS = "array<struct<start:bigint,order:int,end:bigint,kind:string>>"
 
 GAP = "\0"
 MOST_SHAPES = 64
+# Matches that are placed together. Every step copies the spans before it, so many short lists are cheaper than one.
+PLACED = 256
 
 
 def _shapes(tree) -> set[str]:
@@ -118,9 +120,9 @@ def rule_spans(text: Column, rule: Rule, order: int) -> Column:
         F.regexp_extract_all(text, pattern, F.lit(0)).alias("found"),
         F.regexp_extract_all(text, pattern, F.lit(rule.group)).alias("checked"),
     )
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(SPANS).alias("spans"))
+    empty = F.array().cast(SPANS)
 
-    def step(state: Column, piece: Column) -> Column:
+    def place(state: Column, piece: Column) -> Column:
         begin = state["at"] + F.length(piece["gap"])
         end = begin + F.coalesce(F.length(piece["found"]), F.lit(0))
         span = F.struct(
@@ -132,7 +134,21 @@ def rule_spans(text: Column, rule: Rule, order: int) -> Column:
             F.when(counts, F.concat(state["spans"], F.array(span))).otherwise(state["spans"]).alias("spans"),
         )
 
-    spans = F.aggregate(pieces, start, step, lambda state: state["spans"])
+    def place_part(state: Column, part: Column) -> Column:
+        start = F.struct(state["at"].alias("at"), empty.alias("spans"))
+        placed = F.aggregate(part, start, place)
+        return F.struct(
+            placed["at"].alias("at"), F.concat(state["parts"], F.array(placed["spans"])).alias("parts")
+        )
+
+    def cut(own: Column) -> Column:
+        numbers = F.sequence(F.lit(0), F.floor((F.size(own) - 1) / PLACED).cast("int"))
+        return F.transform(numbers, lambda part: F.slice(own, part * PLACED + 1, PLACED))
+
+    # As the item of an array, the pieces are found once for all parts.
+    parts = F.get(F.transform(F.array(pieces), cut), F.lit(0))
+    start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(f"array<{SPANS}>").alias("parts"))
+    spans = F.aggregate(parts, start, place_part, lambda state: F.flatten(state["parts"]))
     return F.when(F.rlike(text, pattern), spans).otherwise(F.array().cast(SPANS))
 
 
@@ -165,5 +181,5 @@ def find_secrets(
         if rule.kind in queries:
             own = F.when(F.array_contains(kinds, rule.kind), own).otherwise(F.array().cast(SPANS))
         spans.append(own)
-    return matched.select("row.*", F.sort_array(F.concat(*spans)).alias("secrets"))
-
+    # Found before the row is unfolded: its columns may have the names of those above.
+    return matched.select("row", F.sort_array(F.concat(*spans)).alias("secrets")).select("row.*", "secrets")

@@ -157,14 +157,21 @@ def mix_sources(
 
     ``size`` defaults to the number of words of ``text``. Null is a source of its own. Documents without
     words count nothing and are drawn like the others; those of a source without any words stay once.
-    Rows that repeat a key share one random number, so those of one size are taken or left together. What a source lacks
-    in the end is less than any document left out further down its ranks. An empty table
+    Rows that repeat a key or have none are told apart by their place in the table, so reruns over the same files agree.
+    What a source lacks in the end is less than any document left out further down its ranks. An empty table
     gives an empty one. Existing columns with the names of the new ones are replaced.
     """
     kept = documents.select(*without(documents, "source_size", "target", "copies"))
-    chance = uniform(seed, F.col(key))
     size = word_count(F.col("text")) if size is None else size
-    sized = materialize(kept.select(F.col(source).alias("source"), size.alias("size"), chance.alias("chance")))
+    rows = kept.select(
+        F.struct("*").alias("row"), F.col(source).alias("of"), F.col(key).alias("key"), size.cast("long").alias("size")
+    )
+    chance = uniform(seed, F.col("key"))
+    if not rows.groupBy("key").count().where("count > 1 or key is null").isEmpty():
+        rows = materialize(rows.withColumn("place", F.monotonically_increasing_id()))
+        chance = uniform(seed, F.col("key"), F.col("place"))
+    rows = rows.withColumn("chance", chance)
+    sized = materialize(rows.select(F.col("of").alias("source"), "size", "chance"))
     plan = materialize(sampling_plan(sized, weights, growth, most)).select(F.struct("*").alias("plan"))
     rank = pareto_rank(F.col("chance"), F.col("plan.part"))
     # Documents without words fill no gap, so only the first fill draws them.
@@ -175,11 +182,13 @@ def mix_sources(
         & (F.col("size") <= fill["largest"])
         & ((F.col("size") > 0) | (fill["start"] < 0)),
     )
-    extra = F.coalesce(taken, F.lit(False)).cast("long")
-    rows = kept.select(F.struct("*").alias("row"), F.col(source).alias("of"), chance.alias("chance"), size.alias("size"))
-    return rows.join(plan, F.col("of").eqNullSafe(F.col("plan.source"))).select(
-        "row.*",
-        F.col("plan.source_size").alias("source_size"),
-        F.col("plan.target").alias("target"),
-        (F.col("plan.whole") + extra).alias("copies"),
+    # Chosen before the row is unfolded: its columns may have the names of those above.
+    chosen = rows.join(plan, F.col("of").eqNullSafe(F.col("plan.source"))).select(
+        "row",
+        F.struct(
+            F.col("plan.source_size").alias("source_size"),
+            F.col("plan.target").alias("target"),
+            (F.col("plan.whole") + F.coalesce(taken, F.lit(False)).cast("long")).alias("copies"),
+        ).alias("mix"),
     )
+    return chosen.select("row.*", "mix.source_size", "mix.target", "mix.copies")

@@ -76,7 +76,7 @@ CHUNK_BYTES = 2 << 20
 REMEMBERED = 200_000
 
 EMAIL_HOST = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
-EMAIL_NAME = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
+EMAIL_NAME = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
@@ -93,8 +93,8 @@ def luhn(digits: str) -> bool:
 def valid(kind: str, found: str) -> bool:
     """The checks that a match must pass beyond its form."""
     if kind == "ip":
-        parts = re.findall("[0-9]+", found)
-        return len(parts) == 4 and all(len(part.lstrip("0")) < 4 and int(part) <= 255 for part in parts)
+        parts = [part.lstrip("0") for part in re.findall("[0-9]+", found)]
+        return len(parts) == 4 and all(len(part) < 4 and int(part or 0) <= 255 for part in parts)
     digits = re.sub("[^0-9]", "", found)
     if kind == "card":
         return 16 <= len(digits) <= 19 and luhn(digits)
@@ -105,10 +105,11 @@ def exact_spans(text: str) -> list[tuple[str, int, int]]:
     """Leftmost matches of the exact patterns that pass their checks, by kind and start."""
     spans, last = [], 0
     for match in EMAIL_HOST.finditer(text) if "@" in text else ():
-        before = text[last : match.start()]
-        name = len(before) - len(before.rstrip(EMAIL_NAME))
-        if name:
-            spans.append(("email", match.start() - name, match.end()))
+        start = match.start()
+        while start > last and text[start - 1] in EMAIL_NAME:
+            start -= 1
+        if start < match.start():
+            spans.append(("email", start, match.end()))
             last = match.end()
     for kind, pattern in (("ip", IP), ("card", CARD), ("phone", PHONE)):
         spans += [(kind, *match.span()) for match in pattern.finditer(text) if valid(kind, match[0])]

@@ -27,6 +27,7 @@ BUNDLE_BYTES = 32 << 20
 LEVEL = 3
 SKIPPABLE = 0x184D2A5E
 SEEKABLE = 0x8F92EAB1
+PAGE = "urn:page:"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 INDEX = "id string, bundle string, frame int, start long, length long"
@@ -34,9 +35,9 @@ RECORD = "id string, url string, type string, refers_to string, payload_bytes lo
 
 
 class Record(NamedTuple):
-    """What a WARC record says; ``payload`` is None for a revisit."""
+    """What a WARC record says; ``id`` is None for a page without a key, ``payload`` for a revisit."""
 
-    id: str
+    id: str | None
     url: str
     type: str
     refers_to: str | None
@@ -50,14 +51,24 @@ def payload_digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def encode_record(id: str, url: str, date: str, payload: bytes, refers_to: str | None) -> bytes:
+def record_name(id: str | None) -> str:
+    """A page's record is named after its key, one without a key by a name that no other record has."""
+    return uuid.uuid4().urn if id is None else f"{PAGE}{id}"
+
+
+def page_key(name: str) -> str | None:
+    """The key of the page that a record name in angle brackets stands for."""
+    return name[1 + len(PAGE) : -1] if name.startswith(f"<{PAGE}") else None
+
+
+def encode_record(id: str | None, url: str, date: str, payload: bytes, refers_to: str | None) -> bytes:
     """One WARC/1.1 record of an HTTP response, or of a revisit that leaves the payload to the record it refers to."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http if refers_to is not None else http + payload
     lines = [
         "WARC/1.1",
         f"WARC-Type: {'response' if refers_to is None else 'revisit'}",
-        f"WARC-Record-ID: <urn:page:{id}>",
+        f"WARC-Record-ID: <{record_name(id)}>",
         f"WARC-Date: {date}",
         f"WARC-Target-URI: {' '.join(url.split())}",
         f"WARC-Payload-Digest: sha1:{payload_digest(payload)}",
@@ -65,7 +76,7 @@ def encode_record(id: str, url: str, date: str, payload: bytes, refers_to: str |
         f"Content-Length: {len(block)}",
     ]
     if refers_to is not None:
-        lines += [f"WARC-Refers-To: <urn:page:{refers_to}>", f"WARC-Profile: {REVISIT_PROFILE}"]
+        lines += [f"WARC-Refers-To: <{record_name(refers_to)}>", f"WARC-Profile: {REVISIT_PROFILE}"]
     return "\r\n".join(lines).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
 
 
@@ -86,10 +97,10 @@ def decode_records(data: bytes) -> Iterator[Record]:
         response = warc["WARC-Type"] == "response"
         refers_to = warc.get("WARC-Refers-To")
         yield Record(
-            warc["WARC-Record-ID"][len("<urn:page:") : -1],
+            page_key(warc["WARC-Record-ID"]),
             warc["WARC-Target-URI"],
             warc["WARC-Type"],
-            refers_to and refers_to[len("<urn:page:") : -1],
+            refers_to and page_key(refers_to),
             int(http["Content-Length"]),
             warc["WARC-Payload-Digest"].removeprefix("sha1:"),
             data[body:at] if response else None,
@@ -144,7 +155,7 @@ class BundleWriter:
             self.data += packed
             self.frame = bytearray()
 
-    def add(self, id: str, record: bytes) -> None:
+    def add(self, id: str | None, record: bytes) -> None:
         """Append a record; a frame is closed once it is full."""
         self.rows.append((id, self.name, len(self.sizes), len(self.frame), len(record)))
         self.frame += record
@@ -169,8 +180,9 @@ class BundleWriter:
 def write_archives(pages: DataFrame, folder: str, date: str, key: str = "page_id", payload: str = "html") -> DataFrame:
     """Write a WARC record for each page into bundles under ``folder``; returns their index.
 
-    Of pages with equal payloads the one with the largest key is the response, the others revisit it. A null
-    payload is empty. Equal payloads are found by digest: only digests and keys are grouped, and the pages themselves
+    Of pages with equal payloads the one with the largest key is the response, the others revisit it; if rows
+    repeat that key, each is a response. Pages without a key revisit one that has a key, and are responses if none has.
+    A null payload is empty. Other columns are not read, whatever their names. Equal payloads are found by digest: only digests and keys are grouped, and the pages themselves
     are joined to one row per digest, so many copies of a page are no group that one task must hold.
     The index has ``id``, ``bundle`` (file name), ``frame``, and ``start`` and ``length`` within the frame.
     """
@@ -185,14 +197,14 @@ def write_archives(pages: DataFrame, folder: str, date: str, key: str = "page_id
         F.col("key").cast("string").alias("id"),
         "url",
         "payload",
-        F.when(F.col("key") != F.col("response"), F.col("response").cast("string")).alias("refers_to"),
+        F.when(~F.col("key").eqNullSafe(F.col("response")), F.col("response").cast("string")).alias("refers_to"),
     )
 
     def write(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         writer, columns = BundleWriter(folder), ["id", "bundle", "frame", "start", "length"]
         for batch in batches:
             for id, url, text, refers_to in batch.itertuples(index=False, name=None):
-                writer.add(str(id), encode_record(str(id), url, date, text.encode(), refers_to))
+                writer.add(id, encode_record(id, url, date, text.encode(), refers_to))
                 if writer.full():
                     yield pd.DataFrame(writer.close(), columns=columns)
         yield pd.DataFrame(writer.close(), columns=columns)

@@ -93,6 +93,17 @@ def test_short_documents_fill_the_gap_of_a_long_one(spark):
         assert abs(sum(row["words"] * row["copies"] for row in mixed) - mixed[0]["target"]) <= 500
 
 
+def test_documents_that_share_an_id_are_drawn_apart(spark, tmp_path):
+    for key in (None, 7):
+        folder = str(tmp_path / str(key))
+        spark.range(1000).select(
+            F.lit(key).cast("long").alias("doc_id"), F.lit("s").alias("source"), F.lit("a b").alias("text"), F.col("id")
+        ).write.parquet(folder)
+        first = mix_sources(spark.read.parquet(folder), (1,)).collect()
+        assert abs(sum(2 * row["copies"] for row in first) - 3000) <= 2
+        assert sorted(map(str, first)) == sorted(map(str, mix_sources(spark.read.parquet(folder), (1,)).collect()))
+
+
 def test_mix_of_nothing_is_nothing(spark):
     empty = spark.createDataFrame([], "doc_id long, source string, text string")
     assert mix_sources(empty, (5, 2, 1)).count() == 0

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import random
+import re
+import time
 
 from ledgerlens.llm import warc
-from ledgerlens.llm.main_text import extract, extract_main_text
-from ledgerlens.llm.personal_data import Tagger, find_personal_data, train
+from ledgerlens.llm.main_text import extract, extract_main_text, parse, path_values
+from ledgerlens.llm.personal_data import Tagger, exact_spans, find_personal_data, train
 from ledgerlens.llm.toxicity import Scorer, fit_toxicity, score_toxicity
 from ledgerlens.llm.toxicity import train as train_toxicity
 
@@ -117,6 +119,68 @@ def test_marked_wrappers_show_the_article_inside():
     assert extract(f"<html><body><div class=story>{story}</div>{related}") == text
 
 
+def test_main_text_of_malformed_and_wrapped_pages():
+    assert extract("<![foo bar]><p>Some words, and more.<![if x]><![CDATA[ <p>no ]]>") == "Some words, and more."
+    story = "<article><h1>Title</h1><p>Words, and more of them.</article>"
+    for page in ("<form id=page><div>Menu</div>{}</form>", "<aside>{}</aside>", "<![ x><header>{}</header>"):
+        assert extract(page.format(story)) == "Title Words, and more of them."
+    assert extract("<form>Name <input> Password <input></form>") == ""
+
+
+def test_deeply_nested_pages_take_linear_time():
+    start = time.perf_counter()
+    assert extract("<div>" * 20000 + "<p>Deep, down.") == "Deep, down."
+    assert time.perf_counter() - start < 3
+
+
+def test_what_a_long_block_ends_with_counts():
+    """Punctuation beyond the first words of a block decides between it and a block of links."""
+    plain = "word " * 100
+    page = "<div class=a><p>{}</div><div class=b><span>" + "word " * 10 + "</span></div>"
+    assert path_values(own := parse(page.format(plain + "a, b. " * 50)), own.blocks)[2] > path_values(
+        own := parse(page.format(plain + "a b " * 75)), own.blocks
+    )[2]
+
+
+def test_exact_spans_equal_a_plain_search():
+    """Random made-up text over the characters that the patterns look for, with very long runs."""
+    draw = random.Random(4)
+    patterns = {
+        "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
+        "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+        "card": r"[0-9]([ -]?[0-9])+",
+        "phone": r"\+[0-9][ ().0-9-]+[0-9]",
+    }
+
+    def counts(kind: str, found: str) -> bool:
+        digits = [int(d) for d in found if d.isdigit()]
+        if kind == "ip":
+            return all(int(part) <= 255 for part in found.split("."))
+        if kind == "card":
+            odd, even = digits[-1::-2], [2 * d for d in digits[-2::-2]]
+            return 16 <= len(digits) <= 19 and (sum(odd) + sum(d // 10 + d % 10 for d in even)) % 10 == 0
+        return kind == "email" or 8 <= len(digits) <= 15
+
+    texts = ["".join(draw.choices("01529 .-+(@a", (9, 9, 9, 9, 9, 4, 6, 3, 2, 1, 2, 3), k=400)) for _ in range(300)]
+    texts += ["4111 1111 1111 1111 +1 (555) 010-0199", "1.2.3." + "0" * 4000 + "7", "a@@b.c" + "@h.i" * 50]
+    for text in texts:
+        expected = [(k, *m.span()) for k, pattern in patterns.items() for m in re.finditer(pattern, text) if counts(k, m[0])]
+        assert exact_spans(text) == expected
+    assert exact_spans("1.2.3." + "0" * 9000) == [("ip", 0, 9006)]
+
+
+def test_archives_of_pages_without_keys(spark):
+    pages = [(None, "a", "same"), (3, "b", "same"), (3, "b", "same"), (2, "c", "same"), (None, "d", "own"), (None, None, "own"), (7, "e", None)]
+    table = spark.createDataFrame([(*page, 1) for page in pages], "page_id long, url string, html string, digest int")
+    folder = warc.new_archive_folder(spark)
+    index = warc.write_archives(table, folder, "2024-01-01T00:00:00Z")
+    found = [(row["id"], row["type"], row["refers_to"]) for row in warc.read_archives(index, folder).collect()]
+    assert sorted(map(repr, found)) == sorted(map(repr, [
+        (None, "revisit", "3"), ("3", "response", None), ("3", "response", None), ("2", "revisit", "3"),
+        (None, "response", None), (None, "response", None), ("7", "response", None),
+    ]))
+
+
 def test_archives_return_what_was_written(spark, monkeypatch):
     pages = [(i, f"http://x/{i}", "é\r\n\r\n" * (i % 5) + "page" * (i % 7)) for i in range(90)] + [(90, None, None), (91, "u\n v", "")]
     table = spark.createDataFrame(pages, "page_id long, url string, html string")
