@@ -10,6 +10,7 @@ from ledgerlens.llm.main_text import extract_main_text
 from ledgerlens.llm.mixing import mix_sources, word_count
 from ledgerlens.llm.credentials import BASE_RULES, find_secrets
 from ledgerlens.llm.personal_data import KINDS, find_personal_data
+from ledgerlens.llm.quality import fit_quality, score_quality
 from ledgerlens.llm.sharding import shuffle_into_shards
 from ledgerlens.llm.simhash import near_duplicates
 from ledgerlens.llm.topk import exact_top_k
@@ -129,6 +130,19 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Score all documents for quality with a model that never saw the labels of a held-out third."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+    documents = read(spark, folder, "documents").select("doc_id", "text")
+    model = fit_quality(documents, read(spark, folder, "labels").where(~held_out))
+    return score_quality(documents, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("quality").alias("score"),
+        (F.col("quality") >= 0.5).cast("int").alias("predicted"),
+    )
+
+
 def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Write all pages to WARC bundles, repeated payloads as revisits, and report what the archives say on reading."""
     archives = new_archive_folder(spark)
