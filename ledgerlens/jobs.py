@@ -18,6 +18,7 @@ from ledgerlens.operators import checks as K
 from ledgerlens.operators import cleaning as C
 from ledgerlens.operators import duplicates as D
 from ledgerlens.operators import forecast as FC
+from ledgerlens.operators import history as H
 from ledgerlens.operators import learning as L
 from ledgerlens.operators import profiling as P
 from ledgerlens.operators import revisions as RV
@@ -538,3 +539,14 @@ def budget_revision_diff(spark: SparkSession, root: str) -> DataFrame:
     if latest is None:
         return RV.budget_revision_diff(budget, budget).limit(0)
     return RV.budget_revision_diff(budget, X.load_budget_extract(latest))
+
+
+def daily_budget_control(spark: SparkSession, root: str, year: int = 2024) -> DataFrame:
+    """Spend per area and day against the budget revision in force that day; the budget is that of ``year``."""
+    return H.daily_budget_control(_spend(spark, root), _budget(spark, root), _lines(spark, root), year)
+
+
+def catalog_history(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """Every version of the area catalogue with its validity; calls with one ``state`` folder merge only new deliveries."""
+    state = state or new_run_dir(spark, "catalog_history")
+    return H.update_catalog_history(_areas(spark, root), _lines(spark, root), state)
