@@ -20,6 +20,7 @@ from ledgerlens.operators import duplicates as D
 from ledgerlens.operators import forecast as FC
 from ledgerlens.operators import history as H
 from ledgerlens.operators import learning as L
+from ledgerlens.operators import payments as PAY
 from ledgerlens.operators import profiling as P
 from ledgerlens.operators import revisions as RV
 from ledgerlens.operators import sketches as Q
@@ -418,6 +419,10 @@ def duplicate_spend_exposure(spark: SparkSession, root: str) -> DataFrame:
     return D.duplicate_spend_exposure(_expenses(spark, root))
 
 
+def suspected_double_payments(spark: SparkSession, root: str) -> DataFrame:
+    return PAY.suspected_double_payments(_spend(spark, root))
+
+
 def duplicate_families(spark: SparkSession, root: str) -> DataFrame:
     return D.duplicate_families(_expenses(spark, root))
 
