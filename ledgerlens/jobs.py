@@ -33,6 +33,7 @@ from ledgerlens.session import new_run_dir, single_file_glob
 from ledgerlens.sources import extracts as X
 from ledgerlens.sources import incremental as INC
 from ledgerlens.sources import sinks as S
+from ledgerlens.streaming import closing as CL
 from ledgerlens.streaming import ingest as ST
 from ledgerlens.tables import EXPENSE_TEXT_LIMITS, read_table, table_path
 
@@ -527,6 +528,13 @@ def late_delivery_report(spark: SparkSession, root: str) -> DataFrame:
     return ST.late_delivery_report(_ingest(spark, root))
 
 
+def month_end_close(spark: SparkSession, root: str, closing_day: int = 11, state: str | None = None) -> DataFrame:
+    """Closed months with what came late; the stream goes on from the checkpoint in ``state`` (default: a new folder)."""
+    run = state or new_run_dir(spark, "month_end_close")
+    ST.run_to_end(CL.stream_month_end_close(_delivery_stream(spark, root), f"{run}/months", f"{run}/checkpoint", closing_day))
+    return CL.closed_months(spark, f"{run}/months")
+
+
 # --- revisions delivered for review ------------------------------------------------------
 
 

@@ -104,7 +104,8 @@ def _ingested_lines(spark: SparkSession, target: str, batch_id: int) -> DataFram
     return spark.read.schema(LOADED_EXPENSES).parquet(*folders).select(*DELIVERY)
 
 
-def _ingest_batch(target: str):
+def ingest_batch(target: str) -> Callable[[DataFrame, int], None]:
+    """What to do with each micro-batch: take in its expense lines, each file from its earliest delivery, once."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         expense = batch.filter(F.col("file_name").startswith(EXPENSE_PREFIX))
@@ -138,7 +139,7 @@ def _ingest_batch(target: str):
 
 def stream_expense_ingest(lines: DataFrame, target: str, checkpoint: str, available_now: bool = True):
     """Start the ingest query; returns the running ``StreamingQuery``."""
-    return _start(lines, _ingest_batch(target), checkpoint, available_now)
+    return start_stream(lines, ingest_batch(target), checkpoint, available_now)
 
 
 def ingested_expenses(spark: SparkSession, target: str) -> DataFrame:
@@ -150,7 +151,7 @@ def ingested_expenses(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.option("basePath", f"{target}/rows").parquet(*paths).select(*DELIVERY, *EXPENSE_FIELDS)
 
 
-def _finished_batches(spark: SparkSession, folder: str) -> list[int]:
+def finished_batches(spark: SparkSession, folder: str) -> list[int]:
     """Numbers of the micro-batches with a complete result in ``folder``, ascending."""
     names = [n for n in child_names(spark, folder) if n.startswith(BATCH_PREFIX) and is_complete(spark, f"{folder}/{n}")]
     return sorted(map(_batch_number, names))
@@ -158,14 +159,14 @@ def _finished_batches(spark: SparkSession, folder: str) -> list[int]:
 
 def _add_to_actuals(target: str, report: Callable[[DataFrame], DataFrame]):
     """Ingest a micro-batch, add its rows to the sums of the batch before it, and write the ``report`` on them."""
-    ingest = _ingest_batch(f"{target}/expenses")
+    ingest = ingest_batch(f"{target}/expenses")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark, sums = batch.sparkSession, f"{target}/sums"
         ingest(batch, batch_id)
         rows = spark.read.schema(LOADED_EXPENSES).parquet(f"{target}/expenses/rows/{BATCH_PREFIX}{batch_id}")
         actuals = V.actuals_by_quarter(with_parsed_values(rows), with_rows=True)
-        before = [n for n in _finished_batches(spark, sums) if n < batch_id]
+        before = [n for n in finished_batches(spark, sums) if n < batch_id]
         if before:
             actuals = actuals.unionByName(spark.read.parquet(f"{sums}/{BATCH_PREFIX}{before[-1]}")).groupBy("area_id", "quarter").agg(
                 F.sum("actual").cast(V.ACTUAL).alias("actual"), F.sum("expense_rows").alias("expense_rows")
@@ -179,13 +180,14 @@ def _add_to_actuals(target: str, report: Callable[[DataFrame], DataFrame]):
 
 def latest_result(spark: SparkSession, target: str) -> DataFrame:
     """The newest complete result written by a streaming job."""
-    done = _finished_batches(spark, target)
+    done = finished_batches(spark, target)
     if not done:
         raise RuntimeError(f"no result has been written under {target}")
     return spark.read.parquet(f"{target}/{BATCH_PREFIX}{done[-1]}")
 
 
-def _start(lines: DataFrame, handle, checkpoint: str, available_now: bool):
+def start_stream(lines: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str, available_now: bool):
+    """Start a query that hands every micro-batch to ``handle``."""
     writer = lines.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
@@ -193,7 +195,7 @@ def _start(lines: DataFrame, handle, checkpoint: str, available_now: bool):
 
 def stream_quarterly_actuals(lines: DataFrame, target: str, checkpoint: str, available_now: bool = True):
     """Start the running-actuals query; each micro-batch writes the full current sums."""
-    return _start(lines, _add_to_actuals(target, lambda actuals: actuals), checkpoint, available_now)
+    return start_stream(lines, _add_to_actuals(target, lambda actuals: actuals), checkpoint, available_now)
 
 
 def stream_variance_refresh(
@@ -205,7 +207,7 @@ def stream_variance_refresh(
     def report(actuals: DataFrame) -> DataFrame:
         return V.quarterly_variance(actuals.select("area_id", "quarter", "actual"), budget_q, areas)
 
-    return _start(lines, _add_to_actuals(target, report), checkpoint, available_now)
+    return start_stream(lines, _add_to_actuals(target, report), checkpoint, available_now)
 
 
 def late_delivery_report(ingested: DataFrame) -> DataFrame:
@@ -228,14 +230,14 @@ def late_delivery_report(ingested: DataFrame) -> DataFrame:
 # --- the same results restated in DuckDB SQL, for tests --------------------------------
 
 
-def _first_delivery_rows(pick: str) -> str:
+def first_delivery_rows(pick: str) -> str:
     return f"""SELECT l.* FROM ({LOAD_EXPENSE_EXTRACT_SQL}) l
 JOIN (SELECT file_name, {pick}(received_at) AS received_at FROM extract_lines
       WHERE starts_with(file_name, 'expenses/') GROUP BY file_name) d
 ON l.file_name = d.file_name AND l.received_at = d.received_at"""
 
 
-STREAM_EXPENSE_INGEST_SQL = _first_delivery_rows("min")
+STREAM_EXPENSE_INGEST_SQL = first_delivery_rows("min")
 
 _INGESTED_SPEND = (
     f"spend AS (SELECT *, {AMOUNT} AS amount, {EXPENSE_DATE} AS expense_date FROM ({STREAM_EXPENSE_INGEST_SQL}))"
