@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ledgerlens.operators import area_keys as A
 from ledgerlens.operators import checks as K
 from ledgerlens.operators import cleaning as C
+from ledgerlens.operators import dependencies as DEP
 from ledgerlens.operators import duplicates as D
 from ledgerlens.operators import forecast as FC
 from ledgerlens.operators import history as H
@@ -131,6 +132,10 @@ def reconcile_totals(spark: SparkSession, root: str) -> DataFrame:
     return V.reconcile_totals(actuals, report)
 
 
+def spend_pivot(spark: SparkSession, root: str) -> DataFrame:
+    return V.spend_pivot(_spend(spark, root))
+
+
 def ytd_variance_by_area(spark: SparkSession, root: str) -> DataFrame:
     return V.ytd_variance_by_area(_spend(spark, root), _budget(spark, root), _areas(spark, root))
 
@@ -259,6 +264,11 @@ def column_profile(spark: SparkSession, root: str) -> DataFrame:
     return P.column_profile(_expenses(spark, root))
 
 
+def find_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Minimal keys and dependencies of the catalogue, the budget and the raw expenses."""
+    return DEP.find_keys({name: read_table(spark, root, name) for name in ("areas", "budget", "expenses_raw")})
+
+
 def budget_month_coverage(spark: SparkSession, root: str) -> DataFrame:
     return P.budget_month_coverage(_budget(spark, root))
 
@@ -439,6 +449,12 @@ def approx_distinct_counts(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def vendors_in_period(spark: SparkSession, root: str, year: int = 2024) -> DataFrame:
+    """Write the monthly vendor fact and read from it how many vendors each area used in every run of months of ``year``."""
+    fact = S.write_table(Q.monthly_vendors(_spend(spark, root)), f"{new_run_dir(spark, 'vendors_in_period')}/monthly_vendors")
+    return Q.vendors_in_periods(fact.where(F.col("year") == year))
+
+
 def approx_amount_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return Q.approx_quantiles(C.clean_amounts(_expenses(spark, root)), "amount")
 

@@ -13,6 +13,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.operators.variance import group_dated
+
+# Size of a distinct-count sketch as a power of two: the relative standard error is below 0.8%.
+SKETCH_BITS = 14
 QUANTILE_PROBABILITIES = (0.25, 0.5, 0.75, 0.9, 0.99)
 
 
@@ -57,3 +61,29 @@ def approx_top_values(df: DataFrame, col: str, support: float = 0.01, error: flo
         .where(F.col("count") >= F.lit(support - error / 2) * F.col("n"))
         .select(F.col("item").alias(col), F.col("count").cast("double").alias("estimated_rows"))
     )
+
+
+def monthly_vendors(spend: DataFrame) -> DataFrame:
+    """A fact per area and month: expense rows with a vendor, and a sketch of the vendors that can be merged with others.
+
+    A sketch takes 16 KB at most, however many vendors it has seen, and estimates them within 1% as a rule.
+    """
+    named = spend.where(F.col("vendor").isNotNull())
+    month = [F.coalesce(part("expense_date"), F.lit(0)).alias(name) for name, part in (("year", F.year), ("month", F.month))]
+    return group_dated(
+        named, ["area_id", *month], [F.count("*").alias("expense_rows"), F.hll_sketch_agg("vendor", SKETCH_BITS).alias("vendors")]
+    )
+
+
+def vendors_in_periods(fact: DataFrame, periods: int = 12) -> DataFrame:
+    """Estimated vendors of each area in every run of months, from the monthly ``fact`` of one year alone.
+
+    A month's sketch goes to each run that it lies in, and the sketches of a run are merged.
+    """
+    runs = F.expr(
+        f"explode(flatten(transform(sequence(1, month), f -> transform(sequence(month, {periods}), l -> struct(f AS first, l AS last)))))"
+    )
+    spread = fact.select("area_id", "vendors", runs.alias("run"))
+    return spread.groupBy("area_id", F.col("run.first").alias("first_month"), F.col("run.last").alias("last_month")).agg(
+        F.hll_sketch_estimate(F.hll_union_agg("vendors")).cast("double").alias("vendors")
+    )

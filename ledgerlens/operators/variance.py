@@ -151,6 +151,27 @@ def spend_breakdown(spend: DataFrame, areas: DataFrame) -> DataFrame:
     return named.groupBy("area_name", "quarter", "expense_type").agg(F.sum("actual").cast(ACTUAL).alias("actual"))
 
 
+def spend_pivot(spend: DataFrame) -> DataFrame:
+    """Dated spend by area, expense type and quarter, with every subtotal and the grand total.
+
+    ``by_area``, ``by_type`` and ``by_quarter`` tell a subtotal from a group whose key is null. Amounts are added up per
+    vendor first, so the eight groupings work on sums; a vendor in several groups counts once in their total.
+    """
+    typed = spend.withColumn("expense_type", fill_null(F.col("expense_type"), UNCLASSIFIED_TYPE))
+    sums = group_dated(
+        typed,
+        ["area_id", "expense_type", _date_part(F.quarter).alias("quarter"), "vendor"],
+        [F.sum("amount").alias("sum"), F.count("*").alias("rows")],
+    )
+    by = {"by_area": "area_id", "by_type": "expense_type", "by_quarter": "quarter"}
+    return sums.cube(*by.values()).agg(
+        *[(F.grouping(column) == 0).alias(name) for name, column in by.items()],
+        F.sum("sum").cast(ACTUAL).alias("actual"),
+        F.sum("rows").alias("expense_rows"),
+        F.count_distinct("vendor").alias("vendors"),
+    ).select(*by, *by.values(), "actual", "expense_rows", "vendors")
+
+
 def monthly_status(
     spend: DataFrame, budget: DataFrame, areas: DataFrame, by_type: bool = True, extra_keys: Sequence[str] = ()
 ) -> DataFrame:
@@ -475,6 +496,14 @@ FROM a JOIN b ON a.quarter = b.quarter"""
 AREAS_WITHOUT_SPEND_SQL = """SELECT area_id, area_name, division FROM areas a
 WHERE NOT EXISTS (SELECT 1 FROM expenses_raw e WHERE e.area_id = a.area_id)"""
 
+SPEND_PIVOT_SQL = f"""WITH {SPEND_CTE},
+dated AS (SELECT area_id, coalesce(expense_type, '{UNCLASSIFIED_TYPE}') AS expense_type,
+  CAST(quarter(expense_date) AS INT) AS quarter, amount, vendor FROM spend WHERE expense_date IS NOT NULL)
+SELECT grouping(area_id) = 0 AS by_area, grouping(expense_type) = 0 AS by_type, grouping(quarter) = 0 AS by_quarter,
+  area_id, expense_type, quarter, CAST(sum(amount) AS DECIMAL(25,2)) AS actual, count(*) AS expense_rows,
+  count(DISTINCT vendor) AS vendors
+FROM dated GROUP BY CUBE (area_id, expense_type, quarter) HAVING count(*) > 0"""
+
 SPEND_BREAKDOWN_SQL = f"""WITH {SPEND_CTE}
 SELECT ar.area_name, CAST(quarter(s.expense_date) AS INT) AS quarter,
        coalesce(s.expense_type, 'Sin Clasificar') AS expense_type, CAST(sum(s.amount) AS DECIMAL(25,2)) AS actual
