@@ -37,27 +37,30 @@ def shortenings(name: Column) -> Column:
     return F.array_distinct(F.transform(F.concat(F.array(name), once, twice), lambda text: F.xxhash64(text)))
 
 
-def _part(length: Column, number: int) -> tuple[Column, Column]:
-    """Start (from 0) and length of one of the parts that a name of ``length`` is cut into."""
+def _part(name: Column, length: Column, number: Column, shift: Column) -> Column:
+    """Hash of one of the parts that a name of ``length`` is cut into, as ``name`` has it ``shift`` characters on."""
     start, end = (F.floor(length * i / (EDITS + 1)).cast("int") for i in (number, number + 1))
-    return start, end - start
+    text = F.substring(name, F.greatest(start + shift, F.lit(0)) + 1, end - start)
+    return F.xxhash64(length, number, text)
+
+
+def _each(first: int, last: int, make) -> Column:
+    return F.transform(F.sequence(F.lit(first), F.lit(last)), make)
 
 
 def parts(name: Column) -> Column:
     """The name's parts, each hashed with its number and the name's length."""
-    length = F.length(name)
-    return F.array(*[
-        F.xxhash64(length, F.lit(i), F.substring(name, start + 1, size)) for i in range(EDITS + 1) for start, size in (_part(length, i),)
-    ])
+    return _each(0, EDITS, lambda number: _part(name, F.length(name), number, F.lit(0)))
 
 
 def places_of_parts(name: Column) -> Column:
     """What the parts of names up to two edits away would be, if they are whole in this one."""
-    shifts = range(-EDITS, EDITS + 1)
-    return F.array_distinct(F.array(*[
-        F.xxhash64(F.length(name) + longer, F.lit(i), F.substring(name, F.greatest(start + shift, F.lit(0)) + 1, size))
-        for longer in shifts for i in range(EDITS + 1) for start, size in (_part(F.length(name) + longer, i),) for shift in shifts
-    ]))
+
+    def at(longer: Column) -> Column:
+        length = F.length(name) + longer
+        return F.flatten(_each(0, EDITS, lambda number: _each(-EDITS, EDITS, lambda shift: _part(name, length, number, shift))))
+
+    return F.array_distinct(F.flatten(_each(-EDITS, EDITS, at)))
 
 
 def similar_names(names: DataFrame, name: str = "name") -> DataFrame:
