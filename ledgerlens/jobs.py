@@ -8,6 +8,7 @@ published view) write under the shared folder named by ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -301,7 +302,9 @@ def standardize_approver(spark: SparkSession, root: str) -> DataFrame:
 
 
 def assign_expense_keys(spark: SparkSession, root: str) -> DataFrame:
-    return C.assign_expense_keys(C.with_row_position(_expenses(spark, root)), tiebreak="_row")
+    """The numbered rows, written to the shared folder."""
+    target = f"{new_run_dir(spark, 'assign_expense_keys')}/expenses"
+    return C.from_keyed_rows(_expenses(spark, root), C.assign_expense_keys, lambda rows: S.write_table(rows, target))
 
 
 def rebuild_clean_expenses(raw: DataFrame, run_dir: str) -> DataFrame:
@@ -321,9 +324,9 @@ def clean_expenses(spark: SparkSession, root: str) -> DataFrame:
     return rebuild_clean_expenses(_expenses(spark, root), new_run_dir(spark, "clean_expenses"))
 
 
-def _clean(spark: SparkSession, root: str) -> DataFrame:
-    """The clean table; each row's place in its file spreads copies of one row over the key ranges."""
-    return C.clean_expenses(C.with_row_position(_expenses(spark, root)), tiebreak="_row")
+def _from_clean(spark: SparkSession, root: str, finish: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """What ``finish`` writes from the clean rows, which are not written themselves."""
+    return C.from_keyed_rows(_expenses(spark, root), C.clean_expenses, finish)
 
 
 def snapshot_expenses(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
@@ -339,15 +342,18 @@ def replace_expense_table(spark: SparkSession, root: str, table: str = "expenses
     The catalog is switched once, after the clean version is written in full, so
     readers see the version before it or the clean one.
     """
-    return S.replace_table(_clean(spark, root), table, new_run_dir(spark, "replace_expense_table"))
+    target = new_run_dir(spark, "replace_expense_table")
+    return _from_clean(spark, root, lambda clean: S.replace_table(clean, table, target))
 
 
 def expense_key_uniqueness(spark: SparkSession, root: str) -> DataFrame:
-    return K.key_uniqueness(_clean(spark, root), "expense_key")
+    target = f"{new_run_dir(spark, 'expense_key_uniqueness')}/counts"
+    return _from_clean(spark, root, lambda clean: S.write_table(K.key_uniqueness(clean, "expense_key"), target))
 
 
 def clean_profile(spark: SparkSession, root: str) -> DataFrame:
-    return P.clean_profile(_clean(spark, root))
+    target = f"{new_run_dir(spark, 'clean_profile')}/profile"
+    return _from_clean(spark, root, lambda clean: S.write_table(P.clean_profile(clean), target))
 
 
 def repair_area_keys(spark: SparkSession, root: str) -> DataFrame:

@@ -7,6 +7,8 @@ surrogate key needs a shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -103,16 +105,24 @@ def with_row_position(scan: DataFrame, name: str = "_row") -> DataFrame:
     return scan.select("*", F.struct(F.col("_metadata.file_path"), F.col("_metadata.row_index")).alias(name))
 
 
+def from_keyed_rows(
+    scan: DataFrame, key: Callable[..., DataFrame], finish: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """What ``finish`` writes from the rows of a Parquet scan that ``key`` numbers; their sorted copy is removed then."""
+    stage = new_run_dir(scan.sparkSession, "stage")
+    result = finish(key(with_row_position(scan), tiebreak="_row", stage=stage))
+    remove_folder(scan.sparkSession, stage)
+    return result
+
+
 def write_clean_expenses(scan: DataFrame, target: str) -> DataFrame:
     """The clean table of a Parquet scan, written to the new folder ``target``; nothing else is left behind."""
-    spark = scan.sparkSession
-    stage = new_run_dir(spark, "stage")
-    clean = write_table(clean_expenses(with_row_position(scan), tiebreak="_row", stage=stage), target)
-    remove_folder(spark, stage)
-    return clean
+    return from_keyed_rows(scan, clean_expenses, lambda clean: write_table(clean, target))
 
 
-def assign_expense_keys(raw: DataFrame, num_partitions: int | None = None, tiebreak: str | None = None) -> DataFrame:
+def assign_expense_keys(
+    raw: DataFrame, num_partitions: int | None = None, tiebreak: str | None = None, stage: str | None = None
+) -> DataFrame:
     """Raw expenses numbered 1..N by id, clean date, then the raw text columns.
 
     ``tiebreak`` names a column that tells copies of one row apart, so that they spread over key ranges.
@@ -125,7 +135,7 @@ def assign_expense_keys(raw: DataFrame, num_partitions: int | None = None, tiebr
             "cost_center", "expense_type", "vendor", "amount_text", "approver", *([tiebreak] if tiebreak else []),
         )
     ]
-    keyed = assign_gapless_keys(dated, order, "expense_key", num_partitions)
+    keyed = assign_gapless_keys(dated, order, "expense_key", num_partitions, stage)
     return keyed.select(
         "expense_key", "source_expense_id", "expense_date", "date_text", "area_id", "area_label",
         "cost_center", "expense_type", "vendor", "amount_text", "approver",

@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 
 from ledgerlens.session import materialize
 
+# Rows of a key range at most, as far as sampled bounds cut the input evenly.
+RANGE_ROWS = 2_000_000
+
 
 def assign_gapless_keys(
     df: DataFrame,
@@ -32,10 +35,11 @@ def assign_gapless_keys(
     The numbering does not depend on the input partitioning. The ranged rows are
     written once to the shared folder so that the counts and the final numbering
     see the same rows, and so that a lost executor does not force a re-sort. A
-    caller that writes the result names the folder ``stage`` and removes it then.
+    caller that writes the result names the folder ``stage`` and removes it then. There are as many ranges as
+    the session has shuffle partitions, more if the rows ask for it.
     """
     spark = df.sparkSession
-    parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = num_partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1 + df.count() // RANGE_ROWS)
     part = F.spark_partition_id()
     ranged = materialize(
         df.repartitionByRange(parts, *order_by)

@@ -5,7 +5,8 @@ Steps, each writing one folder under the state folder:
 1. back up the raw expenses (and keep the budget as it was),
 2. write the clean expense table,
 3. write the budget with missing cells backfilled from requests,
-4. publish the quarterly variance over the clean spend and backfilled budget.
+4. publish the quarterly variance over the clean spend and backfilled budget, written and named in the catalog, so
+   that other sessions, such as a dashboard's, read it.
 
 A step with an attempt that carries Spark's ``_SUCCESS`` marker is done and is
 skipped on a rerun; a step stopped half-way is redone from its inputs as a new
@@ -24,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerlens.operators import variance as V
 from ledgerlens.operators.cleaning import write_clean_expenses
 from ledgerlens.session import child_names, is_complete
-from ledgerlens.sources.sinks import BACKFILL_BUDGET_SQL, backfill_budget, publish_view, write_table
+from ledgerlens.sources.sinks import BACKFILL_BUDGET_SQL, backfill_budget, replace_table, write_table
 
 
 def finished_attempt(spark: SparkSession, folder: str) -> str | None:
@@ -54,7 +55,7 @@ def refresh_variance_report(
     budget_in = run_step(spark, f"{state}/budget_before", partial(write_table, budget))
     filled = run_step(spark, f"{state}/budget", partial(write_table, backfill_budget(budget_in, backfill)))
     report = V.quarterly_variance(V.actuals_by_quarter(clean), V.budget_by_quarter(filled), areas)
-    return publish_view(report, view_name)
+    return replace_table(report, view_name, f"{state}/published")
 
 
 # --- the same results restated in DuckDB SQL, for tests --------------------------------

@@ -94,7 +94,7 @@ def test_exact_median_interpolates(spark):
 def test_exact_median_narrows_a_wide_window(spark):
     # Made-up amounts with many distinct values, so the value window must be narrowed twice.
     df = spark.range(0, 200_001).select((F.col("id") * 7 % 200_001).cast("decimal(15,2)").alias("v"))
-    assert P.exact_median(df, "v", max_window_rows=50, accuracy=1000) == 100_000.0
+    assert P.exact_median(df, "v", most=50, buckets=10) == 100_000.0
 
 
 def test_one_amount_has_no_deviation(spark):
@@ -207,4 +207,14 @@ def test_exact_median_with_a_hot_value(spark):
     # Made-up amounts where one value holds most rows, more than the window limit.
     values = [Decimal("7.00")] * 300 + [Decimal(str(i)) for i in range(1, 40)]
     df = spark.createDataFrame([(v,) for v in values], "v decimal(15,2)")
-    assert P.exact_median(df, "v", max_window_rows=5, accuracy=100) == 7.0
+    assert P.exact_median(df, "v", most=5, buckets=10) == 7.0
+
+
+def test_exact_median_between_far_groups(spark):
+    """The middle ranks lie in different buckets, however fine they are."""
+    rows = [(float(i),) for i in range(100)] + [(1e9 + i,) for i in range(100)]
+    for count, expected in ((200, (99 + 1e9) / 2), (199, 99.0)):
+        df = spark.createDataFrame(rows[:count] + [(None,)], "v double")
+        for buckets in (2, 7, 4096):
+            assert P.exact_median(df, "v", most=3, buckets=buckets) == expected
+    assert P.exact_median(df.limit(0), "v") is None

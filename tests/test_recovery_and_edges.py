@@ -209,3 +209,11 @@ def test_cleaning_leaves_no_sorted_copy_behind(spark, tiny):
     before = child_names(spark, stages)
     assert jobs.clean_expenses(spark, tiny).count() > 0
     assert child_names(spark, stages) == before
+
+
+def test_numbered_rows_leave_no_sorted_copy(spark, tiny):
+    stage = f"{shared_dir(spark)}/ledgerlens/stage"
+    before = set(child_names(spark, stage))
+    for job in (jobs.assign_expense_keys, jobs.replace_expense_table, jobs.expense_key_uniqueness, jobs.clean_profile, jobs.amount_stats):
+        assert job(spark, tiny).count() > 0
+        assert set(child_names(spark, stage)) == before
