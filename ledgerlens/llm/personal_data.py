@@ -1,15 +1,19 @@
 """Personal data in text, tagged by a linear-chain conditional random field over word shapes.
 
-Each word is reduced to its shape (``+1 (555)`` to ``+9 (999)``), and the field
-weighs shapes and the order of tags. It is trained from the small labelled table below. What matches
-one of the exact patterns, with its checks, is fixed before decoding: such spans are always kept, and
-the field adds the data around and beside them that is written in other ways.
+Each word is reduced to its shape (``+1 (555)`` to ``+9 (999)``), and the field weighs
+shapes, the two words before and the order of tags: ``555-010-0123`` is a phone number after "call" and none after
+"part". It is trained from a small labelled table, made of the sentences and forms below. What matches one of the
+exact patterns, with its checks, is fixed before decoding: such spans are always kept, and the field adds the data
+that is written in other ways, such as phone numbers without a country code, IPv6 addresses and cards of 13 to 15 digits.
 """
 
 from __future__ import annotations
 
+import random
 import re
 from collections.abc import Iterable
+from ipaddress import AddressValueError, IPv6Address
+from itertools import repeat
 from typing import NamedTuple
 
 import numpy as np
@@ -22,40 +26,90 @@ from ledgerlens.llm.columns import without
 KINDS = ("email", "ip", "card", "phone")
 TAGS = ("", *KINDS)
 
-# Made-up training lines; personal data stands in brackets after its kind.
-EXAMPLES = """
-Write to [email:ann.lee@example.org] before Monday.
-My address is [email:j_smith42@mail.example.com] and hers is [email:kim@example.net] too.
-Reports go to [email:office+bills@example.co.uk], not to me.
-Mail [email:root@localhost] if it fails.
-Contact: [email:Sales.Team@Example.com]
-The server [ip:192.0.2.14] did not answer.
-Requests came from [ip:198.51.100.7] and [ip:203.0.113.250] at night.
-Ping [ip:10.0.0.1]. Then wait.
-She paid with [card:4111 1111 1111 1111] on Friday.
-Card number [card:5500-0000-0000-0004] was declined.
-Use [card:4012888888881881] for the test.
-Charge [card:378282246310005123] again, he said.
-Call [phone:+1 (555) 010-0199] after nine.
-Ring me at [phone:+44 20 7946 0018] or [phone:+49 30 901820] today.
-Her number is [phone:(555) 010-0142] now.
-Fax [phone:555-010-0123] is out of order.
-Phone [phone:+15550100177], please.
-Reach us on [phone:+1 555.010.0150] any time.
-The meeting is on 12 March 2021 at 10:30 in room 4.
-It cost 1,250.00 in 2019 and 999 the year before.
-Version 3.11.2 replaced 3.9 last week.
-Invoice 404189 has 12 lines and 3 pages.
-See pages 100-120 of volume 7 (1998).
+# Made-up sentences for the labelled table. A kind in braces stands for one of its forms, which are personal data except
+# after {other}: there the same digits mean something else.
+SENTENCES = """
+Write to {email} before Monday.
+My address is {email} and hers is {email} too.
+Reports go to {email}, not to me.
+Contact: {email}
+The server {ip} did not answer.
+Requests came from {ip} and {ip} at night.
+Ping {ip} again. Then wait.
+The host address is {ip} now.
+She paid with {card} on Friday.
+Card number {card} was declined.
+Use the card {card} for the test.
+Charge {card} again, he said.
+Visa: {card}
+Call {phone} after nine.
+Ring me at {phone} or {phone} today.
+Her number is {phone} now.
+Fax {phone} is out of order.
+Phone: {phone}, please.
+Reach us on {phone} any time.
+Tel. {phone}
+Dial {phone} for the front desk.
+Telephone {phone} or fax {phone} on weekdays.
+The phone at the office is {phone} until May.
+You can call me on {phone} or write to {email} at once.
+Mobile {phone} (evenings only).
+Part {other} is out of stock.
+Product no. {other} is new.
+The number of the order is {other} this time.
+Order {other} was sent on Monday.
+Invoice {other} has 12 lines and 3 pages.
+ISBN {other} is a new edition.
+See item {other} in the list.
+Version {other} replaced 3.9 last week.
+The serial number {other} is on the back.
+Case {other} was closed in {year}.
+Reference: {other}
+Ticket {other} is still open, model {other} too.
+The meeting is on 12 March {year} at 10:30 in room 4.
+It cost 1,250.00 in {year} and 999 the year before.
+See pages 100-120 of volume 7 ({year}).
+On {year}-03-12 we sold 45 units of A4 paper.
+They won 3-1 and 2-0 (again) at 20:15:00 sharp.
 The key b7db7aa4a5fcc78305 has expired.
-On 2021-03-12 we sold 45 units of A4 paper.
-They won 3-1 and 2-0 (again).
+In {year} we sold {count} items to 12 shops.
+There were {count} {count} {count} votes, he said.
 Nothing here is private, as far as I know.
 The old house by the river was sold to a painter.
 Und das ist nicht der Anfang, sondern das Ende.
 La maison est grande et le jardin aussi!
 Who said so? I did, and she heard it.
 """.strip().split("\n")
+# 9 stands for any digit, x for a hexadecimal one, a for a letter.
+FORMS = {
+    "email": ("aaa.aaa@example.org", "a_aaaaa99@mail.example.com", "aaa+aaaa@example.co.uk", "aaaa@localhost", "aaaaa@aaaaaa"),
+    "ip": ("192.0.2.99", "10.9.9.99", "2001:db8::x", "2001:db8:xx:x::xxxx", "fe80::xxxx:xxxx:xxxx:xxxx", "2001:db8:9:9:9:9:9:99"),
+    "card": ("9999 9999 9999 9999", "9999-9999-9999-9999", "9999999999999999", "9999 999999 99999", "999999999999999", "9999.9999.9999.9999"),
+    "phone": (
+        "+9 (999) 999-9999", "+99 99 9999 9999", "+99999999999", "(999) 999-9999", "999-999-9999", "999.999.9999", "(999) 9999 999",
+        "099 9999 9999", "0999 999999", "09 99 99 99 99", "099/99999999", "9999999999",
+    ),
+    "other": ("999-999-9999", "999.999.9999", "999 9999 9999", "9999999999", "999-9-99-999999-9", "9999 9999 9999 9999", "999/99999999", "99.9.9", "999999"),
+    "year": ("1999", "2099"),
+    "count": ("99", "999", "999999"),
+}
+# How often each sentence is in the labelled table, with other forms and digits.
+REPEATS = 12
+
+
+def labelled_lines(sentences: Iterable[str] = SENTENCES, seed: int = 0) -> list[str]:
+    """The labelled table: lines in which personal data stands in brackets after its kind."""
+    draw = random.Random(seed)
+    kinds = {"9": "0123456789", "x": "0123456789abcdef", "a": "abcdefghijklmnopqrstuvwxyz"}
+
+    def fill(match: re.Match) -> str:
+        form = draw.choice(FORMS[match[1]])
+        letters = match[1] == "email" and form.partition("@")[0]
+        made = "".join(draw.choice(kinds[c]) if c in "9x" or c == "a" and letters and i < len(letters) else c for i, c in enumerate(form))
+        return f"[{match[1]}:{made}]" if match[1] in KINDS else made
+
+    return [re.sub(r"\{(\w+)\}", fill, sentence) for sentence in sentences for _ in range(REPEATS)]
+
 
 MARKED = re.compile(r"\[(\w+):([^\]]*)\]")
 SHAPES = bytes.maketrans(
@@ -67,7 +121,7 @@ SHAPES = bytes.maketrans(
 )
 RUNS = re.compile(rb"(.)\1+")
 
-STEPS = 200
+STEPS = 150
 RATE = 0.1
 PENALTY = 1e-3
 FIXED = 1e6
@@ -101,6 +155,19 @@ def valid(kind: str, found: str) -> bool:
     return 8 <= len(digits) <= 15 if kind == "phone" else "@" in found.strip("@")
 
 
+def plausible(kind: str, found: str) -> bool:
+    """The checks for what the field adds: wider than those of the exact patterns."""
+    digits = re.sub("[^0-9]", "", found)
+    if kind == "card":
+        return 13 <= len(digits) <= 19 and luhn(digits)
+    if kind == "ip" and ":" in found:
+        try:
+            return bool(IPv6Address(found))
+        except AddressValueError:
+            return False
+    return valid(kind, found)
+
+
 def exact_spans(text: str) -> list[tuple[str, int, int]]:
     """Leftmost matches of the exact patterns that pass their checks, by kind and start."""
     spans, last = [], 0
@@ -120,11 +187,16 @@ def shape_features(shape: bytes) -> list[bytes]:
     """What the field knows of a word: its shape in full and in short, its marks and how many digits it has."""
     core = shape.strip(b".,;:!?\"'()[]<>")
     digits = shape.count(b"9")
-    marks = [b"has " + mark for mark in (b"@", b"+", b"(", b"-", b".") if mark in core or mark in b"+(" and mark in shape[:1]]
+    marks = [b"has " + mark for mark in (b"@", b"+", b"(", b"-", b".", b":", b"/") if mark in core or mark in b"+(" and mark in shape[:1]]
     length = b"digits %d" % min(digits, 20)
     return [b"all", b"shape " + core[:24], b"short " + RUNS.sub(rb"\1", core)[:24], length, *marks]
 
 
+def plain_word(word: bytes) -> bytes:
+    """A word as the field knows it from the two after it: lower case, without marks at its ends."""
+    return word.lower().strip(b".,;:!?\"'()[]<>")
+
+
 class Field(NamedTuple):
     """Weights of features for each tag, and of one tag after another."""
 
@@ -132,14 +204,13 @@ class Field(NamedTuple):
     weights: np.ndarray
     moves: np.ndarray
 
-    def emission(self, shape: bytes) -> np.ndarray:
-        """What a word of this shape adds to each tag."""
-        known = [self.features[name] for name in shape_features(shape) if name in self.features]
-        return self.weights[known].sum(axis=0)
+    def emission(self, names: Iterable[bytes]) -> np.ndarray:
+        """What features add to each tag; unknown ones add nothing."""
+        return self.weights[[self.features[name] for name in names if name in self.features]].sum(axis=0)
 
 
-def labelled_words(line: str) -> tuple[list[bytes], list[int]]:
-    """Shapes and tags of a training line."""
+def labelled_words(line: str) -> tuple[list[list[bytes]], list[int]]:
+    """Features and tags of the words of a training line."""
     tags, plain, last = [], "", 0
     for match in MARKED.finditer(line):
         plain += line[last : match.start()]
@@ -149,7 +220,10 @@ def labelled_words(line: str) -> tuple[list[bytes], list[int]]:
     plain += line[last:]
     words = [(m.start(), m[0]) for m in re.finditer(r"\S+", plain)]
     own = [next((tag for start, end, tag in tags if start < at + len(word) and at < end), 0) for at, word in words]
-    return [word.encode().translate(SHAPES) for _, word in words], own
+    known = [plain_word(word.encode()) for _, word in words]
+    # Only words of letters are remembered, not the numbers of the table.
+    after = [[b"after%d " % back + known[i - back] for back in (1, 2) if i >= back and known[i - back].isalpha()] for i in range(len(words))]
+    return [shape_features(word.encode().translate(SHAPES)) + more for (_, word), more in zip(words, after)], own
 
 
 def _log_sum(values: np.ndarray, axis: int) -> np.ndarray:
@@ -157,20 +231,20 @@ def _log_sum(values: np.ndarray, axis: int) -> np.ndarray:
     return np.squeeze(most, axis) + np.log(np.exp(values - most).sum(axis=axis))
 
 
-def train(examples: Iterable[str] = EXAMPLES) -> Field:
+def train(examples: Iterable[str] | None = None) -> Field:
     """Maximum likelihood by gradient steps; all lines go through the forward and backward pass side by side."""
-    lines = [labelled_words(line) for line in examples]
+    lines = [labelled_words(line) for line in (labelled_lines() if examples is None else examples)]
     features: dict[bytes, int] = {}
-    for shapes, _ in lines:
-        for shape in shapes:
-            for name in shape_features(shape):
+    for words, _ in lines:
+        for names in words:
+            for name in names:
                 features.setdefault(name, len(features))
-    count, longest, tags = len(lines), max(len(shapes) for shapes, _ in lines), len(TAGS)
+    count, longest, tags = len(lines), max(len(words) for words, _ in lines), len(TAGS)
     inputs = np.zeros((count, longest, len(features)))
     truth = np.zeros((count, longest, tags))
-    for i, (shapes, own) in enumerate(lines):
-        for t, (shape, tag) in enumerate(zip(shapes, own, strict=True)):
-            inputs[i, t, [features[name] for name in shape_features(shape)]] = 1
+    for i, (words, own) in enumerate(lines):
+        for t, (names, tag) in enumerate(zip(words, own, strict=True)):
+            inputs[i, t, [features[name] for name in names]] = 1
             truth[i, t, tag] = 1
     present = truth.any(axis=2)
     steps = truth[:, :-1, :, None] * truth[:, 1:, None, :]
@@ -191,7 +265,7 @@ def train(examples: Iterable[str] = EXAMPLES) -> Field:
             forward[:, :-1, :, None] + moves + (scores + backward)[:, 1:, None, :] - total[..., None]
         ) * present[:, 1:, None, None]
         slopes = (
-            np.einsum("itf,itk->fk", inputs, truth - single) - PENALTY * count * weights,
+            inputs.reshape(-1, len(features)).T @ (truth - single).reshape(-1, tags) - PENALTY * count * weights,
             (steps - double).sum(axis=(0, 1)) - PENALTY * count * moves,
         )
         for i, slope in enumerate(slopes):
@@ -230,12 +304,21 @@ class Tagger:
         self.field = field
         self.numbers: dict[bytes, int] = {}
         self.rows: list[np.ndarray] = []
+        # What a word adds to the next one and the one after; row 0 is for words that the field does not know.
+        words = sorted({name.split(b" ", 1)[1] for name in field.features if name.startswith(b"after")})
+        self.words = {word + end: i for i, word in enumerate(words, 1) for end in (b"", b":", b".", b",")}
+        self.after = [np.array([np.zeros(len(TAGS)), *(field.emission([b"after%d " % back + word]) for word in words)]) for back in (1, 2)]
+
+    @staticmethod
+    def _stops(shape: bytes) -> bool:
+        """Whether a word ends a sentence; after a short one, such as "no." or "tel.", it may go on."""
+        return shape[-1:] in b"!?" or shape[-5:] == b"aaaa."
 
     def _number(self, shape: bytes) -> int:
         number = self.numbers.get(shape)
         if number is None:
             number = self.numbers[shape] = len(self.rows)
-            self.rows.append(np.append(self.field.emission(shape), shape[-1:] in b".!?"))
+            self.rows.append(np.append(self.field.emission(shape_features(shape)), self._stops(shape)))
         return number
 
     def tag(self, texts: list[str]) -> list[list[tuple[str, int, int, bool]]]:
@@ -250,6 +333,11 @@ class Tagger:
             return [[] for _ in texts]
         table = np.array(self.rows)[known]
         scores, stops = table[:, :-1], table[:, -1] > 0
+        said = np.fromiter((number for text in texts for number in map(self.words.get, text.encode().lower().split(), repeat(0))), np.int64, len(known))
+        place = np.arange(len(known)) - np.repeat(bounds[:-1], np.diff(bounds))
+        for back, added in enumerate(self.after, 1):
+            later = np.flatnonzero(place >= back)
+            scores[later] += added[said[later - back]]
         places: dict[int, list[tuple[int, int]]] = {}
         for i, spans in enumerate(exact):
             if spans:
@@ -285,7 +373,7 @@ class Tagger:
             start += len(part) - len(part.lstrip(".,;:!?\"'<>[]"))
             part = text[start:stop].rstrip(".,;:!?\"'<>[]")
             clear = np.searchsorted(free[1], start, "right") == np.searchsorted(free[0], start + len(part), "left")
-            if clear and valid(kind, part):
+            if clear and plausible(kind, part):
                 found.append((kind, start, start + len(part), False))
         return found
 

@@ -8,7 +8,7 @@ import time
 
 from ledgerlens.llm import warc
 from ledgerlens.llm.main_text import extract, extract_main_text, parse, path_values
-from ledgerlens.llm.personal_data import Tagger, exact_spans, find_personal_data, train
+from ledgerlens.llm.personal_data import Tagger, exact_spans, find_personal_data, labelled_lines, plausible, train
 from ledgerlens.llm.toxicity import Scorer, fit_toxicity, score_toxicity
 from ledgerlens.llm.toxicity import train as train_toxicity
 
@@ -68,6 +68,27 @@ def test_personal_data(spark):
     assert sorted(len(row["personal"]) for row in find_personal_data(rows).collect()) == [0, 0, 5, 5]
 
 
+def test_field_finds_what_the_patterns_miss_in_held_out_sentences():
+    """Made-up sentences that the labelled table lacks, with data in forms that no exact pattern knows."""
+    sentences = [
+        "Please dial {phone} if you need help.", "Our office phone is {phone} on weekdays.", "Traffic from {ip} was blocked.",
+        "The payment card {card} has expired.", "Her phone number: {phone}", "Part no. {other} fits the older model.",
+        "The order number {other} is wrong.", "Between {year} and {year} there were {count} visitors.",
+    ]
+    tagger, found, wanted = Tagger(train()), set(), set()
+    for number, line in enumerate(labelled_lines(sentences * 3, seed=9)):
+        plain = re.sub(r"\[\w+:([^]]*)\]", r"\1", line)
+        exact = exact_spans(plain)
+        found |= {(number, *span[:3]) for span in tagger.tag([plain])[0] if not span[3]}
+        for match in re.finditer(r"\[(\w+):([^]]*)\]", line):
+            start = plain.index(match[2])
+            span = match[1], start, start + len(match[2])
+            if span not in exact and plausible(match[1], match[2]):
+                wanted.add((number, *span))
+    assert len(wanted) > 50
+    assert len(found & wanted) >= 0.9 * len(wanted) and len(found & wanted) >= 0.95 * len(found)
+
+
 PAGE = """<!DOCTYPE html><html><head><title>No</title><style>p{}</style><script>var a="</p>No";</script></head><body>
 <header><h1>No site</h1></header><nav><ul><li><a href="/">No</a></li></ul></nav><div class="cookie-notice">No cookies, please.</div>
 <div id="main-story"><h2>The  title</h2><p>First &amp; <b>bo</b>ld text, long enough.<br>More, of it.<p>Second one, also with commas, dots.
