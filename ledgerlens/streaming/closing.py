@@ -36,8 +36,8 @@ def _close_months(target: str, closing_day: int):
         spark, name = batch.sparkSession, f"{BATCH_PREFIX}{batch_id}"
         ingest(batch, batch_id)
         arrived = batch.where(F.col("file_name").startswith(EXPENSE_PREFIX)).agg(F.unix_seconds(F.max("received_at"))).first()[0]
-        before = [n for n in finished_batches(spark, f"{target}/progress") if n < batch_id]
-        reached = spark.read.parquet(f"{target}/progress/{BATCH_PREFIX}{before[-1]}").first()[0] if before else None
+        before = f"{BATCH_PREFIX}{batch_id - 1}" if batch_id else None
+        reached = spark.read.parquet(f"{target}/progress/{before}").first()[0] if before else None
         latest = max((moment for moment in (arrived, reached) if moment is not None), default=None)
 
         rows = spark.read.schema(LOADED_EXPENSES).parquet(f"{target}/expenses/rows/{name}")
@@ -53,7 +53,7 @@ def _close_months(target: str, closing_day: int):
             F.count("*").alias("closed_rows"), F.sum("amount").cast(ACTUAL).alias("closed_amount")
         )
         if before:
-            still_open = spark.read.parquet(f"{target}/open/{BATCH_PREFIX}{before[-1]}")
+            still_open = spark.read.parquet(f"{target}/open/{before}")
             sums = sums.unionByName(still_open).groupBy(*MONTH, "closes").agg(
                 F.sum("closed_rows").alias("closed_rows"), F.sum("closed_amount").cast(ACTUAL).alias("closed_amount")
             )

@@ -42,6 +42,9 @@ from ledgerlens.tables import EXTRACT_LINES
 BATCH_PREFIX = "batch="
 # Claimed-file folders are folded into one table every this many micro-batches.
 COMPACT_EVERY = 50
+# What identifies a delivery of a file.
+CLAIM = ("file_name", "received_at")
+CLAIMS = "file_name string, received_at timestamp, batch long"
 
 
 def delivery_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -65,64 +68,46 @@ def _batch_number(name: str) -> int:
 
 
 def _claimed_files(spark: SparkSession, target: str, batch_id: int) -> DataFrame | None:
-    """The delivery of each file that micro-batches before ``batch_id`` claimed.
+    """Which delivery of each file the micro-batches before ``batch_id`` took lines from, a row for each such ``batch``.
 
-    Every ``COMPACT_EVERY`` batches the per-batch claim folders are folded into
-    one compacted folder, so a long-running stream reads one compacted table
-    plus at most ``COMPACT_EVERY`` small folders instead of one per batch ever
-    run. A compaction interrupted half-way lacks its ``_SUCCESS`` marker and is
-    redone.
+    Micro-batches run one after another, so all earlier ones are complete and their folders are known by number.
+    Every ``COMPACT_EVERY`` batches the claims so far are folded into one folder, so a long-running stream reads that
+    and at most ``COMPACT_EVERY`` small ones.
     """
-    compacted_root, claims_root = f"{target}/claims_compacted", f"{target}/files"
-    done = sorted(
-        _batch_number(n) for n in child_names(spark, compacted_root)
-        if n.startswith("upto=") and _batch_number(n) <= batch_id and is_complete(spark, f"{compacted_root}/{n}")
-    )
-    base = done[-1] if done else 0
-    recent = sorted(
-        _batch_number(n) for n in child_names(spark, claims_root)
-        if n.startswith(BATCH_PREFIX) and base <= _batch_number(n) < batch_id
-        and is_complete(spark, f"{claims_root}/{n}")
-    )
-    paths = ([f"{compacted_root}/upto={base}"] if done else []) + [f"{claims_root}/{BATCH_PREFIX}{b}" for b in recent]
-    if not paths:
+    if not batch_id:
         return None
-    claims = spark.read.parquet(*paths).select("file_name", "received_at")
-    if batch_id > base and batch_id % COMPACT_EVERY == 0:
-        claims.write.mode("overwrite").parquet(f"{compacted_root}/upto={batch_id}")
-        claims = spark.read.parquet(f"{compacted_root}/upto={batch_id}")
+    base = (batch_id - 1) // COMPACT_EVERY * COMPACT_EVERY
+    paths = [f"{target}/claims_compacted/upto={base}"] if base else []
+    paths += [f"{target}/files/{BATCH_PREFIX}{b}" for b in range(base, batch_id)]
+    claims = spark.read.schema(CLAIMS).parquet(*paths)
+    if batch_id % COMPACT_EVERY == 0:
+        claims.write.mode("overwrite").parquet(f"{target}/claims_compacted/upto={batch_id}")
+        claims = spark.read.schema(CLAIMS).parquet(f"{target}/claims_compacted/upto={batch_id}")
     return claims
 
 
-def _ingested_lines(spark: SparkSession, target: str, batch_id: int) -> DataFrame:
-    """Which lines the micro-batches before ``batch_id`` took in, rejected ones included."""
-    earlier = [
-        n for n in child_names(spark, f"{target}/files")
-        if n.startswith(BATCH_PREFIX) and _batch_number(n) < batch_id and is_complete(spark, f"{target}/files/{n}")
-    ]
-    folders = [f"{target}/{kind}/{n}" for kind in ("rows", "quarantine") for n in earlier]
-    return spark.read.schema(LOADED_EXPENSES).parquet(*folders).select(*DELIVERY)
-
-
 def ingest_batch(target: str) -> Callable[[DataFrame, int], None]:
     """What to do with each micro-batch: take in its expense lines, each file from its earliest delivery, once."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         expense = batch.filter(F.col("file_name").startswith(EXPENSE_PREFIX))
-        first = expense.groupBy("file_name").agg(F.min("received_at").alias("received_at"))
+        deliveries = expense.select(*CLAIM).distinct()
+        taken = deliveries.groupBy("file_name").agg(F.min("received_at").alias("received_at"))
         claimed = _claimed_files(spark, target, batch_id)
-        continued = None
         if claimed is not None:
-            continued = expense.join(claimed, ["file_name", "received_at"], "left_semi")
-            first = first.join(claimed, "file_name", "left_anti")
+            continued = deliveries.join(claimed, list(CLAIM), "left_semi")
+            taken = taken.join(claimed, "file_name", "left_anti").unionByName(continued)
         name = f"{BATCH_PREFIX}{batch_id}"
         staging = f"{target}/staging/{name}"
-        first.write.mode("overwrite").parquet(f"{staging}/first")
-        first = spark.read.parquet(f"{staging}/first")
-        lines = expense.join(first, ["file_name", "received_at"], "left_semi")
-        if continued is not None and not continued.isEmpty():
+        taken.write.mode("overwrite").parquet(f"{staging}/taken")
+        taken = spark.read.parquet(f"{staging}/taken")
+        lines = expense.join(taken, list(CLAIM), "left_semi")
+        earlier = claimed.join(taken, list(CLAIM), "left_semi").select("batch").distinct().collect() if claimed is not None else []
+        if earlier:
             # More of a delivery that came in several micro-batches; copies of its earlier lines stay out.
-            lines = lines.unionByName(continued.join(_ingested_lines(spark, target, batch_id), list(DELIVERY), "left_anti"))
+            folders = [f"{target}/{kind}/{BATCH_PREFIX}{row['batch']}" for kind in ("rows", "quarantine") for row in earlier]
+            seen = spark.read.schema(LOADED_EXPENSES).parquet(*folders).select(*DELIVERY)
+            lines = lines.join(seen, list(DELIVERY), "left_anti")
         classify_expense_lines(lines).write.mode("overwrite").parquet(f"{staging}/classified")
         classified = spark.read.parquet(f"{staging}/classified")
         classified.filter(F.col("reject_reason").isNull()).select(*DELIVERY, *EXPENSE_FIELDS).write.mode(
@@ -132,7 +117,7 @@ def ingest_batch(target: str) -> Callable[[DataFrame, int], None]:
             "overwrite"
         ).parquet(f"{target}/quarantine/{name}")
         # The claimed files are written last: they mark the batch as applied.
-        first.write.mode("overwrite").parquet(f"{target}/files/{name}")
+        taken.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(f"{target}/files/{name}")
 
     return handle
 
@@ -144,17 +129,21 @@ def stream_expense_ingest(lines: DataFrame, target: str, checkpoint: str, availa
 
 def ingested_expenses(spark: SparkSession, target: str) -> DataFrame:
     """The rows ingested so far: one per (file, line) of each file's earliest delivery."""
-    done = [n for n in child_names(spark, f"{target}/files") if n.startswith(BATCH_PREFIX)]
-    paths = [f"{target}/rows/{n}" for n in done if is_complete(spark, f"{target}/files/{n}")]
+    paths = [f"{target}/rows/{BATCH_PREFIX}{n}" for n in finished_batches(spark, f"{target}/files")]
     if not paths:
         return spark.createDataFrame([], LOADED_EXPENSES)
     return spark.read.option("basePath", f"{target}/rows").parquet(*paths).select(*DELIVERY, *EXPENSE_FIELDS)
 
 
 def finished_batches(spark: SparkSession, folder: str) -> list[int]:
-    """Numbers of the micro-batches with a complete result in ``folder``, ascending."""
-    names = [n for n in child_names(spark, folder) if n.startswith(BATCH_PREFIX) and is_complete(spark, f"{folder}/{n}")]
-    return sorted(map(_batch_number, names))
+    """Numbers of the micro-batches with a complete result in ``folder``, ascending.
+
+    Only the last one can be incomplete, since each starts when the one before it is done.
+    """
+    found = sorted(_batch_number(n) for n in child_names(spark, folder) if n.startswith(BATCH_PREFIX))
+    if found and not is_complete(spark, f"{folder}/{BATCH_PREFIX}{found[-1]}"):
+        found.pop()
+    return found
 
 
 def _add_to_actuals(target: str, report: Callable[[DataFrame], DataFrame]):
@@ -166,9 +155,8 @@ def _add_to_actuals(target: str, report: Callable[[DataFrame], DataFrame]):
         ingest(batch, batch_id)
         rows = spark.read.schema(LOADED_EXPENSES).parquet(f"{target}/expenses/rows/{BATCH_PREFIX}{batch_id}")
         actuals = V.actuals_by_quarter(with_parsed_values(rows), with_rows=True)
-        before = [n for n in finished_batches(spark, sums) if n < batch_id]
-        if before:
-            actuals = actuals.unionByName(spark.read.parquet(f"{sums}/{BATCH_PREFIX}{before[-1]}")).groupBy("area_id", "quarter").agg(
+        if batch_id:
+            actuals = actuals.unionByName(spark.read.parquet(f"{sums}/{BATCH_PREFIX}{batch_id - 1}")).groupBy("area_id", "quarter").agg(
                 F.sum("actual").cast(V.ACTUAL).alias("actual"), F.sum("expense_rows").alias("expense_rows")
             )
         actuals.write.mode("overwrite").parquet(f"{sums}/{BATCH_PREFIX}{batch_id}")
