@@ -27,6 +27,8 @@ BUNDLE_BYTES = 32 << 20
 LEVEL = 3
 SKIPPABLE = 0x184D2A5E
 SEEKABLE = 0x8F92EAB1
+# Number of frames, flags and a magic number.
+FOOTER_BYTES = 9
 PAGE = "urn:page:"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -115,21 +117,26 @@ def seek_table(sizes: list[tuple[int, int]]) -> bytes:
 
 
 def frames(bundle: bytes) -> list[tuple[int, int]]:
-    """Start and compressed size of each frame, read from the seek table alone."""
-    count, _, magic = struct.unpack("<IBI", bundle[-9:])
+    """Start and compressed size of each frame, read from the seek table that ends a bundle; its end alone will do."""
+    count, _, magic = struct.unpack("<IBI", bundle[-FOOTER_BYTES:])
     if magic != SEEKABLE:
         raise ValueError("not a seekable Zstandard bundle")
     found, at = [], 0
-    for size, _ in struct.iter_unpack("<II", bundle[-9 - 8 * count : -9]):
+    for size, _ in struct.iter_unpack("<II", bundle[-FOOTER_BYTES - 8 * count : -FOOTER_BYTES]):
         found.append((at, size))
         at += size
     return found
 
 
-def read_record(bundle: bytes, frame: int, start: int, length: int) -> Record:
-    """The record that an index row points to; only its frame is decompressed."""
-    at, size = frames(bundle)[frame]
-    data = zstandard.ZstdDecompressor().decompress(bundle[at : at + size])
+def read_record(folder: str, bundle: str, frame: int, start: int, length: int) -> Record:
+    """The record that an index row points to. Of the bundle, only the seek table and the record's frame are read."""
+    files, path = fs.FileSystem.from_uri(folder)
+    with files.open_input_file(f"{path}/{bundle}") as file:
+        end = file.size()
+        count = struct.unpack("<IBI", file.read_at(FOOTER_BYTES, end - FOOTER_BYTES))[0]
+        table = FOOTER_BYTES + 8 * count
+        at, size = frames(file.read_at(table, end - table))[frame]
+        data = zstandard.ZstdDecompressor().decompress(file.read_at(size, at))
     return next(decode_records(data[start : start + length]))
 
 

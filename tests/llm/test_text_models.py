@@ -219,8 +219,8 @@ def test_archives_return_what_was_written(spark, monkeypatch):
         assert (record["type"], record["refers_to"]) == (("response", None) if key == first else ("revisit", str(first)))
         assert record["payload_bytes"] == len(payload) and record["payload_digest"] == warc.payload_digest(payload)
         assert record["payload"] == (payload if key == first else None)
-    content = {row["path"].rsplit("/", 1)[1]: row["content"] for row in spark.read.format("binaryFile").load(folder).collect()}
     for row in index.collect():
-        assert warc.read_record(bytes(content[row["bundle"]]), row["frame"], row["start"], row["length"]).id == row["id"]
+        found = warc.read_record(folder, row["bundle"], row["frame"], row["start"], row["length"])
+        assert found == warc.Record(**records[row["id"]].asDict())
     empty = warc.write_archives(table.limit(0), folder, "2024-01-01T00:00:00Z")
     assert warc.read_archives(empty, folder).count() == 0
