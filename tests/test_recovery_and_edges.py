@@ -132,6 +132,42 @@ def test_years_stay_apart(spark):
         assert {tuple(row) for row in found.select("year", "actual", "budget").collect()} == expected
 
 
+def test_reports_with_missing_amounts_and_areas_listed_twice(spark):
+    """Amounts that are missing add nothing; each name of an area listed twice gets the area's spend."""
+    may, june, july = date(2024, 5, 2), date(2024, 6, 2), date(2024, 7, 2)
+    spend = spark.createDataFrame(
+        [
+            ("A1", may, "Travel", Decimal(30)), ("A1", may, "Travel", None), ("A1", june, None, None), ("A1", july, "Travel", None),
+            ("A2", june, None, Decimal(4)), (None, june, "Travel", Decimal(1)), ("A1", None, "Travel", Decimal(99)),
+        ],
+        "area_id string, expense_date date, expense_type string, amount decimal(15,2)",
+    )
+    areas = spark.createDataFrame([("A1", "One", "D", None), ("A1", "Uno", "D", None), ("A2", "Two", None, None)], AREAS)
+    budget = spark.createDataFrame(
+        [("A1", 5, "May", 20.0), ("A1", 6, "Jun", 5.0), ("A2", 6, "Jun", None), ("A2", 7, "Jul", 8.0)],
+        "area_id string, month_num int, month_name string, budget_amount double",
+    )
+
+    def rows(found, *columns):
+        return sorted(map(tuple, found.select(*columns).collect()), key=repr)
+
+    company = variance.company_variance(spend, budget)
+    assert rows(company, "quarter", "actual", "budget", "variance", "over_budget") == [
+        (2, Decimal(35), Decimal(25), Decimal(10), "Sí"), (3, None, Decimal(8), None, "No"),
+    ]
+    breakdown = variance.spend_breakdown(spend, areas)
+    untyped = breakdown.where("area_name = 'Two'").first()["expense_type"]
+    assert rows(breakdown, "area_name", "quarter", "expense_type", "actual") == sorted([
+        *[(name, 2, "Travel", Decimal(30)) for name in ("One", "Uno")], *[(name, 2, untyped, None) for name in ("One", "Uno")],
+        *[(name, 3, "Travel", None) for name in ("One", "Uno")], ("Two", 2, untyped, Decimal(4)),
+    ], key=repr)
+    status = variance.monthly_status(spend, budget, areas)
+    assert rows(status, "area_name", "month_num", "actual", "budget", "variance_pct", "status") == [
+        ("One", 5, Decimal(30), Decimal(20), 50.0, "SOBRE"), ("Two", 6, Decimal(4), None, None, "EN META"),
+        ("Uno", 5, Decimal(30), Decimal(20), 50.0, "SOBRE"),
+    ]
+
+
 def test_area_keys_are_repaired_from_their_own_text(spark):
     areas = spark.createDataFrame(
         [("A1", "Logística", "D", None), ("A1", "Logística ", "E", None), ("A2", "Ventas", "D", None), ("A3", "ventas", "D", None), ("a3", None, "D", None)], AREAS
