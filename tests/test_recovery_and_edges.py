@@ -240,6 +240,22 @@ def test_a_delivery_split_over_files_is_ingested_whole_and_once(spark):
     assert [tuple(row) for row in ingest.latest_result(spark, f"{folder}/sums").collect()] == [("A01", 1, Decimal(30), 3)]
 
 
+def test_a_delivery_goes_on_after_its_claim_was_folded(spark, monkeypatch):
+    """Lines of one delivery in micro-batches 0, 3 and 5, with claims folded at 2 and 4; repeated lines count once."""
+    monkeypatch.setattr(ingest, "COMPACT_EVERY", 2)
+    folder, day = new_run_dir(spark, "test"), datetime(2024, 4, 1)
+    parts = [("a", (2, 3)), ("b", (2,)), ("c", (2,)), ("a", (3, 4)), ("b", (2,)), ("a", (2, 4, 5))]
+    for number, (name, lines) in enumerate(parts):
+        rows = [(f"expenses/{name}.csv", day, line, EXPENSE) for line in lines]
+        spark.createDataFrame(rows, LINES).coalesce(1).write.parquet(f"{folder}/landing/{number}")
+        # A stream that is started again for each new file goes on where it stopped.
+        stream = ingest.delivery_stream(spark, f"{folder}/landing/*")
+        ingest.run_to_end(ingest.stream_expense_ingest(stream, f"{folder}/table", f"{folder}/log"))
+    taken = [(row["file_name"][9], row["line_no"]) for row in ingest.ingested_expenses(spark, f"{folder}/table").collect()]
+    assert sorted(taken) == [("a", 2), ("a", 3), ("a", 4), ("a", 5), ("b", 2), ("c", 2)]
+    assert ingest.finished_batches(spark, f"{folder}/table/files") == list(range(6))
+
+
 def test_cleaning_leaves_no_sorted_copy_behind(spark, tiny):
     stages = f"{shared_dir(spark)}/ledgerlens/stage"
     before = child_names(spark, stages)
