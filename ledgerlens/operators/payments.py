@@ -76,7 +76,8 @@ def similar_names(names: DataFrame, name: str = "name") -> DataFrame:
     sought = long.select("name", F.explode(places_of_parts(F.col("name"))).alias("at"))
 
     def meet(one: DataFrame, other: DataFrame) -> DataFrame:
-        pairs = one.join(other.withColumnRenamed("name", "other"), "at").where("name < other")
+        # Estimates don't see how much longer a list is than the names, and would send a long one to every machine.
+        pairs = one.join(other.withColumnRenamed("name", "other").hint("merge"), "at").where("name < other")
         return pairs.select("name", "other")
 
     pairs = meet(short, short).unionByName(meet(found, sought)).unionByName(meet(sought, found)).distinct()
@@ -106,11 +107,15 @@ def suspected_double_payments(spend: DataFrame, days: int = 30) -> DataFrame:
     )
     stretches = F.explode(F.array(F.floor(F.col("day") / stretch), F.floor(F.col("day") / stretch) + 1)).alias("stretch")
     alike = payments.select("expense_id", "amount", "day", F.col("name").alias("other"), F.lit(0).alias("edits"), stretches)
-    near = payments.join(materialize(similar_names(payments)), "name").select("expense_id", "amount", "day", "other", "edits", stretches)
+    # Most amounts are paid to one name only at a time; those payments need not look under all the like names.
+    names = later.groupBy("amount", "stretch").agg(F.min("other").alias("lowest"), F.max("other").alias("highest"))
+    looking = payments.select("*", stretches).join(names.hint("merge"), ["amount", "stretch"]).where("lowest != name or highest != name")
+    like = materialize(similar_names(payments))
+    near = looking.join(like.hint("merge"), "name").where("other between lowest and highest").select("expense_id", "amount", "day", "other", "edits", "stretch")
     apart = F.col("later_day") - F.col("day")
     # Of two payments, the earlier one finds the other; on one day, that with the smaller id.
     once = (apart > 0) & (F.col("later_id") != F.col("expense_id")) | (apart == 0) & (F.col("later_id") > F.col("expense_id"))
-    pairs = alike.unionByName(near).join(later, ["amount", "other", "stretch"]).where(once & (apart <= days))
+    pairs = alike.unionByName(near).join(later.hint("merge"), ["amount", "other", "stretch"]).where(once & (apart <= days))
     return pairs.groupBy(
         F.least("expense_id", "later_id").alias("first_id"), F.greatest("expense_id", "later_id").alias("second_id"), "amount"
     ).agg(F.min(apart).cast("int").alias("days_apart"), F.min("edits").cast("int").alias("edits"))

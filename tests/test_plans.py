@@ -7,6 +7,7 @@ import re
 import pytest
 
 from ledgerlens import jobs
+from ledgerlens.operators.payments import similar_names
 from ledgerlens.sources import extracts
 from ledgerlens.tables import read_table
 
@@ -51,6 +52,11 @@ def test_cell_lookup_filters_at_the_scan(spark, sf001):
     assert plan.count("EqualTo(area_id,A04)") == 2 and plan.count("EqualTo(month_num,8)") == 2
 
 
+def test_shortened_names_are_not_broadcast(spark):
+    plan = _plan(similar_names(spark.createDataFrame([("abc",), ("abd",)], "name string")))
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_top_overruns_is_a_bounded_top_k(spark, sf001):
     plan = _plan(jobs.top_overruns(spark, sf001))
     assert "TakeOrderedAndProject" in plan
