@@ -57,6 +57,11 @@ def test_shortened_names_are_not_broadcast(spark):
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+def test_only_repeated_expense_rows_are_grouped_by_their_texts(spark, sf001):
+    plan = _plan(jobs.duplicate_expense_rows(spark, sf001))
+    assert re.search(r"HashAggregate\(keys=\[date_text.*LeftSemi", plan, re.DOTALL)
+
+
 def test_top_overruns_is_a_bounded_top_k(spark, sf001):
     plan = _plan(jobs.top_overruns(spark, sf001))
     assert "TakeOrderedAndProject" in plan
