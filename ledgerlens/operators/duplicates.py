@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions import parse_money
 from ledgerlens.functions.sql import AMOUNT
+from ledgerlens.operators.checks import perhaps_repeated
 from ledgerlens.session import materialize, new_run_dir, remove_folder
 from ledgerlens.tables import EXPENSE_TEXT_COLUMNS
 
@@ -31,7 +32,8 @@ def duplicate_spend_exposure(raw: DataFrame) -> DataFrame:
     Rows equal on all nine columns (NULLs equal) form a group of k rows, k - 1
     of them extra. The amount is parsed once per group, not per row.
     """
-    groups = raw.groupBy(*ALL_COLUMNS).agg(F.count(F.lit(1)).alias("k")).filter(F.col("k") > 1)
+    repeated = perhaps_repeated(raw, ALL_COLUMNS)
+    groups = repeated.groupBy(*ALL_COLUMNS).agg(F.count(F.lit(1)).alias("k")).filter(F.col("k") > 1)
     extra = F.col("k") - 1
     return groups.groupBy("area_id").agg(
         F.sum(extra).alias("extra_rows"),

@@ -62,6 +62,11 @@ def test_only_repeated_expense_rows_are_grouped_by_their_texts(spark, sf001):
     assert re.search(r"HashAggregate\(keys=\[date_text.*LeftSemi", plan, re.DOTALL)
 
 
+def test_only_repeated_expense_rows_are_grouped_for_their_exposure(spark, sf001):
+    plan = _plan(jobs.duplicate_spend_exposure(spark, sf001))
+    assert re.search(r"HashAggregate\(keys=\[expense_id.*LeftSemi", plan, re.DOTALL)
+
+
 def test_top_overruns_is_a_bounded_top_k(spark, sf001):
     plan = _plan(jobs.top_overruns(spark, sf001))
     assert "TakeOrderedAndProject" in plan
