@@ -59,6 +59,18 @@ def test_keys_equal_all_column_sets(spark):
         assert {(", ".join(own), determined) for own, determined in found} == brute_keys(rows, names)
 
 
+@pytest.mark.parametrize("part", [40, 150])
+def test_keys_of_a_table_looked_at_in_parts(spark, monkeypatch, part):
+    """One pair of rows alone refutes the number as a key, and one the name as what determines the place."""
+    monkeypatch.setattr(D, "PART_ROWS", part)
+    draw = random.Random(part)
+    rows = [(i, f"n{i % 190}", f"p{i % 190 % 7}", draw.randrange(40), draw.randrange(3)) for i in range(600)]
+    rows += [(17, "n17", "p3", 41, 0), (601, "n20", "p5", 1, 1), *rows[:50]]
+    names = ["number", "name", "place", "amount", "kind"]
+    found = D.keys_and_dependencies(spark.createDataFrame(rows, "number long, name string, place string, amount long, kind long"))
+    assert {(", ".join(own), determined) for own, determined in found} == brute_keys(rows, names)
+
+
 def test_keys_of_the_sample_tables(spark, odd):
     found = {tuple(row) for row in jobs.find_keys(spark, odd).collect()}
     for name in ("areas", "budget"):
